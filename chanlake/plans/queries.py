@@ -393,3 +393,238 @@ def run_daily(spark: SparkSession, root: str, day: str = DEFAULT_LOAD_DAY) -> Da
         table(spark, root, "landing_files"), seeded(spark, root, "raw_messages", "daily"),
         seeded(spark, root, "image_detections", "daily"), table(spark, root, "image_files"),
         table(spark, root, "class_labels"), ByteSignatureDetector, session.run_folder(spark, "daily-marts"), day)
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ----------------------------
+# Each constant states in plain SQL what the query of the same name returns;
+# the tests compare the Spark result with it.
+
+_UTC = "timezone('UTC', date)"
+
+CLEAN_TEXT_SQL = "SELECT id, message AS message_text, coalesce(message, '') AS message_text_clean FROM raw_messages"
+
+TEXT_FLAGS_SQL = """
+SELECT id,
+       lower(coalesce(message, '')) LIKE '%http%' AS has_url,
+       coalesce(message, '') LIKE '%#%' AS has_hashtag,
+       coalesce(message, '') LIKE '%@%' AS has_mention
+FROM raw_messages
+"""
+
+DROP_EMPTY_MESSAGES_SQL = """
+SELECT id FROM raw_messages WHERE coalesce(message, '') <> '' OR coalesce(media, false)
+"""
+
+BUILD_STAGING_SQL = """
+SELECT id, date, message AS message_text, from_id, chat_id, media, channel, file_path, loaded_at,
+       coalesce(message, '') AS message_text_clean,
+       lower(coalesce(message, '')) LIKE '%http%' AS has_url,
+       coalesce(message, '') LIKE '%#%' AS has_hashtag,
+       coalesce(message, '') LIKE '%@%' AS has_mention
+FROM raw_messages WHERE coalesce(message, '') <> '' OR coalesce(media, false)
+"""
+
+KEYWORD_MATCH_SQL = "SELECT id, coalesce(lower(message) LIKE '%cr_me%', false) AS matched FROM raw_messages"
+
+CALENDAR_PARTS_SQL = f"""
+SELECT id, CAST({_UTC} AS DATE) AS date_id,
+       CAST(year({_UTC}) AS INTEGER) AS year, CAST(month({_UTC}) AS INTEGER) AS month,
+       CAST(day({_UTC}) AS INTEGER) AS day,
+       CAST(strftime({_UTC}, '%Y%m%d') AS INTEGER) AS yyyymmdd,
+       CAST(dayofweek({_UTC}) AS INTEGER) AS day_of_week
+FROM raw_messages
+"""
+
+CALENDAR_NAMES_SQL = f"""
+SELECT id, rpad(strftime({_UTC}, '%A'), 9, ' ') AS day_name, rpad(strftime({_UTC}, '%B'), 9, ' ') AS month_name
+FROM raw_messages
+"""
+
+PERIOD_STARTS_SQL = f"""
+SELECT id,
+       CAST(date_trunc('week', CAST({_UTC} AS DATE)) AS DATE) AS week_start,
+       CAST(date_trunc('month', CAST({_UTC} AS DATE)) AS DATE) AS month_start,
+       CAST(date_trunc('quarter', CAST({_UTC} AS DATE)) AS DATE) AS quarter_start,
+       CAST(date_trunc('year', CAST({_UTC} AS DATE)) AS DATE) AS year_start
+FROM raw_messages
+"""
+
+PHOTO_STAMP_SQL = f"SELECT id, strftime({_UTC}, '%Y-%m-%d_%H-%M-%S') AS stamp FROM raw_messages"
+
+DATE_SPINE_SQL = f"""
+WITH stg AS (SELECT * FROM raw_messages WHERE coalesce(message, '') <> '' OR coalesce(media, false)),
+     b AS (SELECT min(CAST({_UTC} AS DATE)) AS lo, max(CAST({_UTC} AS DATE)) AS hi FROM stg)
+SELECT CAST(d AS DATE) AS date_id FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS t(d)
+WHERE b.lo IS NOT NULL
+"""
+
+CHECK_NOT_NULL_SQL = """
+WITH stg AS (SELECT * FROM raw_messages WHERE coalesce(message, '') <> '' OR coalesce(media, false))
+SELECT id, 'id' AS column_name FROM stg WHERE id IS NULL
+UNION ALL SELECT id, 'chat_id' FROM stg WHERE chat_id IS NULL
+UNION ALL SELECT id, 'channel' FROM stg WHERE channel IS NULL
+UNION ALL SELECT id, 'date' FROM stg WHERE date IS NULL
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH stg AS (SELECT * FROM raw_messages WHERE coalesce(message, '') <> '' OR coalesce(media, false)),
+     dim AS (SELECT DISTINCT channel, chat_id FROM stg)
+SELECT chat_id, count(*) AS occurrences FROM dim WHERE chat_id IS NOT NULL GROUP BY chat_id HAVING count(*) > 1
+"""
+
+CHECK_RELATIONSHIP_SQL = """
+WITH stg AS (SELECT id FROM raw_messages WHERE coalesce(message, '') <> '' OR coalesce(media, false))
+SELECT message_id, object_class, confidence FROM image_detections d
+WHERE message_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg WHERE stg.id = d.message_id)
+"""
+
+CHECK_TEXT_OR_MEDIA_SQL = """
+SELECT id, channel FROM raw_messages WHERE coalesce(message, '') = '' AND media IS NOT DISTINCT FROM false
+"""
+
+TOP_PRODUCTS_SQL = """
+SELECT object_class AS product, count(*) AS mentions FROM image_detections
+GROUP BY object_class ORDER BY mentions DESC, product LIMIT 10
+"""
+
+TOP_PRODUCTS_PER_CHANNEL_SQL = """
+WITH c AS (
+  SELECT m.channel, d.object_class AS product, count(*) AS mentions
+  FROM image_detections d JOIN raw_messages m ON d.message_id = m.id GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY channel ORDER BY mentions DESC, product) AS INTEGER) AS rank FROM c)
+SELECT channel, product, mentions, rank FROM r WHERE rank <= 3
+"""
+
+PRODUCT_TREND_DAILY_SQL = f"""
+SELECT CAST(timezone('UTC', m.date) AS DATE) AS day, d.object_class AS product, count(*) AS mentions
+FROM image_detections d JOIN raw_messages m ON d.message_id = m.id
+WHERE m.date IS NOT NULL GROUP BY 1, 2
+"""
+
+CHANNEL_ACTIVITY_SQL = f"""
+SELECT date_trunc('day', {_UTC}) AS date, count(*) AS messages FROM raw_messages
+WHERE channel = 'MegaPharmaDeals' GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+CHANNEL_ACTIVITY_BY_TIMESTAMP_SQL = f"""
+SELECT date_trunc('day', {_UTC}) AS date, count(*) AS messages FROM raw_messages
+WHERE channel = 'MegaPharmaDeals' GROUP BY raw_messages.date ORDER BY 1 NULLS LAST
+"""
+
+CHANNEL_ACTIVITY_ALL_SQL = f"""
+SELECT channel, date_trunc('day', {_UTC}) AS date, count(*) AS messages FROM raw_messages GROUP BY 1, 2
+"""
+
+WEEKLY_CHANNEL_ACTIVITY_SQL = f"""
+SELECT channel, CAST(date_trunc('week', CAST({_UTC} AS DATE)) AS DATE) AS week_start, count(*) AS messages
+FROM raw_messages
+WHERE (coalesce(message, '') <> '' OR coalesce(media, false)) AND date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SEARCH_MESSAGES_SQL = """
+SELECT id AS message_id, channel, message AS text, date FROM raw_messages
+WHERE lower(message) LIKE '%vitamin%' ORDER BY date DESC NULLS FIRST, id DESC LIMIT 20
+"""
+
+SEARCH_MESSAGES_LITERAL_SQL = """
+SELECT id AS message_id, channel, message AS text, date FROM raw_messages
+WHERE contains(lower(message), lower('% off_')) ORDER BY date DESC NULLS FIRST, id DESC LIMIT 100
+"""
+
+DETECTIONS_PER_MESSAGE_SQL = """
+SELECT message_id, count(*) AS detections, count(DISTINCT object_class) AS classes
+FROM image_detections GROUP BY message_id
+"""
+
+ENRICHMENT_COVERAGE_SQL = """
+SELECT channel, count(*) AS media_messages,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM image_detections d WHERE d.message_id = m.id)) AS detected,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM image_detections d WHERE d.message_id = m.id)) AS pending
+FROM raw_messages m WHERE media IS TRUE GROUP BY channel
+"""
+
+ORPHAN_DETECTIONS_SQL = """
+SELECT message_id, object_class, confidence, detected_at FROM image_detections d
+WHERE NOT EXISTS (SELECT 1 FROM raw_messages m WHERE m.id = d.message_id)
+"""
+
+SHARED_IMAGES_SQL = f"""
+SELECT channel, strftime({_UTC}, '%Y-%m-%d_%H-%M-%S') AS stamp, list(id ORDER BY id) AS message_ids
+FROM raw_messages WHERE media IS TRUE AND date IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+PENDING_MEDIA_SQL = f"""
+SELECT id AS message_id, channel, strftime({_UTC}, '%Y-%m-%d_%H-%M-%S') AS ts, file_path
+FROM raw_messages m
+WHERE media IS TRUE AND NOT EXISTS (SELECT 1 FROM image_detections d WHERE d.message_id = m.id)
+"""
+
+_RESOLVED_SQL = f"""
+WITH p AS ({PENDING_MEDIA_SQL}),
+named AS (
+  SELECT p.message_id, min(i.path) AS path FROM p JOIN image_files i
+    ON ends_with(i.path, '/' || p.channel || '/photo_' || p.ts || '.jpg')
+  GROUP BY p.message_id),
+r AS (
+  SELECT p.message_id, p.channel, coalesce(direct.path, named.path) AS image_path
+  FROM p LEFT JOIN image_files direct ON direct.path = p.file_path
+         LEFT JOIN named ON named.message_id = p.message_id)
+"""
+
+RESOLVE_IMAGES_SQL = _RESOLVED_SQL + """
+SELECT message_id, image_path, CASE WHEN image_path IS NULL THEN 'missing' ELSE 'found' END AS status FROM r
+"""
+
+MISSING_IMAGES_SQL = _RESOLVED_SQL + """
+SELECT channel, count(*) AS missing FROM r WHERE image_path IS NULL GROUP BY channel
+"""
+
+SCAN_IMAGES_SQL = """
+SELECT path, length FROM image_files
+WHERE regexp_matches(lower(path), '\\.(jpg|jpeg|png|webp|bmp|tif|tiff)$')
+"""
+
+FILE_LINEAGE_SQL = """
+SELECT path,
+       CASE WHEN regexp_matches(regexp_extract(path, '([^/]*)/[^/]*$', 1), '^\\d{4}-\\d{2}-\\d{2}$')
+            THEN CAST(try_strptime(regexp_extract(path, '([^/]*)/[^/]*$', 1), '%Y-%m-%d') AS DATE) END AS day,
+       regexp_extract(path, '([^/]*)\\.json$', 1) AS channel
+FROM landing_files WHERE ends_with(path, '.json')
+"""
+
+MISSED_LOAD_DAYS_SQL = """
+WITH loaded AS (
+  SELECT DISTINCT regexp_extract(file_path, '^(.*)/(\\d{4}-\\d{2}-\\d{2})/[^/]+$', 1) AS root,
+         CAST(try_strptime(regexp_extract(file_path, '^(.*)/(\\d{4}-\\d{2}-\\d{2})/[^/]+$', 2), '%Y-%m-%d') AS DATE) AS day
+  FROM raw_messages WHERE regexp_matches(file_path, '^(.*)/(\\d{4}-\\d{2}-\\d{2})/[^/]+$')),
+spans AS (SELECT root, min(day) AS lo, max(day) AS hi FROM loaded WHERE day IS NOT NULL GROUP BY root),
+every AS (SELECT root, CAST(d AS DATE) AS day FROM spans, generate_series(lo, hi, INTERVAL 1 DAY) AS t(d))
+SELECT root, day FROM every e WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.root = e.root AND l.day = e.day)
+"""
+
+LATEST_PER_CHANNEL_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM message_exports),
+f AS (SELECT channel, id, date, message, from_id.user_id AS from_id, chat.id AS chat_id, media IS NOT NULL AS media
+      FROM e WHERE channel IN (SELECT channel FROM channels WHERE active)),
+r AS (SELECT *, row_number() OVER (PARTITION BY channel ORDER BY date DESC NULLS LAST, id DESC) AS rn FROM f)
+SELECT channel, id, date, message, from_id, chat_id, media FROM r WHERE rn <= 1500
+"""
+
+CHANNEL_TOTALS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM message_exports),
+t AS (SELECT channel, count(*) AS total FROM e GROUP BY channel),
+c AS (SELECT DISTINCT channel FROM channels WHERE active)
+SELECT c.channel, coalesce(t.total, 0) AS total, least(coalesce(t.total, 0), 1500) AS kept
+FROM c LEFT JOIN t ON t.channel = c.channel
+"""
+
+NORMALIZE_MESSAGES_SQL = f"""
+SELECT id,
+       CASE WHEN date IS NULL THEN NULL ELSE
+         strftime({_UTC}, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(date) % 1000000 <> 0 THEN '.' || lpad(CAST(epoch_us(date) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+         || '+00:00' END AS date,
+       message, from_id.user_id AS from_id, chat.id AS chat_id, media IS NOT NULL AS media, channel
+FROM message_exports
+"""
