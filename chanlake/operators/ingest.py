@@ -69,7 +69,7 @@ def file_lineage(files: DataFrame) -> DataFrame:
 
 _ELEMENT_SQL = f"""
 transform(
-  transform(from_json(content, 'array<string>'), e -> try_parse_json(e)),
+  transform(_array, e -> try_parse_json(e)),
   v -> named_struct(
     'well_formed',
       coalesce(startswith(schema_of_variant(v), 'OBJECT'), false)
@@ -101,19 +101,24 @@ def parse_landing(files: DataFrame) -> DataFrame:
 
     Columns: file_path, day, channel, modified_at, offered (elements, NULL when
     the content is not one JSON array), reason (NULL when valid), elements.
+
+    The content is parsed once per file: each step reads the previous step's
+    columns, and the expensive parse is referenced, never repeated (filters on
+    the verdict would be pushed below the parse and copy it, so the consumers
+    below select valid files with a generator instead).
     """
     content = F.col("content")
+    arrays = landing_only(files).select(
+        F.col("path").alias("file_path"), day_of("path").alias("day"), channel_of("path").alias("channel"),
+        F.col("modified_at"), content, F.from_json(content, "array<string>").alias("_array"),
+    )
     is_array = (
-        F.from_json(content, "array<string>").isNotNull()
-        & ~content.startswith("﻿")
+        F.col("_array").isNotNull()
+        & ~content.startswith("\ufeff")
         & content.rlike(r"\][ \t\r\n]*$")
     )
-    df = landing_only(files).select(
-        F.col("path").alias("file_path"),
-        day_of("path").alias("day"),
-        channel_of("path").alias("channel"),
-        F.col("modified_at"),
-        is_array.alias("is_array"),
+    df = arrays.select(
+        "file_path", "day", "channel", "modified_at", is_array.alias("is_array"),
         F.when(is_array, F.expr(_ELEMENT_SQL)).alias("elements"),
     )
     elements = F.col("elements")
@@ -132,15 +137,16 @@ def parse_landing(files: DataFrame) -> DataFrame:
 
 def reject_bad_files(parsed: DataFrame) -> DataFrame:
     """Files that cannot be loaded, with the reason: not_json_array, missing_key or bad_value."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_path", "reason")
+    reason = F.col("reason")
+    return parsed.select("file_path", F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason"))
 
 
 def landing_elements(parsed: DataFrame) -> DataFrame:
     """One row per element of every valid file, with lineage and 0-based position."""
-    valid = parsed.where(F.col("reason").isNull())
-    exploded = valid.select(
+    valid_elements = F.when(F.col("reason").isNull(), F.col("elements"))
+    exploded = parsed.select(
         "file_path", "day", "channel", "modified_at",
-        F.posexplode("elements").alias("pos", "e"),
+        F.posexplode(valid_elements).alias("pos", "e"),
     )
     return exploded.select(
         "file_path", F.col("pos").cast("int").alias("pos"),

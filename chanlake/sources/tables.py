@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,9 +33,18 @@ class ParquetTable:
     schema: T.StructType
     seeds: tuple[str, ...] = field(default=())
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the table folder exists (resolving a read lists it; nothing is read)."""
+        try:
+            spark.read.schema(self.schema).parquet(self.path)
+            return True
+        except AnalysisException:
+            return False
+
     def ensure(self, spark: SparkSession) -> "ParquetTable":
         """Create the table folder, with no rows, when it is missing."""
-        spark.createDataFrame([], self.schema).write.mode("append").parquet(self.path)
+        if not self.exists(spark):
+            spark.createDataFrame([], self.schema).write.mode("append").parquet(self.path)
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:
