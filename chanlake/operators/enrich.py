@@ -14,12 +14,13 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.functions.calendar import photo_stamp
 from chanlake.operators.detector import Detector, run_detector
-from chanlake.operators.sizing import DEFAULT_BROADCAST_ROWS
+from chanlake.operators.sizing import DEFAULT_BROADCAST_ROWS, anti_join_small
 from chanlake.schemas import DETECTOR_OUTPUT, IMAGE_DETECTIONS
 from chanlake.sources.tables import ParquetTable
 
@@ -113,7 +114,7 @@ def label_detections(resolved: DataFrame, outputs: DataFrame, labels: DataFrame)
 def new_detections(labelled: DataFrame, detections: DataFrame) -> DataFrame:
     """Distinct offered keys that are not stored yet; equal class and score collapse to one."""
     offered = labelled.select(*DETECTION_KEY).distinct()
-    return offered.join(detections.select(*DETECTION_KEY), DETECTION_KEY, "left_anti")
+    return anti_join_small(offered, detections, DETECTION_KEY)
 
 
 def load_detections(labelled: DataFrame, table: ParquetTable, at: dt.datetime | None = None) -> DataFrame:
@@ -121,8 +122,12 @@ def load_detections(labelled: DataFrame, table: ParquetTable, at: dt.datetime |
     spark = labelled.sparkSession
     at = at or dt.datetime.now(dt.timezone.utc)
     stamp = F.lit(at).cast("timestamp")
-    rows = new_detections(labelled, table.read(spark)).withColumn("detected_at", stamp)
-    table.append(rows)
+    offered = labelled.select(*DETECTION_KEY).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = new_detections(offered, table.read(spark)).withColumn("detected_at", stamp)
+        table.append(rows)
+    finally:
+        offered.unpersist()
     return table.appended(spark).where(F.col("detected_at") == stamp).select(*DETECTION_KEY)
 
 

@@ -20,9 +20,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chanlake.operators.sizing import anti_join_small
 from chanlake.schemas import RAW_MESSAGES
 from chanlake.sources.tables import ParquetTable
 
@@ -184,12 +186,19 @@ def first_per_key(elements: DataFrame, key: str = "id", order: tuple[str, ...] =
     return agg.select(key, *[F.col("w")[c].alias(c) for c in list(order) + rest], "offers")
 
 
+def _winners(elements: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    return first_per_key(elements, order=order, keep=PAYLOAD + ("file_path", "pos") + tuple(order))
+
+
+def _fresh(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    fresh = anti_join_small(winners, stored, ["id"])
+    return fresh.select(*[c for c in RAW_COLUMNS if c != "loaded_at"])
+
+
 def new_messages(elements: DataFrame, stored: DataFrame,
                  order: tuple[str, ...] = ("file_path", "pos")) -> DataFrame:
     """Winning elements whose id is not stored yet, as raw columns without loaded_at."""
-    winners = first_per_key(elements, order=order, keep=PAYLOAD + ("file_path", "pos") + tuple(order))
-    fresh = winners.join(stored.select("id"), "id", "left_anti")
-    return fresh.select(*[c for c in RAW_COLUMNS if c != "loaded_at"])
+    return _fresh(_winners(elements, order), stored)
 
 
 def load_messages(elements: DataFrame, table: ParquetTable, at: dt.datetime | None = None,
@@ -199,12 +208,17 @@ def load_messages(elements: DataFrame, table: ParquetTable, at: dt.datetime | No
     Stored rows never change, even when offered again with new text. A new id
     takes the element that sorts first by ``order``. All rows of one load share
     ``loaded_at``, which identifies them afterwards; a rerun inserts nothing.
+    The per-id winners are held in memory for the duration of the load only.
     """
     spark = elements.sparkSession
     at = at or now_utc()
     stored = table.read(spark)
-    rows = new_messages(elements, stored, order).withColumn("loaded_at", F.lit(at).cast("timestamp"))
-    table.append(rows)
+    winners = _winners(elements, order).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = _fresh(winners, stored).withColumn("loaded_at", F.lit(at).cast("timestamp"))
+        table.append(rows)
+    finally:
+        winners.unpersist()
     return table.appended(spark).where(F.col("loaded_at") == F.lit(at).cast("timestamp"))
 
 

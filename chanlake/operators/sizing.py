@@ -20,11 +20,34 @@ log = logging.getLogger(__name__)
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def measure(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``df`` persisted (unless it already is), and whether its row count is within ``max_rows``."""
+    kept = df if df.is_cached else df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.count()
+    if rows > max_rows:
+        log.info("join side of %d rows is over the broadcast bound %d; shuffling", rows, max_rows)
+    return kept, rows <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` as is."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    if rows <= max_rows:
-        return F.broadcast(kept)
-    log.info("join side of %d rows is over the broadcast bound %d; shuffling", rows, max_rows)
-    return kept
+    kept, small = measure(df, max_rows)
+    return F.broadcast(kept) if small else kept
+
+
+def anti_join_small(candidates: DataFrame, stored: DataFrame, keys: list[str],
+                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Candidate rows whose key is not in ``stored``, without shuffling ``stored`` when candidates are few.
+
+    A load offers far fewer keys than the table holds. When the candidate
+    keys fit the broadcast bound, the stored keys are probed against a
+    broadcast of them (a semi join streamed over the stored key columns),
+    and only the few matches meet the candidates; otherwise this is a plain
+    shuffled anti join.
+    """
+    kept, small = measure(candidates, max_rows)
+    stored_keys = stored.select(*keys)
+    if not small:
+        return kept.join(stored_keys, keys, "left_anti")
+    hits = stored_keys.join(F.broadcast(kept.select(*keys)), keys, "left_semi")
+    return kept.join(hits, keys, "left_anti")
