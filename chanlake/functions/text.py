@@ -30,28 +30,26 @@ def text_flags(text) -> dict[str, Column]:
 
 
 def like_pattern(query: str) -> str:
-    """The SQL LIKE pattern '%query%' for a user query.
+    """The SQL LIKE pattern '%' + query + '%' for a user query.
 
-    '%' and '_' in the query stay wildcards. A backslash escapes the next
-    character; a backslash before an ordinary character is dropped (the
-    character then stands for itself), and a trailing backslash is a literal
-    backslash.
+    '%' and '_' stay wildcards. A backslash escapes the next character of the
+    whole pattern: before '%', '_' or a backslash that character is literal;
+    before any other character the backslash is dropped (the character stands
+    for itself); a trailing backslash escapes the closing '%'.
     """
+    full = "%" + query + "%"
     out = []
     i = 0
-    while i < len(query):
-        ch = query[i]
-        if ch == "\\":
-            if i + 1 < len(query):
-                nxt = query[i + 1]
-                out.append("\\" + nxt if nxt in "%_\\" else nxt)
-                i += 2
-                continue
-            out.append("\\\\")
-        else:
-            out.append(ch)
+    while i < len(full):
+        ch = full[i]
+        if ch == "\\" and i + 1 < len(full):
+            nxt = full[i + 1]
+            out.append("\\" + nxt if nxt in "%_\\" else nxt)
+            i += 2
+            continue
+        out.append(ch)
         i += 1
-    return "%" + "".join(out) + "%"
+    return "".join(out)
 
 
 def keyword_match(text, query: str, literal: bool = False) -> Column:

@@ -42,6 +42,9 @@ def test_search_patterns_and_order(spark):
     assert [r[0] for r in spark_rows(reports.search_messages(raw, "a\\b"))] == [2]
     assert [r[0] for r in spark_rows(reports.search_messages(raw, "a\\_b"))] == [5]
     assert [r[0] for r in spark_rows(reports.search_messages(raw, "a_b", literal=True))] == [5]
+    tail = raw_rows(spark, [(1, t, "xab%", "c"), (2, t, "ab%x", "c"), (3, t, "xab\\", "c")])
+    # A trailing backslash escapes the closing wildcard: the text must end in 'ab%'.
+    assert [r[0] for r in spark_rows(reports.search_messages(tail, "ab\\"))] == [1]
     for bad in (dict(query="a"), dict(query="x" * 101), dict(query="ab", limit=0), dict(query="ab", limit=101)):
         with pytest.raises(ValueError):
             reports.search_messages(raw, **bad)
