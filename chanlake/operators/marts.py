@@ -14,14 +14,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chanlake.functions.audit import audit_stamps
 from chanlake.functions.calendar import calendar_names, calendar_parts, period_starts, utc_date
 from chanlake.operators.sizing import broadcast_if_small
 
 
 def _audit(at: dt.datetime | None):
-    at = at or dt.datetime.now(dt.timezone.utc)
-    ts = F.lit(at).cast("timestamp")
-    return [ts.alias("created_at"), ts.alias("updated_at")]
+    return audit_stamps(("created_at", "updated_at"), at)
+
+
+def surrogate_key(dim: DataFrame, order_by: list, name: str) -> DataFrame:
+    """Number the rows of a small, already distinct dimension from 1 in the given order.
+
+    A global ``row_number`` runs in one task, so it is only applied after the
+    distributed ``distinct`` has reduced the input to one row per member.
+    """
+    return dim.select(F.row_number().over(Window.orderBy(*order_by)).cast("long").alias(name), "*")
 
 
 def dim_channels(stg: DataFrame, at: dt.datetime | None = None) -> DataFrame:
@@ -31,9 +39,8 @@ def dim_channels(stg: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     chat_id ascending with NULL last. Names differing in case are distinct.
     """
     pairs = stg.select("channel", "chat_id").distinct()
-    order = Window.orderBy(F.col("channel").asc_nulls_last(), F.col("chat_id").asc_nulls_last())
-    return pairs.select(
-        F.row_number().over(order).cast("long").alias("channel_id"), "channel", "chat_id", *_audit(at))
+    keyed = surrogate_key(pairs, [F.col("channel").asc_nulls_last(), F.col("chat_id").asc_nulls_last()], "channel_id")
+    return keyed.select("channel_id", "channel", "chat_id", *_audit(at))
 
 
 def date_spine(stg: DataFrame) -> DataFrame:

@@ -154,3 +154,29 @@ def shared_images(raw: DataFrame) -> DataFrame:
     groups = media.groupBy("channel", photo_stamp("date").alias("stamp")).agg(
         F.sort_array(F.collect_list("id")).alias("message_ids"))
     return groups.where(F.size("message_ids") >= 2)
+
+
+def run_counts(load_report: DataFrame, enrich_report: DataFrame) -> DataFrame:
+    """Totals of one load and enrichment run, in one row.
+
+    Files loaded and rejected, elements offered and rows inserted (the loader
+    offers more rows than it inserts, since most ids are already stored), and
+    pending messages by enrichment status with the objects found.
+    """
+    load = load_report.agg(
+        F.count_if(F.col("status") == "loaded").alias("files_loaded"),
+        F.count_if(F.col("status") == "rejected").alias("files_rejected"),
+        F.coalesce(F.sum("offered"), F.lit(0)).cast("long").alias("rows_offered"),
+        F.coalesce(F.sum("inserted"), F.lit(0)).cast("long").alias("rows_inserted"),
+    )
+    enr = enrich_report.agg(
+        F.count(F.lit(1)).alias("pending_messages"),
+        F.count_if(F.col("status") == "missing").alias("images_missing"),
+        F.count_if(F.col("status") == "unreadable").alias("images_unreadable"),
+        F.count_if(F.col("status") == "no_objects").alias("images_without_objects"),
+        F.count_if(F.col("status") == "detected").alias("messages_detected"),
+        F.coalesce(F.sum("objects"), F.lit(0)).cast("long").alias("objects_found"),
+    )
+    # Two single-row aggregates side by side, without a join.
+    both = load.unionByName(enr, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in load.columns + enr.columns])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chanlake.functions.text import clean_text as _clean
 from chanlake.functions.text import text_flags as _flags
+from chanlake.sources.tables import materialize
 
 STAGING_COLUMNS = ("id", "date", "message_text", "from_id", "chat_id", "media", "channel", "file_path",
                    "loaded_at", "message_text_clean", "has_url", "has_hashtag", "has_mention")
@@ -48,6 +49,4 @@ def stg_messages(raw: DataFrame) -> DataFrame:
 
 def publish_staging(raw: DataFrame, name: str = "stg_messages") -> DataFrame:
     """Register staging as a temporary view and return it."""
-    stg = stg_messages(raw)
-    stg.createOrReplaceTempView(name)
-    return stg
+    return materialize(stg_messages(raw), name, "view")

@@ -387,6 +387,13 @@ def enrich_images(spark: SparkSession, root: str) -> DataFrame:
     return out["detections"]
 
 
+def run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of a backfill load report and an enrichment report over the folder, in one row."""
+    resolved = _resolved(spark, root).checkpoint()
+    enriched = enrich.enrich_report(resolved, _outputs(spark, root, resolved))
+    return reports.run_counts(ingest.load_report(_parsed(spark, root), table(spark, root, "raw_messages")), enriched)
+
+
 def run_daily(spark: SparkSession, root: str, day: str = DEFAULT_LOAD_DAY) -> DataFrame:
     """The daily run over the folder's tables with the stand-in detector; one row per step."""
     return jobs.run_daily(

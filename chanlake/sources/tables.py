@@ -64,3 +64,21 @@ class ParquetTable:
         """Append rows, cast to the table schema."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         df.select(*cols).write.mode("append").parquet(self.path)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a model: as a temporary view (``kind="view"``) or as a table written to a new ``path``.
+
+    A table is written once to a folder that must not exist yet, so a
+    published table is never overwritten in place; readers switch to a new
+    build by its path. Returns the published DataFrame.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind != "table" or not path:
+        raise ValueError("kind must be 'view', or 'table' with a path")
+    df.write.mode("errorifexists").parquet(path)
+    published = df.sparkSession.read.parquet(path)
+    published.createOrReplaceTempView(name)
+    return published

@@ -143,3 +143,26 @@ def test_run_daily_stops_at_first_failure(spark):
     assert all(s[1] == "ok" for s in steps[:-1])
     # The sample tables hold orphan detections, so the checks fail and end the run.
     assert steps[-1][0] == "quality_checks" and steps[-1][1] == "failed"
+
+
+def test_run_counts_add_up(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    totals = q.run_counts(spark, root).first().asDict()
+    report = spark_rows(q.load_report(spark, root))
+    assert totals["files_loaded"] == sum(1 for r in report if r[1] == "loaded")
+    assert totals["rows_inserted"] == sum(r[3] for r in report)
+    statuses = [r[2] for r in spark_rows(q.enrich_report(spark, root))]
+    assert totals["pending_messages"] == len(statuses)
+    assert totals["images_missing"] == statuses.count("missing")
+
+
+def test_materialize_publishes_once(spark, tmp_root):
+    from chanlake.sources.tables import materialize
+
+    df = spark.range(3)
+    view = materialize(df, "three", "view")
+    assert spark.table("three").count() == 3 and view.count() == 3
+    path = f"{tmp_root}/materialized/three"
+    assert materialize(df, "three_t", "table", path).count() == 3
+    with pytest.raises(Exception):
+        materialize(df, "three_t", "table", path)
