@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chanlake.operators.sizing import broadcast_if_small
+
 
 class QualityCheckFailed(RuntimeError):
     """Raised when a quality report has failing checks."""
@@ -47,42 +49,61 @@ def _count(df: DataFrame, model: str, check: str, column: str | None) -> DataFra
         F.lit(column).cast("string").alias("column_name"), F.col("failures").cast("long"))
 
 
-def _not_null_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
-    # One pass over the model for all its not-null checks.
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    long = agg.unpivot([], columns, "column_name", "failures")
-    return long.select(F.lit(model).alias("model"), F.lit("not_null").alias("check_name"),
-                       "column_name", F.col("failures").cast("long"))
-
-
 def _unique_count(df: DataFrame, model: str, column: str) -> DataFrame:
     return _count(check_unique(df, column), model, "unique", column)
 
 
-def _relationship_count(child: DataFrame, model: str, column: str, parent: DataFrame, field: str) -> DataFrame:
-    return _count(check_relationship(child, column, parent, field), model, "relationships", column)
+def model_checks(df: DataFrame, model: str, not_null: list[str],
+                 relationships: list[tuple[str, DataFrame, str, bool]] = ()) -> DataFrame:
+    """Not-null and relationship failure counts of one model, from a single pass over it.
+
+    Each parent's distinct keys are left-joined to the model, and one aggregate
+    counts NULL columns and non-NULL keys without a parent. A relationship
+    marked as a dimension has its keys measured and broadcast when small; a
+    fact parent is joined with a shuffle and never held in memory.
+    """
+    joined = df
+    found = []
+    for i, (column, parent, field, dimension) in enumerate(relationships):
+        flag = f"_parent_{i}"
+        keys = parent.select(F.col(field).alias(f"_key_{i}")).where(F.col(f"_key_{i}").isNotNull()).distinct()
+        keys = keys.withColumn(flag, F.lit(True))
+        keys = broadcast_if_small(keys) if dimension else keys
+        joined = joined.join(keys, joined[column] == keys[f"_key_{i}"], "left")
+        found.append((column, flag))
+    counts = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in not_null]
+    counts += [F.count_if(F.col(c).isNotNull() & F.col(flag).isNull()).alias(f"relationships:{c}")
+               for c, flag in found]
+    names = [f"not_null:{c}" for c in not_null] + [f"relationships:{c}" for c, _ in found]
+    agg = joined.agg(*counts)
+    long = agg.unpivot([], names, "check", "failures")
+    parts = F.split(F.col("check"), ":")
+    return long.select(F.lit(model).alias("model"), parts[0].alias("check_name"), parts[1].alias("column_name"),
+                       F.col("failures").cast("long"))
 
 
 def quality_report(stg: DataFrame, dim_channels: DataFrame, dim_dates: DataFrame,
                    fct_messages: DataFrame, fct_detections: DataFrame) -> DataFrame:
-    """All 24 checks as (model, check_name, column_name, failures)."""
+    """All 24 checks as (model, check_name, column_name, failures).
+
+    Every model is read once for its not-null and relationship checks and once
+    more per uniqueness check.
+    """
     text_or_media = check_text_or_media(stg.withColumnRenamed("message_text", "message"))
     parts = [
-        _not_null_counts(stg, "stg_messages", ["id", "chat_id", "channel", "date"]),
-        _not_null_counts(dim_channels, "dim_channels", ["channel_id", "channel", "chat_id"]),
+        model_checks(stg, "stg_messages", ["id", "chat_id", "channel", "date"]),
+        model_checks(dim_channels, "dim_channels", ["channel_id", "channel", "chat_id"]),
         _unique_count(dim_channels, "dim_channels", "channel_id"),
         _unique_count(dim_channels, "dim_channels", "chat_id"),
-        _not_null_counts(dim_dates, "dim_dates", ["date_id"]),
+        model_checks(dim_dates, "dim_dates", ["date_id"]),
         _unique_count(dim_dates, "dim_dates", "date_id"),
-        _not_null_counts(fct_messages, "fct_messages", ["message_id"]),
+        model_checks(fct_messages, "fct_messages", ["message_id"],
+                     [("channel_id", dim_channels, "channel_id", True), ("date_id", dim_dates, "date_id", True)]),
         _unique_count(fct_messages, "fct_messages", "message_id"),
-        _relationship_count(fct_messages, "fct_messages", "channel_id", dim_channels, "channel_id"),
-        _relationship_count(fct_messages, "fct_messages", "date_id", dim_dates, "date_id"),
-        _not_null_counts(fct_detections, "fct_image_detections",
-                         ["message_id", "channel_id", "date_id", "object_class", "confidence"]),
-        _relationship_count(fct_detections, "fct_image_detections", "message_id", fct_messages, "message_id"),
-        _relationship_count(fct_detections, "fct_image_detections", "channel_id", dim_channels, "channel_id"),
-        _relationship_count(fct_detections, "fct_image_detections", "date_id", dim_dates, "date_id"),
+        model_checks(fct_detections, "fct_image_detections",
+                     ["message_id", "channel_id", "date_id", "object_class", "confidence"],
+                     [("message_id", fct_messages, "message_id", False),
+                      ("channel_id", dim_channels, "channel_id", True), ("date_id", dim_dates, "date_id", True)]),
         _count(text_or_media, "stg_messages", "text_or_media", None),
     ]
     return reduce(DataFrame.unionByName, parts)
