@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.operators.sizing import anti_join_small
+from chanlake.operators.sizing import anti_join_small, semi_join_small
 from chanlake.schemas import RAW_MESSAGES
 from chanlake.sources.tables import ParquetTable
 
@@ -245,8 +245,10 @@ def id_collision_report(elements: DataFrame, stored: DataFrame) -> DataFrame:
 
     The stored row's channel wins; otherwise the first offered element's. One
     aggregation on id: each side contributes (id, channel, rank), with stored
-    rows ranked before any element.
+    rows ranked before any element. Stored ids are unique, so only ids that
+    were offered can collide; the stored table is first cut to those ids.
     """
+    stored = semi_join_small(stored.select("id", "channel"), elements, ["id"])
     ranked = stored.select(
         "id", "channel",
         F.struct(F.lit(0).alias("src"), F.lit("").alias("file_path"), F.lit(0).alias("pos"),
@@ -265,7 +267,7 @@ def id_collision_report(elements: DataFrame, stored: DataFrame) -> DataFrame:
 
 def ignored_edits(elements: DataFrame, stored: DataFrame) -> DataFrame:
     """Re-offered elements of a stored id and channel whose text differs (NULL-safe, no normalization)."""
-    s = stored.select("id", "channel", F.col("message").alias("stored_text"))
+    s = semi_join_small(stored.select("id", "channel", F.col("message").alias("stored_text")), elements, ["id"])
     joined = elements.select("file_path", "pos", "id", "channel", F.col("message").alias("offered_text")).join(
         s, ["id", "channel"])
     return joined.where(~F.col("stored_text").eqNullSafe(F.col("offered_text"))).select(

@@ -51,3 +51,10 @@ def anti_join_small(candidates: DataFrame, stored: DataFrame, keys: list[str],
         return kept.join(stored_keys, keys, "left_anti")
     hits = stored_keys.join(F.broadcast(kept.select(*keys)), keys, "left_semi")
     return kept.join(hits, keys, "left_anti")
+
+
+def semi_join_small(big: DataFrame, keys_df: DataFrame, keys: list[str],
+                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose key occurs in ``keys_df``, streaming ``big`` past a broadcast when the keys are few."""
+    wanted, small = measure(keys_df.select(*keys).distinct(), max_rows)
+    return big.join(F.broadcast(wanted) if small else wanted, keys, "left_semi")

@@ -22,6 +22,7 @@ from chanlake.operators import enrich, ingest, marts, quality, reports, scrape,
 from chanlake.operators.detector import ByteSignatureDetector
 from chanlake.plans import jobs
 from chanlake.sources.files import write_files
+from chanlake.sources.images import is_image_path
 from chanlake.sources.images import scan_images as _scan_images
 from chanlake.sources.tables import ParquetTable, read_parquet
 
@@ -358,7 +359,7 @@ def _outputs(spark, root, resolved):
 def detect_objects(spark: SparkSession, root: str) -> DataFrame:
     """The stand-in detector over every distinct image file; one row per object found."""
     images = table(spark, root, "image_files")
-    photos = images.join(_scan_images(images).select("path"), "path", "left_semi").select("path", "content")
+    photos = images.where(is_image_path("path")).select("path", "content")
     outputs = enrich.detect_objects(photos, ByteSignatureDetector)
     return enrich.detected_objects(outputs, table(spark, root, "class_labels"))
 
