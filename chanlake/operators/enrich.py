@@ -22,6 +22,7 @@ from chanlake.functions.calendar import photo_stamp
 from chanlake.operators.detector import Detector, run_detector
 from chanlake.operators.sizing import DEFAULT_BROADCAST_ROWS, anti_join_small
 from chanlake.schemas import DETECTOR_OUTPUT, IMAGE_DETECTIONS
+from chanlake.sources.files import read_files
 from chanlake.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -82,6 +83,17 @@ def photos_to_scan(resolved: DataFrame, images: DataFrame,
     return images.select("path", "content").join(side, "path", "left_semi")
 
 
+def photos_from_storage(resolved: DataFrame, base: str) -> DataFrame:
+    """(path, content) of each distinct resolved photo, opened by path under ``base`` inside the tasks.
+
+    For photos kept as files: no listing of the media store and no scan of
+    photos that are not pending. A photo that cannot be opened has NULL
+    content and is reported unreadable by the detector.
+    """
+    wanted = resolved.where(F.col("image_path").isNotNull()).select(F.col("image_path").alias("path")).distinct()
+    return read_files(wanted, base)
+
+
 def detect_objects(photos: DataFrame, model_factory: Callable[[], Detector]) -> DataFrame:
     """Detector output per photo: path, class_ids, scores, error (NULL unless the image failed)."""
     return photos.select("path", "content").mapInPandas(run_detector(model_factory), DETECTOR_OUTPUT)
@@ -150,9 +162,14 @@ def missing_images(resolved: DataFrame) -> DataFrame:
 
 
 def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels: DataFrame,
-                  model_factory: Callable[[], Detector], at: dt.datetime | None = None) -> dict[str, DataFrame]:
+                  model_factory: Callable[[], Detector], at: dt.datetime | None = None,
+                  photo_base: str | None = None) -> dict[str, DataFrame]:
     """The enrichment job: pending media, photos, detector once per photo, new detections appended.
 
+    ``images`` supplies the photo paths (its bytes are only read when
+    ``photo_base`` is None); with ``photo_base`` the photos are opened by path
+    under that folder inside the tasks.
+
     Returns ``report`` (per pending message), ``inserted`` (rows added) and
     ``detections`` (the table after the run). Missing and unreadable photos
     are logged and skipped; with nothing pending nothing runs, and a second
@@ -170,7 +187,8 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
                 "inserted": spark.createDataFrame([], IMAGE_DETECTIONS).select(*DETECTION_KEY),
                 "detections": table.read(spark)}
     # The detector output is checkpointed, so later steps never run the model again.
-    outputs = detect_objects(photos_to_scan(resolved, images), model_factory).checkpoint()
+    photos = photos_to_scan(resolved, images) if photo_base is None else photos_from_storage(resolved, photo_base)
+    outputs = detect_objects(photos, model_factory).checkpoint()
     for row in outputs.where(F.col("error").isNotNull()).limit(100).collect():
         log.warning("unreadable image %s: %s", row["path"], row["error"])
     report = enrich_report(resolved, outputs)

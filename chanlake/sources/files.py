@@ -1,8 +1,8 @@
-"""Write rows as whole files: each row's ``content`` to ``<base>/<path>``.
+"""Whole files as rows: write each row's ``content`` to ``<base>/<path>``, or read files by path.
 
-Tasks write their own rows straight to the target file system through
-pyarrow, so no file body passes through the Spark driver. Writing a path
-that exists replaces that file.
+Tasks read and write their own rows straight from and to the file system
+through pyarrow, so no file body passes through the Spark driver and no
+folder is listed. Writing a path that exists replaces that file.
 """
 
 from __future__ import annotations
@@ -51,3 +51,27 @@ def write_files(docs: DataFrame, base: str) -> int:
 
     written = docs.select("path", "content").mapInPandas(write, "path string, bytes long")
     return written.agg(F.count(F.lit(1))).first()[0]
+
+
+def read_files(paths: DataFrame, base: str) -> DataFrame:
+    """(path, content) for each row's ``path`` under ``base``; a missing or unreadable file gives NULL content.
+
+    Only the named files are opened, by the tasks that hold their paths, so a
+    job that needs a few photos out of a large media store reads just those.
+    """
+
+    def read(batches):
+        import pandas as pd
+
+        filesystem, root = _filesystem(base)
+        for pdf in batches:
+            contents = []
+            for path in pdf["path"]:
+                try:
+                    with filesystem.open_input_stream(f"{root.rstrip('/')}/{path}") as src:
+                        contents.append(src.read())
+                except OSError:
+                    contents.append(None)
+            yield pd.DataFrame({"path": pdf["path"], "content": contents})
+
+    return paths.select("path").mapInPandas(read, "path string, content binary")

@@ -131,3 +131,25 @@ def test_detector_rule():
     assert d.detect(b) == ([1, 2, 0], [1 / 257, 256 / 257, 2 / 257])
     with pytest.raises(ValueError):
         d.detect(b[:-1])
+
+
+def test_photos_read_from_storage_by_path(spark):
+    # Photo bytes made up for the test, written as files.
+    import tempfile
+
+    base = tempfile.mkdtemp(prefix="chanlake-media-")
+    good = bytes([0xFF, 0xD8, 0xFF, 0xE0, 1, 3, 9]) + bytes(9) + bytes([0xFF, 0xD9])
+    os.makedirs(f"{base}/media/d/shop")
+    with open(f"{base}/media/d/shop/photo_a.jpg", "wb") as f:
+        f.write(good)
+    resolved = spark.createDataFrame([(1, "shop", "media/d/shop/photo_a.jpg", "found"),
+                                      (2, "shop", "media/d/shop/photo_a.jpg", "found"),
+                                      (3, "shop", "media/d/shop/gone.jpg", "found"),
+                                      (4, "shop", None, "missing")],
+                                     "message_id long, channel string, image_path string, status string")
+    photos = enrich.photos_from_storage(resolved, base)
+    got = {r["path"]: r["content"] for r in photos.collect()}
+    assert got == {"media/d/shop/photo_a.jpg": bytearray(good), "media/d/shop/gone.jpg": None}
+    outputs = enrich.detect_objects(photos, ByteSignatureDetector)
+    report = {r["message_id"]: r["status"] for r in enrich.enrich_report(resolved, outputs).collect()}
+    assert report == {1: "detected", 2: "detected", 3: "unreadable", 4: "missing"}
