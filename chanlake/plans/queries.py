@@ -403,7 +403,7 @@ def run_daily(spark: SparkSession, root: str, day: str = DEFAULT_LOAD_DAY) -> Da
         table(spark, root, "class_labels"), ByteSignatureDetector, session.run_folder(spark, "daily-marts"), day)
 
 
-# --- reference SQL (DuckDB, over views named like the tables) ----------------------------
+# --- result SQL (DuckDB, over views named like the tables) -------------------------------
 # Each constant states in plain SQL what the query of the same name returns;
 # the tests compare the Spark result with it.
 
