@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chanlake.functions.calendar import utc_date
 from chanlake.operators.sizing import anti_join_small, semi_join_small
 from chanlake.schemas import RAW_MESSAGES
 from chanlake.sources.tables import ParquetTable
@@ -289,6 +290,29 @@ def missed_load_days(stored: DataFrame) -> DataFrame:
     return every.join(loaded, ["root", "day"], "left_anti")
 
 
+def load_latency(stored: DataFrame) -> DataFrame:
+    """Per landing root and scrape day: rows loaded from that day's files and how late they were loaded.
+
+    The day is the ``<root>/<day>/<file>`` folder of each raw row's file_path;
+    lag_days is the whole UTC days from the scrape day to the first and to the
+    last load of its rows. Rows whose path does not fit are left out.
+    """
+    pattern = r"^(.*)/(\d{4}-\d{2}-\d{2})/[^/]+$"
+    rows = stored.where(F.col("file_path").rlike(pattern)).select(
+        F.regexp_extract("file_path", pattern, 1).alias("root"),
+        F.try_to_date(F.regexp_extract("file_path", pattern, 2), "yyyy-MM-dd").alias("day"),
+        "loaded_at",
+    ).where(F.col("day").isNotNull())
+    per_day = rows.groupBy("root", "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"))
+    return per_day.select(
+        "root", "day", "rows", "first_loaded_at", "last_loaded_at",
+        F.datediff(utc_date("first_loaded_at"), F.col("day")).alias("min_lag_days"),
+        F.datediff(utc_date("last_loaded_at"), F.col("day")).alias("max_lag_days"),
+    )
+
+
 def load_files(files: DataFrame, table: ParquetTable, at: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate and merge a set of landing files; returns (inserted rows, rejected files).
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chanlake.functions.calendar import period_starts, photo_stamp, utc_date, utc_day_start
 from chanlake.functions.text import keyword_match
+from chanlake.operators.sizing import broadcast_if_small
 from chanlake.operators.staging import drop_empty_messages
 
 MAX_LIMIT = 100
@@ -180,3 +181,51 @@ def run_counts(load_report: DataFrame, enrich_report: DataFrame) -> DataFrame:
     # Two single-row aggregates side by side, without a join.
     both = load.unionByName(enr, allowMissingColumns=True)
     return both.agg(*[F.max(c).alias(c) for c in load.columns + enr.columns])
+
+
+def image_file_health(images: DataFrame) -> DataFrame:
+    """Per downloaded media file: its extension and what its bytes are.
+
+    kind is 'empty' (no bytes), 'jpeg' (starts FF D8 FF and ends FF D9),
+    'truncated_jpeg' (a JPEG start without the end marker), 'png', 'pdf',
+    'html' (a saved error page: the first non-blank byte is '<'), 'mp4' (an
+    'ftyp' box at byte 4) or 'other'. Only the first and last bytes are
+    inspected, inside the scan.
+    """
+    c = F.col("content")
+    head = F.hex(F.substring(c, 1, 8))
+    last2 = F.hex(F.substring(c, -2, 2))
+    first_visible = F.ltrim(F.substring(c, 1, 64).cast("string"))
+    kind = (F.when(F.coalesce(F.length(c), F.lit(0)) == 0, F.lit("empty"))
+            .when(head.startswith("FFD8FF") & (last2 == "FFD9"), F.lit("jpeg"))
+            .when(head.startswith("FFD8FF"), F.lit("truncated_jpeg"))
+            .when(head.startswith("89504E47"), F.lit("png"))
+            .when(head.startswith("25504446"), F.lit("pdf"))
+            .when(F.hex(F.substring(c, 5, 4)) == "66747970", F.lit("mp4"))
+            .when(first_visible.startswith("<"), F.lit("html"))
+            .otherwise(F.lit("other")))
+    extension = F.lower(F.regexp_extract("path", r"\.([^./]*)$", 1))
+    return images.select("path", "length", extension.alias("extension"), kind.alias("kind"))
+
+
+def registry_drift(raw: DataFrame, channels: DataFrame) -> DataFrame:
+    """Channels posting under a handle the registry does not list, and active handles that never posted.
+
+    issue is 'unregistered' (a raw channel with no exactly equal registry
+    handle) or 'silent' (an active handle with no raw rows). registered_as is
+    the registry handle equal ignoring case, when there is one (a handle
+    spelled two ways), else NULL. The raw side is reduced to its distinct
+    channels before it meets the registry.
+    """
+    posted = raw.groupBy("channel").agg(F.count(F.lit(1)).alias("messages"))
+    registry = channels.select("channel", "active").distinct()
+    reg_small = broadcast_if_small(registry)
+    unregistered = posted.join(reg_small, "channel", "left_anti")
+    folded = broadcast_if_small(registry.groupBy(F.lower("channel").alias("folded")).agg(
+        F.min("channel").alias("registered_as")))
+    unregistered = unregistered.join(folded, F.lower(unregistered["channel"]) == folded["folded"], "left").select(
+        unregistered["channel"], F.lit("unregistered").alias("issue"), "registered_as", "messages")
+    silent = registry.where(F.col("active")).select("channel").join(posted.select("channel"), "channel", "left_anti")
+    silent = silent.select("channel", F.lit("silent").alias("issue"), F.lit(None).cast("string").alias("registered_as"),
+                           F.lit(0).cast("long").alias("messages"))
+    return unregistered.unionByName(silent)

@@ -328,8 +328,20 @@ def missed_load_days(spark: SparkSession, root: str) -> DataFrame:
     return ingest.missed_load_days(table(spark, root, "raw_messages"))
 
 
+def load_latency(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.load_latency(table(spark, root, "raw_messages"))
+
+
+def registry_drift(spark: SparkSession, root: str) -> DataFrame:
+    return reports.registry_drift(table(spark, root, "raw_messages"), table(spark, root, "channels"))
+
+
 # --- enrichment -------------------------------------------------------------------------
 
+def image_file_health(spark: SparkSession, root: str) -> DataFrame:
+    return reports.image_file_health(table(spark, root, "image_files"))
+
+
 def scan_images(spark: SparkSession, root: str) -> DataFrame:
     return _scan_images(table(spark, root, "image_files"))
 

@@ -107,3 +107,64 @@ def test_approx_over_sample_matches_exact_within_bounds(spark):
     got = dict(spark_rows(q.top_products_approx(spark, root)))
     assert {c for c, k in exact.items() if k >= 0.01 * n} <= set(got)
     assert all(abs(k - exact[c]) <= 0.001 * n for c, k in got.items())
+
+
+def _kind(b: bytes) -> str:
+    if not b:
+        return "empty"
+    if b[:3] == b"\xff\xd8\xff":
+        return "jpeg" if b[-2:] == b"\xff\xd9" else "truncated_jpeg"
+    if b[:4] == b"\x89PNG":
+        return "png"
+    if b[:4] == b"%PDF":
+        return "pdf"
+    if b[4:8] == b"ftyp":
+        return "mp4"
+    if b[:64].decode("utf-8", "replace").lstrip(" ").startswith("<"):
+        return "html"
+    return "other"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_added_reports_match_python(spark, folder):
+    import pyarrow.parquet as pq
+
+    from tests import brute
+
+    root = os.path.join(data_dir(), folder)
+    images = pq.read_table(f"{root}/image_files.parquet", columns=["path", "length", "content"]).to_pylist()
+    want = sorted((r["path"], r["length"], r["path"].rsplit(".", 1)[-1].lower() if "." in r["path"].rsplit("/", 1)[-1]
+                   else "", _kind(r["content"])) for r in images)
+    assert sorted(spark_rows(q.image_file_health(spark, root))) == want
+
+    raw = brute.rows(root, "raw_messages")
+    reg = brute.rows(root, "channels")
+    handles = {r["channel"] for r in reg}
+    posted = {}
+    for r in raw:
+        posted[r["channel"]] = posted.get(r["channel"], 0) + 1
+    folded = {}
+    for h in sorted(handles):
+        folded.setdefault(h.lower(), h)
+    drift = [(c, "unregistered", folded.get(c.lower()), n) for c, n in posted.items() if c not in handles]
+    drift += [(r["channel"], "silent", None, 0) for r in reg if r["active"] and r["channel"] not in posted]
+    assert sorted(spark_rows(q.registry_drift(spark, root)), key=sort_key) == sorted(set(drift), key=sort_key)
+
+    import re
+
+    per = {}
+    for r in raw:
+        m = re.match(r"^(.*)/(\d{4}-\d{2}-\d{2})/[^/]+$", r["file_path"])
+        if not m:
+            continue
+        try:
+            day = dt.date.fromisoformat(m.group(2))
+        except ValueError:
+            continue
+        t = brute.utc_naive(r["loaded_at"])
+        k = (m.group(1), day)
+        lo, hi, n = per.get(k, (t, t, 0))
+        per[k] = (min(lo, t), max(hi, t), n + 1)
+    want = sorted((root_, day, n, lo, hi, (lo.date() - day).days, (hi.date() - day).days)
+                  for (root_, day), (lo, hi, n) in per.items())
+    assert sorted(spark_rows(q.load_latency(spark, root))) == want
