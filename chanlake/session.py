@@ -30,6 +30,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     current = int(spark.conf.get(key, "1000"))
     if current < MIN_WINDOW_GROUP_LIMIT:
         spark.conf.set(key, str(MIN_WINDOW_GROUP_LIMIT))
+    checkpoint_root(spark)
     return spark
 
 

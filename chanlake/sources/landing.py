@@ -11,10 +11,19 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanlake.schemas import LANDING_FILES
 
 
+# The fixed schema of Spark's binaryFile source (streams must state it).
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
@@ -60,7 +69,7 @@ def read_landing_files(spark: SparkSession, root: str, base: str | None = None)
 def stream_landing_files(spark: SparkSession, root: str, base: str | None = None,
                          max_files_per_trigger: int = 1000) -> DataFrame:
     """Landing files under ``root`` as a stream, oldest modification time first."""
-    df = (spark.readStream.format("binaryFile")
+    df = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
           .option("recursiveFileLookup", "true")
           .option("maxFilesPerTrigger", max_files_per_trigger)
           .load(root))

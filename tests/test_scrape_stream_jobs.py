@@ -17,7 +17,7 @@ from chanlake.plans import queries as q
 from chanlake.sources.files import write_files
 from chanlake.sources.landing import read_landing_files
 from chanlake.sources.tables import ParquetTable
-from chanlake.streaming.landing_stream import stream_load_landing
+from chanlake.streaming.landing_stream import QUARANTINE, stream_load_landing
 from tests import brute
 from tests.conftest import data_dir, normalize, sort_key, spark_rows
 
@@ -166,3 +166,29 @@ def test_materialize_publishes_once(spark, tmp_root):
     assert materialize(df, "three_t", "table", path).count() == 3
     with pytest.raises(Exception):
         materialize(df, "three_t", "table", path)
+
+
+def test_file_stream_source_loads_landing_folder(spark, tmp_root):
+    from chanlake.sources.landing import stream_landing_files
+
+    # Landing files made up for the test, written as real files.
+    base = tempfile.mkdtemp(prefix="chanlake-landing-")
+    day = f"{base}/landing/w001/telegram_messages/2025-12-15"
+    os.makedirs(day)
+    docs = {
+        "shop a.json": '[{"id": 11, "date": "2025-12-14T10:00:00+00:00", "message": "hi", "media": false}]',
+        "ፋርማ.json": '[{"id": 12, "date": null, "chat_id": 5}, {"id": 11, "date": null}]',
+        "bad.json": '[{"id": 13',
+        "notes_1.txt": "rerun",
+    }
+    for name, text in docs.items():
+        with open(f"{day}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    table = ParquetTable(path=f"{tmp_root}/filestream/raw", schema=schemas.RAW_MESSAGES).ensure(spark)
+    stream = stream_landing_files(spark, f"{base}/landing", base=base)
+    stream_load_landing(stream, table, f"{tmp_root}/filestream/ckpt").awaitTermination()
+    got = {r["id"]: (r["channel"], r["file_path"]) for r in table.read(spark).collect()}
+    assert got == {11: ("shop a", "landing/w001/telegram_messages/2025-12-15/shop a.json"),
+                   12: ("ፋርማ", "landing/w001/telegram_messages/2025-12-15/ፋርማ.json")}
+    quarantine = ParquetTable(path=f"{tmp_root}/filestream/raw_quarantine", schema=QUARANTINE)
+    assert [r["reason"] for r in quarantine.read(spark).collect()] == ["not_json_array"]
