@@ -12,7 +12,8 @@ Validation runs per file with higher-order functions over the parsed array, so
 it needs no shuffle; a file holds at most one scrape of one channel. The merge
 into the raw table is an aggregation on ``id`` (with map-side partial
 aggregation, so a hot id is combined before the shuffle) and an anti join
-against the stored ids.
+against the stored ids; when a load offers few ids, the stored ids are probed
+against a broadcast of them instead of being shuffled.
 """
 
 from __future__ import annotations
