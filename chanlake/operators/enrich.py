@@ -23,6 +23,7 @@ from chanlake.operators.detector import Detector, run_detector
 from chanlake.operators.sizing import DEFAULT_BROADCAST_ROWS, anti_join_small
 from chanlake.schemas import DETECTOR_OUTPUT, IMAGE_DETECTIONS
 from chanlake.sources.files import read_files
+from chanlake.session import materialize_once
 from chanlake.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -178,7 +179,7 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
     spark = raw.sparkSession
     stored = table.read(spark)
     pending = pending_media(raw, stored)
-    resolved = resolve_images(pending, images).checkpoint()
+    resolved = materialize_once(resolve_images(pending, images))
     found = resolved.where(F.col("image_path").isNotNull())
     if found.isEmpty():
         log.info("no pending media with a photo; nothing to detect")
@@ -188,7 +189,7 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
                 "detections": table.read(spark)}
     # The detector output is checkpointed, so later steps never run the model again.
     photos = photos_to_scan(resolved, images) if photo_base is None else photos_from_storage(resolved, photo_base)
-    outputs = detect_objects(photos, model_factory).checkpoint()
+    outputs = materialize_once(detect_objects(photos, model_factory))
     for row in outputs.where(F.col("error").isNotNull()).limit(100).collect():
         log.warning("unreadable image %s: %s", row["path"], row["error"])
     report = enrich_report(resolved, outputs)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from chanlake.functions.calendar import utc_date
 from chanlake.operators.sizing import anti_join_small, semi_join_small
 from chanlake.schemas import RAW_MESSAGES
+from chanlake.session import materialize_once
 from chanlake.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -319,7 +320,7 @@ def load_files(files: DataFrame, table: ParquetTable, at: dt.datetime | None = N
 
     Rejected files are logged with their reason and never block the others.
     """
-    parsed = parse_landing(files).checkpoint()
+    parsed = materialize_once(parse_landing(files))
     rejected = reject_bad_files(parsed)
     for row in rejected.limit(1000).collect():
         log.warning("rejected landing file %s: %s", row["file_path"], row["reason"])

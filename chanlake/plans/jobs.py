@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from chanlake.operators import enrich, ingest, marts, quality, staging
 from chanlake.operators.detector import Detector
+from chanlake.session import materialize_once
 from chanlake.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -37,8 +38,8 @@ def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
     table.ensure(spark)
     stored_before = table.read(spark).select("id")
     day_files = ingest.landing_only(files).where(ingest.day_of("path") == F.lit(str(day)).cast("date"))
-    parsed = ingest.parse_landing(day_files).checkpoint()
-    report = ingest.load_report(parsed, stored_before).checkpoint()
+    parsed = materialize_once(ingest.parse_landing(day_files))
+    report = materialize_once(ingest.load_report(parsed, stored_before))
     for r in report.limit(10_000).collect():
         log.info("%s: %s, %s offered, %s inserted", r["file_path"], r["status"], r["offered"], r["inserted"])
     inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
@@ -50,7 +51,7 @@ def backfill_landing(files: DataFrame, table: ParquetTable, at: dt.datetime | No
     """Load every landing day at once, with the daily load's validation and first-write-wins rule."""
     spark = files.sparkSession
     table.ensure(spark)
-    parsed = ingest.parse_landing(files).checkpoint()
+    parsed = materialize_once(ingest.parse_landing(files))
     inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
     return {"inserted": inserted, "rejected": ingest.reject_bad_files(parsed), "table": table.read(spark)}
 
@@ -64,7 +65,7 @@ def replay_daily_loads(files: DataFrame, table: ParquetTable, days: Iterable[dt.
     """
     spark = files.sparkSession
     table.ensure(spark)
-    elements = ingest.landing_elements(ingest.parse_landing(files)).checkpoint()
+    elements = materialize_once(ingest.landing_elements(ingest.parse_landing(files)))
     present = {r["day"] for r in elements.select("day").distinct().collect()}
     for day in sorted(days):
         if day not in present:
@@ -100,7 +101,7 @@ def build_star_schema(raw: DataFrame, detections: DataFrame, warehouse: str,
     fct_messages = _write(marts.fct_messages(stg, dim_channels, at), f"{base}/fct_messages")
     fct_detections = _write(marts.fct_image_detections(detections, fct_messages, at), f"{base}/fct_image_detections")
     written = dict(zip(MART_NAMES, (dim_channels, dim_dates, fct_messages, fct_detections)))
-    report = quality.quality_report(stg, dim_channels, dim_dates, fct_messages, fct_detections).checkpoint()
+    report = materialize_once(quality.quality_report(stg, dim_channels, dim_dates, fct_messages, fct_detections))
     failed = quality.failed_checks(report)
     if failed:
         log.warning("build %s not published: %d checks failed", build_id, len(failed))

@@ -21,6 +21,7 @@ from chanlake.functions import text as txt
 from chanlake.operators import enrich, ingest, marts, quality, reports, scrape, staging
 from chanlake.operators.detector import ByteSignatureDetector
 from chanlake.plans import jobs
+from chanlake.session import materialize_once
 from chanlake.sources.files import write_files
 from chanlake.sources.images import is_image_path
 from chanlake.sources.images import scan_images as _scan_images
@@ -247,16 +248,17 @@ def channel_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def scrape_to_landing(spark: SparkSession, root: str, day: str = SCRAPE_DAY) -> DataFrame:
     """The day's scrape written as landing files under a new run folder; one row per file."""
-    docs = scrape.scrape_documents(table(spark, root, "message_exports"), table(spark, root, "channels"),
-                                   "landing/scrape/telegram_messages", day).checkpoint()
+    docs = materialize_once(scrape.scrape_documents(table(spark, root, "message_exports"),
+                                                    table(spark, root, "channels"),
+                                                    "landing/scrape/telegram_messages", day))
     write_files(docs, session.run_folder(spark, "scrape"))
     return docs
 
 
 def write_landing(spark: SparkSession, root: str, day: str = SCRAPE_DAY) -> DataFrame:
     """Every exported channel's messages written as one landing file each; one row per file."""
-    docs = scrape.export_documents(table(spark, root, "message_exports"),
-                                   "landing/export/telegram_messages", day).checkpoint()
+    docs = materialize_once(scrape.export_documents(table(spark, root, "message_exports"),
+                                                    "landing/export/telegram_messages", day))
     write_files(docs, session.run_folder(spark, "export"))
     return docs
 
@@ -365,7 +367,7 @@ def missing_images(spark: SparkSession, root: str) -> DataFrame:
 
 def _outputs(spark, root, resolved):
     photos = enrich.photos_to_scan(resolved, table(spark, root, "image_files"))
-    return enrich.detect_objects(photos, ByteSignatureDetector).checkpoint()
+    return materialize_once(enrich.detect_objects(photos, ByteSignatureDetector))
 
 
 def detect_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -377,18 +379,18 @@ def detect_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_detections(spark: SparkSession, root: str) -> DataFrame:
-    resolved = _resolved(spark, root).checkpoint()
+    resolved = materialize_once(_resolved(spark, root))
     return enrich.label_detections(resolved, _outputs(spark, root, resolved), table(spark, root, "class_labels"))
 
 
 def load_detections(spark: SparkSession, root: str) -> DataFrame:
-    resolved = _resolved(spark, root).checkpoint()
+    resolved = materialize_once(_resolved(spark, root))
     labelled = enrich.label_detections(resolved, _outputs(spark, root, resolved), table(spark, root, "class_labels"))
     return enrich.load_detections(labelled, seeded(spark, root, "image_detections", "detections"))
 
 
 def enrich_report(spark: SparkSession, root: str) -> DataFrame:
-    resolved = _resolved(spark, root).checkpoint()
+    resolved = materialize_once(_resolved(spark, root))
     return enrich.enrich_report(resolved, _outputs(spark, root, resolved))
 
 
@@ -402,7 +404,7 @@ def enrich_images(spark: SparkSession, root: str) -> DataFrame:
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Totals of a backfill load report and an enrichment report over the folder, in one row."""
-    resolved = _resolved(spark, root).checkpoint()
+    resolved = materialize_once(_resolved(spark, root))
     enriched = enrich.enrich_report(resolved, _outputs(spark, root, resolved))
     return reports.run_counts(ingest.load_report(_parsed(spark, root), table(spark, root, "raw_messages")), enriched)
 

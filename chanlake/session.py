@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results or a sound plan.
 #  - UTC session zone: day boundaries and stamps are defined in UTC.
@@ -56,3 +56,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/chanlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize_once(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into Parquet under the checkpoint root and return a DataFrame over those files.
+
+    This cuts the lineage like ``checkpoint()``, but in one job: an unpersisted
+    ``checkpoint()`` computes its plan twice, once to count and once to save.
+    The files sit on the shared checkpoint folder, so losing an executor
+    loses nothing that was written.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -14,6 +14,7 @@ from chanlake import schemas
 from chanlake.operators import ingest, scrape
 from chanlake.plans import jobs
 from chanlake.plans import queries as q
+from chanlake.session import materialize_once
 from chanlake.sources.files import write_files
 from chanlake.sources.landing import read_landing_files
 from chanlake.sources.tables import ParquetTable
@@ -25,7 +26,7 @@ from tests.conftest import data_dir, normalize, sort_key, spark_rows
 def test_export_files_round_trip(spark):
     root = os.path.join(data_dir(), "sf0.01")
     exports = q.table(spark, root, "message_exports")
-    docs = scrape.export_documents(exports, "landing/export/telegram_messages", "2026-01-01").checkpoint()
+    docs = materialize_once(scrape.export_documents(exports, "landing/export/telegram_messages", "2026-01-01"))
     out = tempfile.mkdtemp(prefix="chanlake-export-")
     assert write_files(docs, out) == docs.count()
     files = read_landing_files(spark, out, base=out)
