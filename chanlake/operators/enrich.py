@@ -92,7 +92,10 @@ def photos_from_storage(resolved: DataFrame, base: str) -> DataFrame:
     content and is reported unreadable by the detector.
     """
     wanted = resolved.where(F.col("image_path").isNotNull()).select(F.col("image_path").alias("path")).distinct()
-    return read_files(wanted, base)
+    # Path rows are tiny, so adaptive execution would pack them into a few
+    # partitions; a fixed count keeps reading and inference spread over all cores.
+    slots = max(1, resolved.sparkSession.sparkContext.defaultParallelism)
+    return read_files(wanted.repartition(slots, "path"), base)
 
 
 def detect_objects(photos: DataFrame, model_factory: Callable[[], Detector]) -> DataFrame:
@@ -187,7 +190,7 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
         return {"report": enrich_report(resolved, empty),
                 "inserted": spark.createDataFrame([], IMAGE_DETECTIONS).select(*DETECTION_KEY),
                 "detections": table.read(spark)}
-    # The detector output is checkpointed, so later steps never run the model again.
+    # The detector output is written once, so later steps never run the model again.
     photos = photos_to_scan(resolved, images) if photo_base is None else photos_from_storage(resolved, photo_base)
     outputs = materialize_once(detect_objects(photos, model_factory))
     for row in outputs.where(F.col("error").isNotNull()).limit(100).collect():
