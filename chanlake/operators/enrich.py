@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chanlake.functions.calendar import photo_stamp
 from chanlake.operators.detector import Detector, run_detector
-from chanlake.operators.sizing import DEFAULT_BROADCAST_ROWS, anti_join_small
+from chanlake.operators.sizing import DEFAULT_BROADCAST_ROWS, anti_join_small, broadcast_if_small, semi_join_small
 from chanlake.schemas import DETECTOR_OUTPUT, IMAGE_DETECTIONS
 from chanlake.sources.files import read_files
 from chanlake.session import materialize_once
@@ -77,11 +77,8 @@ def photos_to_scan(resolved: DataFrame, images: DataFrame,
     scan, so image bytes are never shuffled; otherwise the scan is joined on
     path with a shuffle.
     """
-    wanted = resolved.where(F.col("image_path").isNotNull()).select(F.col("image_path").alias("path")).distinct()
-    wanted = wanted.persist()
-    n = wanted.count()
-    side = F.broadcast(wanted) if n <= max_broadcast_rows else wanted
-    return images.select("path", "content").join(side, "path", "left_semi")
+    wanted = resolved.where(F.col("image_path").isNotNull()).select(F.col("image_path").alias("path"))
+    return semi_join_small(images.select("path", "content"), wanted, ["path"], max_broadcast_rows)
 
 
 def photos_from_storage(resolved: DataFrame, base: str) -> DataFrame:
@@ -106,13 +103,13 @@ def detect_objects(photos: DataFrame, model_factory: Callable[[], Detector]) ->
 def detected_objects(outputs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per object of each readable photo: path, object_index, class_id, object_class, confidence.
 
-    The label map is the model's fixed class list (tens of rows), broadcast.
+    The label map is the model's class list (tens of rows), broadcast after its size is checked.
     """
     ok = outputs.where(F.col("error").isNull())
     objs = ok.select("path", F.posexplode(F.arrays_zip("class_ids", "scores")).alias("object_index", "o"))
     objs = objs.select("path", F.col("object_index").cast("int"), F.col("o")["class_ids"].alias("class_id"),
                        F.col("o")["scores"].alias("confidence"))
-    return objs.join(F.broadcast(labels.select("class_id", "object_class")), "class_id", "left").select(
+    return objs.join(broadcast_if_small(labels.select("class_id", "object_class")), "class_id", "left").select(
         "path", "object_index", "class_id", "object_class", "confidence")
 
 
