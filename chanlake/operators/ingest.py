@@ -225,12 +225,13 @@ def load_messages(elements: DataFrame, table: ParquetTable, at: dt.datetime | No
     return table.appended(spark).where(F.col("loaded_at") == F.lit(at).cast("timestamp"))
 
 
-def load_report(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+def load_report(parsed: DataFrame, stored: DataFrame | None = None, inserted_rows: DataFrame | None = None) -> DataFrame:
     """Per landing file: status, elements offered and elements that became new raw rows.
 
-    ``stored`` is the raw table before the load.
+    Give either ``stored``, the raw table before the load (the inserts are
+    then derived), or ``inserted_rows``, the rows a load actually inserted.
     """
-    fresh = new_messages(landing_elements(parsed), stored)
+    fresh = inserted_rows if inserted_rows is not None else new_messages(landing_elements(parsed), stored)
     inserted = fresh.groupBy("file_path").agg(F.count(F.lit(1)).alias("inserted"))
     files = parsed.select("file_path", "offered", "reason")
     report = files.join(inserted, "file_path", "left")

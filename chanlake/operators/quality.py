@@ -11,10 +11,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanlake.operators.sizing import broadcast_if_small
 
 
+REPORT_SCHEMA = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("check_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("failures", T.LongType()),
+])
+
+
 class QualityCheckFailed(RuntimeError):
     """Raised when a quality report has failing checks."""
 

@@ -36,13 +36,12 @@ def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
     """
     spark = files.sparkSession
     table.ensure(spark)
-    stored_before = table.read(spark).select("id")
     day_files = ingest.landing_only(files).where(ingest.day_of("path") == F.lit(str(day)).cast("date"))
     parsed = materialize_once(ingest.parse_landing(day_files))
-    report = materialize_once(ingest.load_report(parsed, stored_before))
+    inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
+    report = ingest.load_report(parsed, inserted_rows=inserted)
     for r in report.limit(10_000).collect():
         log.info("%s: %s, %s offered, %s inserted", r["file_path"], r["status"], r["offered"], r["inserted"])
-    inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
     return {"inserted": inserted, "rejected": ingest.reject_bad_files(parsed), "report": report,
             "table": table.read(spark)}
 
@@ -101,7 +100,8 @@ def build_star_schema(raw: DataFrame, detections: DataFrame, warehouse: str,
     fct_messages = _write(marts.fct_messages(stg, dim_channels, at), f"{base}/fct_messages")
     fct_detections = _write(marts.fct_image_detections(detections, fct_messages, at), f"{base}/fct_image_detections")
     written = dict(zip(MART_NAMES, (dim_channels, dim_dates, fct_messages, fct_detections)))
-    report = materialize_once(quality.quality_report(stg, dim_channels, dim_dates, fct_messages, fct_detections))
+    totals = quality.quality_report(stg, dim_channels, dim_dates, fct_messages, fct_detections).collect()
+    report = spark.createDataFrame(totals, quality.REPORT_SCHEMA)
     failed = quality.failed_checks(report)
     if failed:
         log.warning("build %s not published: %d checks failed", build_id, len(failed))
