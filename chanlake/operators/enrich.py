@@ -180,6 +180,8 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
     stored = table.read(spark)
     pending = pending_media(raw, stored)
     resolved = materialize_once(resolve_images(pending, images))
+    for row in missing_images(resolved).orderBy(F.col("missing").desc()).limit(100).collect():
+        log.warning("channel %s: %d pending media messages have no photo file", row["channel"], row["missing"])
     found = resolved.where(F.col("image_path").isNotNull())
     if found.isEmpty():
         log.info("no pending media with a photo; nothing to detect")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chanlake.functions.calendar import utc_date
 from chanlake.operators.sizing import anti_join_small, semi_join_small
-from chanlake.schemas import RAW_MESSAGES
+from chanlake.schemas import QUARANTINE, RAW_MESSAGES
 from chanlake.session import materialize_once
 from chanlake.sources.tables import ParquetTable
 
@@ -316,6 +316,28 @@ def load_latency(stored: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_table(table: ParquetTable) -> ParquetTable:
+    """The quarantine table kept next to a raw table: ``<raw path>_quarantine``."""
+    return ParquetTable(path=f"{table.path.rstrip('/')}_quarantine", schema=QUARANTINE)
+
+
+def quarantine_files(parsed: DataFrame, quarantine: ParquetTable, load_id: str,
+                     at: dt.datetime | None = None) -> DataFrame:
+    """Append the rejected files of a load that are not quarantined yet; returns them.
+
+    A retried load finds its files already quarantined and adds nothing.
+    """
+    spark = parsed.sparkSession
+    quarantine.ensure(spark)
+    at = at or now_utc()
+    rejected = reject_bad_files(parsed)
+    fresh = rejected.join(quarantine.read(spark).select("file_path", "reason"), ["file_path", "reason"], "left_anti")
+    fresh = fresh.select("file_path", "reason", F.lit(load_id).alias("load_id"),
+                         F.lit(at).cast("timestamp").alias("quarantined_at"))
+    quarantine.append(fresh)
+    return quarantine.read(spark).where(F.col("load_id") == F.lit(load_id))
+
+
 def load_files(files: DataFrame, table: ParquetTable, at: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate and merge a set of landing files; returns (inserted rows, rejected files).
 

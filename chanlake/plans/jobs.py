@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chanlake.operators import enrich, ingest, marts, quality, staging
+from chanlake.operators import enrich, ingest, marts, quality, scrape, staging
 from chanlake.operators.detector import Detector
 from chanlake.session import materialize_once
+from chanlake.sources.files import write_files
 from chanlake.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -38,12 +39,13 @@ def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
     table.ensure(spark)
     day_files = ingest.landing_only(files).where(ingest.day_of("path") == F.lit(str(day)).cast("date"))
     parsed = materialize_once(ingest.parse_landing(day_files))
+    at = at or ingest.now_utc()
+    rejected = ingest.quarantine_files(parsed, ingest.quarantine_table(table), f"day-{day}-{at.isoformat()}", at)
     inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
     report = ingest.load_report(parsed, inserted_rows=inserted)
     for r in report.limit(10_000).collect():
         log.info("%s: %s, %s offered, %s inserted", r["file_path"], r["status"], r["offered"], r["inserted"])
-    return {"inserted": inserted, "rejected": ingest.reject_bad_files(parsed), "report": report,
-            "table": table.read(spark)}
+    return {"inserted": inserted, "rejected": rejected, "report": report, "table": table.read(spark)}
 
 
 def backfill_landing(files: DataFrame, table: ParquetTable, at: dt.datetime | None = None) -> dict[str, DataFrame]:
@@ -51,8 +53,10 @@ def backfill_landing(files: DataFrame, table: ParquetTable, at: dt.datetime | No
     spark = files.sparkSession
     table.ensure(spark)
     parsed = materialize_once(ingest.parse_landing(files))
+    at = at or ingest.now_utc()
+    rejected = ingest.quarantine_files(parsed, ingest.quarantine_table(table), f"backfill-{at.isoformat()}", at)
     inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
-    return {"inserted": inserted, "rejected": ingest.reject_bad_files(parsed), "table": table.read(spark)}
+    return {"inserted": inserted, "rejected": rejected, "table": table.read(spark)}
 
 
 def replay_daily_loads(files: DataFrame, table: ParquetTable, days: Iterable[dt.date]) -> DataFrame:
@@ -75,6 +79,21 @@ def replay_daily_loads(files: DataFrame, table: ParquetTable, days: Iterable[dt.
     return table.read(spark)
 
 
+def scrape_day(exports: DataFrame, channels: DataFrame, landing_root: str, day: str,
+               folder: str = "landing/scrape/telegram_messages", n: int = 1500) -> DataFrame:
+    """The daily scrape: write one landing file per active channel for ``day``; returns the documents.
+
+    Files go to ``<landing_root>/<folder>/<day>/<channel>.json``, replacing a
+    file already written for that day and channel. Per-channel totals and the
+    counts the cap keeps are logged.
+    """
+    for r in scrape.channel_totals(exports, channels, n).limit(10_000).collect():
+        log.info("channel %s: %s messages, %s kept", r["channel"], r["total"], r["kept"])
+    docs = materialize_once(scrape.scrape_documents(exports, channels, folder, day, n), "scrape")
+    write_files(docs, landing_root)
+    return docs
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

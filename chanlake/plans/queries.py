@@ -248,11 +248,8 @@ def channel_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def scrape_to_landing(spark: SparkSession, root: str, day: str = SCRAPE_DAY) -> DataFrame:
     """The day's scrape written as landing files under a new run folder; one row per file."""
-    docs = materialize_once(scrape.scrape_documents(table(spark, root, "message_exports"),
-                                                    table(spark, root, "channels"),
-                                                    "landing/scrape/telegram_messages", day))
-    write_files(docs, session.run_folder(spark, "scrape"))
-    return docs
+    return jobs.scrape_day(table(spark, root, "message_exports"), table(spark, root, "channels"),
+                           session.run_folder(spark, "scrape"), day)
 
 
 def write_landing(spark: SparkSession, root: str, day: str = SCRAPE_DAY) -> DataFrame:

@@ -78,3 +78,11 @@ DETECTOR_OUTPUT = T.StructType([
     T.StructField("scores", T.ArrayType(T.DoubleType())),
     T.StructField("error", T.StringType()),
 ])
+
+# Quarantined landing files: one row per rejected file and load.
+QUARANTINE = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("load_id", T.StringType()),
+    T.StructField("quarantined_at", T.TimestampType()),
+])

@@ -19,8 +19,6 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chanlake.operators import ingest
@@ -30,22 +28,13 @@ log = logging.getLogger(__name__)
 
 ARRIVAL_ORDER = ("modified_at", "file_path", "pos")
 
-QUARANTINE = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-
 def merge_batch(batch: DataFrame, batch_id: int, table: ParquetTable, quarantine: ParquetTable) -> None:
     """Validate one micro-batch of landing rows and merge it into the raw table."""
     spark = batch.sparkSession
     rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed = ingest.parse_landing(rows)
-        rejected = ingest.reject_bad_files(parsed).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        fresh_rejects = rejected.join(quarantine.read(spark).select("file_path"), "file_path", "left_anti")
-        quarantine.append(fresh_rejects)
+        ingest.quarantine_files(parsed, quarantine, f"stream-batch-{batch_id}")
         inserted = ingest.load_messages(ingest.landing_elements(parsed), table, order=ARRIVAL_ORDER)
         log.info("batch %d: %d rows inserted", batch_id, inserted.count())
     finally:
@@ -63,8 +52,7 @@ def stream_load_landing(stream: DataFrame, table: ParquetTable, checkpoint: str,
     """
     spark = stream.sparkSession
     table.ensure(spark)
-    quarantine = quarantine or ParquetTable(path=f"{table.path.rstrip('/')}_quarantine", schema=QUARANTINE)
-    quarantine.ensure(spark)
+    quarantine = (quarantine or ingest.quarantine_table(table)).ensure(spark)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, batch_id: merge_batch(df, batch_id, table, quarantine))
     if available_now:

@@ -18,7 +18,8 @@ from chanlake.session import materialize_once
 from chanlake.sources.files import write_files
 from chanlake.sources.landing import read_landing_files
 from chanlake.sources.tables import ParquetTable
-from chanlake.streaming.landing_stream import QUARANTINE, stream_load_landing
+from chanlake.schemas import QUARANTINE
+from chanlake.streaming.landing_stream import stream_load_landing
 from tests import brute
 from tests.conftest import data_dir, normalize, sort_key, spark_rows
 
