@@ -219,7 +219,8 @@ def load_messages(elements: DataFrame, table: ParquetTable, at: dt.datetime | No
     winners = _winners(elements, order).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = _fresh(winners, stored).withColumn("loaded_at", F.lit(at).cast("timestamp"))
-        table.append(rows)
+        written = table.append(rows)
+        log.info("load at %s: %d new messages", at.isoformat(), written)
     finally:
         winners.unpersist()
     return table.appended(spark).where(F.col("loaded_at") == F.lit(at).cast("timestamp"))

@@ -48,10 +48,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{root.rstrip('/')}/{name}.parquet", TABLES[name])
 
 
+CLUSTER_BY = {"raw_messages": ("channel", "date"), "image_detections": ("message_id",)}
+
+
 def seeded(spark: SparkSession, root: str, name: str, run: str) -> ParquetTable:
     """A writable table in a new run folder whose starting rows are the folder's table."""
     return ParquetTable(path=f"{session.run_folder(spark, run)}/{name}", schema=TABLES[name],
-                        seeds=(f"{root.rstrip('/')}/{name}.parquet",)).ensure(spark)
+                        seeds=(f"{root.rstrip('/')}/{name}.parquet",),
+                        cluster_by=CLUSTER_BY.get(name, ())).ensure(spark)
 
 
 def _stg(spark, root):

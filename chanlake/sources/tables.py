@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,7 @@ class ParquetTable:
     path: str
     schema: T.StructType
     seeds: tuple[str, ...] = field(default=())
+    cluster_by: tuple[str, ...] = field(default=())
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table folder exists (resolving a read lists it; nothing is read)."""
@@ -60,10 +61,21 @@ class ParquetTable:
         self.ensure(spark)
         return read_parquet(spark, self.path, self.schema)
 
-    def append(self, df: DataFrame) -> None:
-        """Append rows, cast to the table schema."""
+    def append(self, df: DataFrame) -> int:
+        """Append rows, cast to the table schema; returns the rows written.
+
+        With ``cluster_by`` each task sorts its rows by those columns before
+        writing (no shuffle), so the row-group statistics of the new files let
+        filters on them skip row groups. The row count is observed during the
+        write, not by another job.
+        """
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        df.select(*cols).write.mode("append").parquet(self.path)
+        rows = df.select(*cols)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.cluster_by)
+        seen = Observation()
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path)
+        return int(seen.get.get("rows", 0))
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
