@@ -173,7 +173,8 @@ def read_landing(files: DataFrame, day: dt.date | str | None = None) -> DataFram
     return landing_elements(parse_landing(landing)).select(*cols)
 
 
-def first_per_key(elements: DataFrame, key: str = "id", order: tuple[str, ...] = ("file_path", "pos"),
+def first_per_key(elements: DataFrame, key: str | tuple[str, ...] = "id",
+                  order: tuple[str, ...] = ("file_path", "pos"),
                   keep: tuple[str, ...] = PAYLOAD + ("file_path", "pos")) -> DataFrame:
     """Per key, the element that sorts first by ``order`` (binary order), and ``offers``.
 
@@ -181,44 +182,54 @@ def first_per_key(elements: DataFrame, key: str = "id", order: tuple[str, ...] =
     partial on each map partition, so a key offered many times is reduced before
     the shuffle. Unlike ``dropDuplicates`` the winner is deterministic.
     """
-    rest = [c for c in keep if c not in order and c != key]
-    agg = elements.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in keep if c not in order and c not in keys]
+    agg = elements.groupBy(*keys).agg(
         F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("w"),
         F.count(F.lit(1)).alias("offers"),
     )
-    return agg.select(key, *[F.col("w")[c].alias(c) for c in list(order) + rest], "offers")
+    return agg.select(*keys, *[F.col("w")[c].alias(c) for c in list(order) + rest], "offers")
 
 
-def _winners(elements: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    return first_per_key(elements, order=order, keep=PAYLOAD + ("file_path", "pos") + tuple(order))
+# The raw table's key. Message ids are per channel, so with this default a
+# message of another channel that reuses an id is dropped (see
+# id_collision_report); MESSAGE_KEY_PER_CHANNEL keeps both.
+MESSAGE_KEY = ("id",)
+MESSAGE_KEY_PER_CHANNEL = ("channel", "id")
 
 
-def _fresh(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    fresh = anti_join_small(winners, stored, ["id"])
+def _winners(elements: DataFrame, order: tuple[str, ...], key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
+    return first_per_key(elements, key=key, order=order, keep=PAYLOAD + ("file_path", "pos") + tuple(order))
+
+
+def _fresh(winners: DataFrame, stored: DataFrame, key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
+    fresh = anti_join_small(winners, stored, list(key))
     return fresh.select(*[c for c in RAW_COLUMNS if c != "loaded_at"])
 
 
-def new_messages(elements: DataFrame, stored: DataFrame,
-                 order: tuple[str, ...] = ("file_path", "pos")) -> DataFrame:
-    """Winning elements whose id is not stored yet, as raw columns without loaded_at."""
-    return _fresh(_winners(elements, order), stored)
+def new_messages(elements: DataFrame, stored: DataFrame, order: tuple[str, ...] = ("file_path", "pos"),
+                 key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
+    """Winning elements whose key is not stored yet, as raw columns without loaded_at."""
+    return _fresh(_winners(elements, order, key), stored, key)
 
 
 def load_messages(elements: DataFrame, table: ParquetTable, at: dt.datetime | None = None,
-                  order: tuple[str, ...] = ("file_path", "pos")) -> DataFrame:
+                  order: tuple[str, ...] = ("file_path", "pos"), key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
     """Insert-if-absent merge of elements into the raw table; returns the rows inserted.
 
-    Stored rows never change, even when offered again with new text. A new id
+    Stored rows never change, even when offered again with new text. A new key
     takes the element that sorts first by ``order``. All rows of one load share
     ``loaded_at``, which identifies them afterwards; a rerun inserts nothing.
-    The per-id winners are held in memory for the duration of the load only.
+    The winners are held in memory for the duration of the load only. ``key``
+    is ``("id",)`` by default; a table loaded with ``("channel", "id")`` must
+    keep that key in every load.
     """
     spark = elements.sparkSession
     at = at or now_utc()
     stored = table.read(spark)
-    winners = _winners(elements, order).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = _winners(elements, order, key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = _fresh(winners, stored).withColumn("loaded_at", F.lit(at).cast("timestamp"))
+        rows = _fresh(winners, stored, key).withColumn("loaded_at", F.lit(at).cast("timestamp"))
         written = table.append(rows)
         log.info("load at %s: %d new messages", at.isoformat(), written)
     finally:

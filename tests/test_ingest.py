@@ -162,3 +162,18 @@ def test_missed_load_days(spark):
     raw = spark.createDataFrame(rows, "id long, file_path string")
     got = sorted(spark_rows(ingest.missed_load_days(raw)))
     assert got == [("r1", dt.date(2025, 1, 2)), ("r1", dt.date(2025, 1, 3))]
+
+
+def test_per_channel_key_keeps_both_channels(spark, tmp_root):
+    # Two landing files made up for the test: one id used by two channels.
+    files = landing_rows(spark, [
+        ("l/w/m/2025-12-15/a.json", '[{"id": 1, "date": null, "message": "from a"}]'),
+        ("l/w/m/2025-12-15/b.json", '[{"id": 1, "date": null, "message": "from b"}]'),
+    ])
+    els = ingest.landing_elements(ingest.parse_landing(files))
+    single = ParquetTable(path=f"{tmp_root}/key/single", schema=schemas.RAW_MESSAGES).ensure(spark)
+    assert [r["channel"] for r in ingest.load_messages(els, single).collect()] == ["a"]
+    both = ParquetTable(path=f"{tmp_root}/key/both", schema=schemas.RAW_MESSAGES).ensure(spark)
+    got = ingest.load_messages(els, both, key=ingest.MESSAGE_KEY_PER_CHANNEL)
+    assert sorted(r["channel"] for r in got.collect()) == ["a", "b"]
+    assert ingest.load_messages(els, both, key=ingest.MESSAGE_KEY_PER_CHANNEL).count() == 0
