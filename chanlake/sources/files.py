@@ -41,7 +41,7 @@ def write_files(docs: DataFrame, base: str) -> int:
         for pdf in batches:
             sizes = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                target = f"{root.rstrip('/')}/{path}"
+                target = f"{root.rstrip('/')}/{path.lstrip('/')}"
                 filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 data = (content or "").encode("utf-8")
                 with filesystem.open_output_stream(target) as out:
@@ -68,7 +68,7 @@ def read_files(paths: DataFrame, base: str) -> DataFrame:
             contents = []
             for path in pdf["path"]:
                 try:
-                    with filesystem.open_input_stream(f"{root.rstrip('/')}/{path}") as src:
+                    with filesystem.open_input_stream(f"{root.rstrip('/')}/{path.lstrip('/')}") as src:
                         contents.append(src.read())
                 except OSError:
                     contents.append(None)
