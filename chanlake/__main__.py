@@ -25,11 +25,12 @@ from chanlake.sources.tables import ParquetTable, read_parquet
 from chanlake.streaming.landing_stream import stream_load_landing
 
 
-def _tables(warehouse: str) -> tuple[ParquetTable, ParquetTable]:
+def _tables(warehouse: str) -> tuple[ParquetTable, ParquetTable, ParquetTable]:
     w = warehouse.rstrip("/")
     raw = ParquetTable(f"{w}/raw_messages", schemas.RAW_MESSAGES, cluster_by=("channel", "date"))
     det = ParquetTable(f"{w}/image_detections", schemas.IMAGE_DETECTIONS, cluster_by=("message_id",))
-    return raw, det
+    cache = ParquetTable(f"{w}/detector_outputs", schemas.DETECTOR_OUTPUT, cluster_by=("path",))
+    return raw, det, cache
 
 
 def _detector(spec: str):
@@ -69,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = session.prepare(SparkSession.builder.appName(f"chanlake {args.command}").getOrCreate())
-    raw, det = _tables(args.warehouse)
+    raw, det, cache = _tables(args.warehouse)
     marts = f"{args.warehouse.rstrip('/')}/marts"
 
     if args.command == "load-day":
@@ -85,7 +86,7 @@ def main(argv: list[str] | None = None) -> None:
         images = read_image_files(spark, args.media, args.base).select("path", "length", "modification_time")
         labels = read_parquet(spark, args.labels, schemas.CLASS_LABELS)
         out = enrich.enrich_images(raw.read(spark), det.ensure(spark), images, labels, _detector(args.detector),
-                                   photo_base=args.base or "/")
+                                   photo_base=args.base or "/", cache=cache)
         print(f"{out['inserted'].count()} detections added")
     elif args.command == "build":
         out = jobs.build_star_schema(raw.read(spark), det.ensure(spark).read(spark), marts)
@@ -94,9 +95,10 @@ def main(argv: list[str] | None = None) -> None:
             raise SystemExit(quality.QualityCheckFailed("build not published: quality checks failed"))
     elif args.command == "daily":
         files = read_landing_files(spark, args.landing, args.base)
-        images = read_image_files(spark, args.media, args.base)
+        images = read_image_files(spark, args.media, args.base).select("path", "length", "modification_time")
         labels = read_parquet(spark, args.labels, schemas.CLASS_LABELS)
-        steps = jobs.run_daily(files, raw, det, images, labels, _detector(args.detector), marts, args.day)
+        steps = jobs.run_daily(files, raw, det, images, labels, _detector(args.detector), marts, args.day,
+                               detector_cache=cache, photo_base=args.base or "/")
         steps.show(truncate=False)
         if steps.where("status = 'failed'").count():
             raise SystemExit(1)

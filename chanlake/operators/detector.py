@@ -79,8 +79,10 @@ def run_detector(factory: Callable[[], Detector]) -> Callable[[Iterator], Iterat
     def apply(batches):
         import pandas as pd
 
-        model = factory()
+        model = None
         for pdf in batches:
+            if model is None:
+                model = factory()  # built once per task, and only when the task has photos
             ids, scores, errors = [], [], []
             for content in pdf["content"]:
                 try:

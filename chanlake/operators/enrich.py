@@ -162,14 +162,34 @@ def missing_images(resolved: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("missing"))
 
 
+def cached_detection(resolved: DataFrame, images: DataFrame, model_factory: Callable[[], Detector],
+                     cache: ParquetTable, photo_base: str | None = None) -> DataFrame:
+    """Detector output for every resolved photo, running the model only on photos not seen before.
+
+    ``cache`` holds earlier outputs by path. A photo with no objects keeps its
+    messages pending, so without the cache it would be scanned again on every
+    run; with it, each photo is inferred once and its output reused.
+    """
+    spark = resolved.sparkSession
+    cache.ensure(spark)
+    wanted = resolved.where(F.col("image_path").isNotNull()).select(F.col("image_path").alias("path")).distinct()
+    seen = cache.read(spark)
+    new_paths = anti_join_small(wanted, seen, ["path"])
+    todo = resolved.join(new_paths.withColumnRenamed("path", "image_path"), "image_path", "left_semi")
+    photos = photos_to_scan(todo, images) if photo_base is None else photos_from_storage(todo, photo_base)
+    cache.append(detect_objects(photos, model_factory))
+    return semi_join_small(cache.read(spark), wanted, ["path"])
+
+
 def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels: DataFrame,
                   model_factory: Callable[[], Detector], at: dt.datetime | None = None,
-                  photo_base: str | None = None) -> dict[str, DataFrame]:
+                  photo_base: str | None = None, cache: ParquetTable | None = None) -> dict[str, DataFrame]:
     """The enrichment job: pending media, photos, detector once per photo, new detections appended.
 
     ``images`` supplies the photo paths (its bytes are only read when
     ``photo_base`` is None); with ``photo_base`` the photos are opened by path
-    under that folder inside the tasks.
+    under that folder inside the tasks. With ``cache`` (a table of detector
+    outputs) photos inferred by an earlier run are not inferred again.
 
     Returns ``report`` (per pending message), ``inserted`` (rows added) and
     ``detections`` (the table after the run). Missing and unreadable photos
@@ -190,8 +210,11 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
                 "inserted": spark.createDataFrame([], IMAGE_DETECTIONS).select(*DETECTION_KEY),
                 "detections": table.read(spark)}
     # The detector output is written once, so later steps never run the model again.
-    photos = photos_to_scan(resolved, images) if photo_base is None else photos_from_storage(resolved, photo_base)
-    outputs = materialize_once(detect_objects(photos, model_factory))
+    if cache is not None:
+        outputs = materialize_once(cached_detection(resolved, images, model_factory, cache, photo_base))
+    else:
+        photos = photos_to_scan(resolved, images) if photo_base is None else photos_from_storage(resolved, photo_base)
+        outputs = materialize_once(detect_objects(photos, model_factory))
     for row in outputs.where(F.col("error").isNotNull()).limit(100).collect():
         log.warning("unreadable image %s: %s", row["path"], row["error"])
     report = enrich_report(resolved, outputs)

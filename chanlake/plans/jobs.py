@@ -162,7 +162,8 @@ STEPS = T.StructType([
 
 def run_daily(files: DataFrame, raw_table: ParquetTable, detection_table: ParquetTable, images: DataFrame,
               labels: DataFrame, model_factory: Callable[[], Detector], warehouse: str,
-              day: dt.date | str) -> DataFrame:
+              day: dt.date | str, detector_cache: ParquetTable | None = None,
+              photo_base: str | None = None) -> DataFrame:
     """The daily run: enrich pending images, load the day, rebuild the marts, run the 24 checks.
 
     Steps run in this order and the run stops at the first failure. Enrichment
@@ -184,7 +185,8 @@ def run_daily(files: DataFrame, raw_table: ParquetTable, detection_table: Parque
 
     def do_enrich():
         raw_table.ensure(spark)
-        out = enrich.enrich_images(raw_table.read(spark), detection_table, images, labels, model_factory)
+        out = enrich.enrich_images(raw_table.read(spark), detection_table, images, labels, model_factory,
+                                   photo_base=photo_base, cache=detector_cache)
         return out["inserted"].count(), None
 
     def do_load():

@@ -153,3 +153,27 @@ def test_photos_read_from_storage_by_path(spark):
     outputs = enrich.detect_objects(photos, ByteSignatureDetector)
     report = {r["message_id"]: r["status"] for r in enrich.enrich_report(resolved, outputs).collect()}
     assert report == {1: "detected", 2: "detected", 3: "unreadable", 4: "missing"}
+
+
+class _NoModel:
+    def detect(self, image):
+        raise AssertionError("the model must not run again")
+
+
+def test_output_cache_infers_each_photo_once(spark, tmp_root):
+    root = os.path.join(data_dir(), "sf0.01")
+    det = ParquetTable(path=f"{tmp_root}/cache/det", schema=schemas.IMAGE_DETECTIONS,
+                       seeds=(f"{root}/image_detections.parquet",)).ensure(spark)
+    cache = ParquetTable(path=f"{tmp_root}/cache/outputs", schema=schemas.DETECTOR_OUTPUT)
+    raw, images, labels = (q.table(spark, root, n) for n in ("raw_messages", "image_files", "class_labels"))
+    first = enrich.enrich_images(raw, det, images, labels, ByteSignatureDetector, cache=cache)
+    report_first = sorted(spark_rows(first["report"]), key=sort_key)
+    assert first["inserted"].count() > 0
+    scanned = cache.read(spark).count()
+    second = enrich.enrich_images(raw, det, images, labels, _NoModel, cache=cache)
+    assert second["inserted"].count() == 0
+    assert cache.read(spark).count() == scanned
+    # Messages whose photos had no objects stay pending and keep their status from the cached output.
+    still = {r[0] for r in spark_rows(second["report"])}
+    assert still == {r[0] for r in report_first if r[2] != "detected"}
+    assert sorted(spark_rows(second["report"]), key=sort_key) == [r for r in report_first if r[2] != "detected"]
