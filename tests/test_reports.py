@@ -69,9 +69,10 @@ def test_top_products_ties(spark):
 def test_heavy_hitters_within_bounds(spark):
     # A skewed class column made up for the test: one class holds a third of the rows.
     rng = random.Random(7)
-    weights = [0.33] + [0.02] * 10 + [0.0001] * 3000
-    classes = ["hot"] + [f"mid{i}" for i in range(10)] + [f"rare{i}" for i in range(3000)]
-    rows = [(i, c, 0.5) for i, c in enumerate(rng.choices(classes, weights, k=60_000))]
+    # Far more distinct classes than the sketch tracks, so its counts are estimates.
+    weights = [0.33] + [0.02] * 10 + [0.006, 0.004] + [0.00002] * 40_000
+    classes = ["hot"] + [f"mid{i}" for i in range(10)] + ["edge_hi", "edge_lo"] + [f"rare{i}" for i in range(40_000)]
+    rows = [(i, c, 0.5) for i, c in enumerate(rng.choices(classes, weights, k=200_000))]
     det = spark.createDataFrame(rows, "message_id long, object_class string, confidence double").repartition(8)
     n = len(rows)
     true = {}
