@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
     marts = f"{args.warehouse.rstrip('/')}/marts"
 
     if args.command == "load-day":
-        out = jobs.load_landing_day(read_landing_files(spark, args.landing, args.base), raw, args.day)
+        out = jobs.load_landing_day(read_landing_files(spark, args.landing, args.base, day=args.day), raw, args.day)
         out["report"].show(1000, truncate=False)
     elif args.command == "backfill":
         out = jobs.backfill_landing(read_landing_files(spark, args.landing, args.base), raw)
@@ -94,7 +94,7 @@ def main(argv: list[str] | None = None) -> None:
         if not out["published"]:
             raise SystemExit(quality.QualityCheckFailed("build not published: quality checks failed"))
     elif args.command == "daily":
-        files = read_landing_files(spark, args.landing, args.base)
+        files = read_landing_files(spark, args.landing, args.base, day=args.day)
         images = read_image_files(spark, args.media, args.base).select("path", "length", "modification_time")
         labels = read_parquet(spark, args.labels, schemas.CLASS_LABELS)
         steps = jobs.run_daily(files, raw, det, images, labels, _detector(args.detector), marts, args.day,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,14 +56,28 @@ def _binary_rows(df: DataFrame, base: str | None) -> DataFrame:
     )
 
 
-def read_landing_files(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """All files under a landing root, at any depth, as landing rows.
+# Where a scrape day's files sit below the landing root: <worker>/<source>/<day>/<file>.
+DAY_GLOB = "*/*/{day}/*"
 
-    ``base`` is stripped from the paths, so that ``file_path`` keeps a stable
-    relative form such as ``landing/w000/telegram_messages/2025-12-15/shop.json``.
-    Which files are landing files is decided by the loaders, not here.
+
+def read_landing_files(spark: SparkSession, root: str, base: str | None = None, day: str | None = None,
+                       day_glob: str = DAY_GLOB) -> DataFrame:
+    """Files under a landing root as landing rows: all of them, or only one scrape day's.
+
+    With ``day`` only the folders matching ``day_glob`` are listed and read, so
+    a daily load touches one day of files, not the whole history. ``base`` is
+    stripped from the paths, so that ``file_path`` keeps a stable relative form
+    such as ``landing/w000/telegram_messages/2025-12-15/shop.json``. Which files
+    are landing files is decided by the loaders, not here.
     """
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    reader = spark.read.format("binaryFile")
+    if day is None:
+        df = reader.option("recursiveFileLookup", "true").load(root)
+    else:
+        try:
+            df = reader.load(f"{root.rstrip('/')}/{day_glob.format(day=day)}")
+        except AnalysisException:
+            return spark.createDataFrame([], LANDING_FILES)
     return _binary_rows(df, base).select(*LANDING_FILES.fieldNames())
 
 

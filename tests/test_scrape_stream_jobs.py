@@ -194,3 +194,16 @@ def test_file_stream_source_loads_landing_folder(spark, tmp_root):
                    12: ("ፋርማ", "landing/w001/telegram_messages/2025-12-15/ፋርማ.json")}
     quarantine = ParquetTable(path=f"{tmp_root}/filestream/raw_quarantine", schema=QUARANTINE)
     assert [r["reason"] for r in quarantine.read(spark).collect()] == ["not_json_array"]
+
+
+def test_day_read_lists_only_that_day(spark):
+    # Landing folders made up for the test.
+    base = tempfile.mkdtemp(prefix="chanlake-days-")
+    for day in ("2025-12-14", "2025-12-15"):
+        folder = f"{base}/landing/w1/telegram_messages/{day}"
+        os.makedirs(folder)
+        with open(f"{folder}/shop.json", "w", encoding="utf-8") as f:
+            f.write("[]")
+    got = [r["path"] for r in read_landing_files(spark, f"{base}/landing", base, day="2025-12-15").collect()]
+    assert got == ["landing/w1/telegram_messages/2025-12-15/shop.json"]
+    assert read_landing_files(spark, f"{base}/landing", base, day="2025-12-16").count() == 0
