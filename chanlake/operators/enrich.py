@@ -44,23 +44,37 @@ def pending_media(raw: DataFrame, detections: DataFrame) -> DataFrame:
     return todo.select(F.col("id").alias("message_id"), "channel", photo_stamp("date").alias("ts"), "file_path")
 
 
-def photo_index(images: DataFrame) -> DataFrame:
-    """Per (folder, file name) of ``photo_*.jpg`` files, the lowest full path; bytes are not read."""
-    paths = images.select("path")
-    named = paths.select(
+def _named_photos(images: DataFrame) -> DataFrame:
+    named = images.select(
         F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1).alias("folder"),
         F.regexp_extract("path", r"/([^/]+)$", 1).alias("name"),
         "path",
-    ).where(F.col("name").startswith("photo_") & F.col("name").endswith(".jpg") & (F.col("folder") != ""))
+    )
+    return named.where(F.col("name").startswith("photo_") & F.col("name").endswith(".jpg") & (F.col("folder") != ""))
+
+
+def photo_index(images: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Per (folder, file name) of ``photo_*.jpg`` files, the lowest full path; bytes are not read.
+
+    With ``wanted`` (folder, name) keys, only those names are indexed: the
+    image paths are probed against a size-checked broadcast of the keys, so
+    the work follows the pending messages, not the size of the media store.
+    """
+    named = _named_photos(images.select("path"))
+    if wanted is not None:
+        named = semi_join_small(named, wanted, ["folder", "name"])
     return named.groupBy("folder", "name").agg(F.min("path").alias("path"))
 
 
 def resolve_images(pending: DataFrame, images: DataFrame) -> DataFrame:
     """Each pending message with image_path (NULL when none) and status found or missing."""
-    direct = images.select(F.col("path").alias("file_path"), F.col("path").alias("direct_path"))
-    by_name = photo_index(images).select(
-        F.col("folder").alias("channel"), F.col("name").alias("photo_name"), F.col("path").alias("named_path"))
     p = pending.withColumn("photo_name", F.concat(F.lit("photo_"), F.col("ts"), F.lit(".jpg")))
+    paths = images.select("path")
+    direct = semi_join_small(paths, p.select(F.col("file_path").alias("path")), ["path"]).select(
+        F.col("path").alias("file_path"), F.col("path").alias("direct_path"))
+    wanted = p.select(F.col("channel").alias("folder"), F.col("photo_name").alias("name"))
+    by_name = photo_index(paths, wanted).select(
+        F.col("folder").alias("channel"), F.col("name").alias("photo_name"), F.col("path").alias("named_path"))
     joined = p.join(direct, "file_path", "left").join(by_name, ["channel", "photo_name"], "left")
     image_path = F.coalesce(F.col("direct_path"), F.col("named_path"))
     return joined.select(
