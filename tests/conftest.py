@@ -23,14 +23,13 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[4]")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "4g"))
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="chanlake-test-ckpt-"))
-    s = builder.getOrCreate()
+    s = (SparkSession.builder.master("local[4]")
+         .config("spark.sql.shuffle.partitions", "8")
+         .config("spark.ui.enabled", "false")
+         .config("spark.driver.memory", "4g")
+         .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
+    # Sets a checkpoint folder only when the session has none.
     chanlake_session.prepare(s)
     yield s
 
