@@ -64,6 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("report")
     p.add_argument("name", choices=["top-products", "channel-activity", "search"])
     p.add_argument("--channel")
+    p.add_argument("--grain", choices=["day", "timestamp"], default="day")
     p.add_argument("--query")
     p.add_argument("--limit", type=int, default=None)
     args = parser.parse_args(argv)
@@ -107,7 +108,10 @@ def main(argv: list[str] | None = None) -> None:
         if args.name == "top-products":
             df = reports.top_products(det.ensure(spark).read(spark), args.limit or 10)
         elif args.name == "channel-activity":
-            df = reports.channel_activity(rows, args.channel)
+            df = reports.channel_activity(rows, args.channel, grain=args.grain)
+            if df.isEmpty():
+                print(f"channel not found: {args.channel}")
+                raise SystemExit(2)
         else:
             df = reports.search_messages(rows, args.query, args.limit or 20)
         df.show(100, truncate=False)

@@ -30,7 +30,13 @@ def test_load_enrich_build_and_report(spark, capsys):
     main(["--warehouse", wh, "enrich", "--media", f"{base}/media", "--labels", labels, "--base", base])
     main(["--warehouse", wh, "build"])
     main(["--warehouse", wh, "report", "top-products"])
+    main(["--warehouse", wh, "report", "channel-activity", "--channel", "shop"])
+    try:
+        main(["--warehouse", wh, "report", "channel-activity", "--channel", "Shop"])
+    except SystemExit as stop:
+        assert stop.code == 2
     out = capsys.readouterr().out
+    assert "channel not found: Shop" in out
     assert "1 detections added" in out and "class2" in out
     raw = spark.read.parquet(f"{wh}/raw_messages")
     assert sorted(r["id"] for r in raw.collect()) == [1, 2]
