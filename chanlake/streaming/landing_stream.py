@@ -11,6 +11,11 @@ inside ``foreachBatch``, not a watermark: an old id can come back at any time.
 
 A micro-batch that is retried after a failure finds its rows already stored
 and inserts nothing, so the table is written exactly once per id.
+
+The file source processes each file name once: a landing file rewritten in
+place under the same name is not read again. Such files are picked up by the
+batch loads (``plans.jobs.load_landing_day`` or ``backfill_landing``), which
+apply the same rules.
 """
 
 from __future__ import annotations
