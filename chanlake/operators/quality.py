@@ -63,21 +63,30 @@ def _unique_count(df: DataFrame, model: str, column: str) -> DataFrame:
 
 
 def model_checks(df: DataFrame, model: str, not_null: list[str],
-                 relationships: list[tuple[str, DataFrame, str, bool]] = ()) -> DataFrame:
+                 relationships: list[tuple[str, DataFrame, str, bool]] = (),
+                 measured: dict | None = None) -> DataFrame:
     """Not-null and relationship failure counts of one model, from a single pass over it.
 
     Each parent's distinct keys are left-joined to the model, and one aggregate
     counts NULL columns and non-NULL keys without a parent. A relationship
     marked as a dimension has its keys measured and broadcast when small; a
     fact parent is joined with a shuffle and never held in memory.
+    ``measured`` shares measured dimension keys between the models of a report.
     """
+    measured = {} if measured is None else measured
     joined = df
     found = []
     for i, (column, parent, field, dimension) in enumerate(relationships):
         flag = f"_parent_{i}"
-        keys = parent.select(F.col(field).alias(f"_key_{i}")).where(F.col(f"_key_{i}").isNotNull()).distinct()
-        keys = keys.withColumn(flag, F.lit(True))
-        keys = broadcast_if_small(keys) if dimension else keys
+        if dimension and (id(parent), field) in measured:
+            base = measured[(id(parent), field)]
+        else:
+            base = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+            if dimension:
+                base = broadcast_if_small(base)
+                measured[(id(parent), field)] = base
+        # A broadcast hint on the measured keys carries through this projection.
+        keys = base.select(F.col("_key").alias(f"_key_{i}"), F.lit(True).alias(flag))
         joined = joined.join(keys, joined[column] == keys[f"_key_{i}"], "left")
         found.append((column, flag))
     counts = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in not_null]
@@ -99,6 +108,7 @@ def quality_report(stg: DataFrame, dim_channels: DataFrame, dim_dates: DataFrame
     more per uniqueness check.
     """
     text_or_media = check_text_or_media(stg.withColumnRenamed("message_text", "message"))
+    measured: dict = {}
     parts = [
         model_checks(stg, "stg_messages", ["id", "chat_id", "channel", "date"]),
         model_checks(dim_channels, "dim_channels", ["channel_id", "channel", "chat_id"]),
@@ -107,12 +117,14 @@ def quality_report(stg: DataFrame, dim_channels: DataFrame, dim_dates: DataFrame
         model_checks(dim_dates, "dim_dates", ["date_id"]),
         _unique_count(dim_dates, "dim_dates", "date_id"),
         model_checks(fct_messages, "fct_messages", ["message_id"],
-                     [("channel_id", dim_channels, "channel_id", True), ("date_id", dim_dates, "date_id", True)]),
+                     [("channel_id", dim_channels, "channel_id", True), ("date_id", dim_dates, "date_id", True)],
+                     measured),
         _unique_count(fct_messages, "fct_messages", "message_id"),
         model_checks(fct_detections, "fct_image_detections",
                      ["message_id", "channel_id", "date_id", "object_class", "confidence"],
                      [("message_id", fct_messages, "message_id", False),
-                      ("channel_id", dim_channels, "channel_id", True), ("date_id", dim_dates, "date_id", True)]),
+                      ("channel_id", dim_channels, "channel_id", True), ("date_id", dim_dates, "date_id", True)],
+                     measured),
         _count(text_or_media, "stg_messages", "text_or_media", None),
     ]
     return reduce(DataFrame.unionByName, parts)
