@@ -37,7 +37,12 @@ def test_newest_per_channel_is_cut_before_the_shuffle(spark):
 
 
 def test_channel_dimension_is_broadcast_into_the_fact(spark):
-    text = plan(q.fct_messages(spark, root()))
+    # With Spark's own size-based broadcasting off, the broadcast left is the checked one.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(q.fct_messages(spark, root()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in text and "LeftOuter" in text
 
 
@@ -57,3 +62,15 @@ def test_search_is_a_top_k(spark):
     text = plan(q.search_messages(spark, root()))
     assert "TakeOrderedAndProject" in text
     assert "ReadSchema: struct<id:bigint,date:timestamp,message:string,channel:string>" in text
+
+
+def test_size_checked_helpers_agree_on_both_paths(spark):
+    from chanlake.operators import sizing
+
+    big = spark.range(0, 5000).selectExpr("id", "id % 7 AS k")
+    small = spark.createDataFrame([(3,), (4,), (4,), (9999,)], "id long")
+    for max_rows in (0, 1_000_000):
+        anti = sorted(r[0] for r in sizing.anti_join_small(small, big, ["id"], max_rows).collect())
+        semi = sorted(r[0] for r in sizing.semi_join_small(big, small, ["id"], max_rows).collect())
+        both = sizing.broadcast_if_small(small, max_rows).join(big, "id").count()
+        assert (anti, semi, both) == ([9999], [3, 4], 3)
