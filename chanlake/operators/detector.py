@@ -10,7 +10,6 @@ image out, with the error text of an image that failed.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Callable, Iterator
 from typing import Protocol
 

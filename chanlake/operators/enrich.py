@@ -23,7 +23,7 @@ from chanlake.operators.detector import Detector, run_detector
 from chanlake.operators.sizing import DEFAULT_BROADCAST_ROWS, anti_join_small, broadcast_if_small, semi_join_small
 from chanlake.schemas import DETECTOR_OUTPUT, IMAGE_DETECTIONS
 from chanlake.sources.files import read_files
-from chanlake.session import materialize_once
+from chanlake.session import ARROW_BATCH, FILE_BATCH_ROWS, conf_scope, materialize_once
 from chanlake.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -191,7 +191,8 @@ def cached_detection(resolved: DataFrame, images: DataFrame, model_factory: Call
     new_paths = anti_join_small(wanted, seen, ["path"])
     todo = resolved.join(new_paths.withColumnRenamed("path", "image_path"), "image_path", "left_semi")
     photos = photos_to_scan(todo, images) if photo_base is None else photos_from_storage(todo, photo_base)
-    cache.append(detect_objects(photos, model_factory))
+    with conf_scope(spark, ARROW_BATCH, FILE_BATCH_ROWS):
+        cache.append(detect_objects(photos, model_factory))
     return semi_join_small(cache.read(spark), wanted, ["path"])
 
 
@@ -228,7 +229,8 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
         outputs = materialize_once(cached_detection(resolved, images, model_factory, cache, photo_base))
     else:
         photos = photos_to_scan(resolved, images) if photo_base is None else photos_from_storage(resolved, photo_base)
-        outputs = materialize_once(detect_objects(photos, model_factory))
+        with conf_scope(spark, ARROW_BATCH, FILE_BATCH_ROWS):
+            outputs = materialize_once(detect_objects(photos, model_factory))
     for row in outputs.where(F.col("error").isNotNull()).limit(100).collect():
         log.warning("unreadable image %s: %s", row["path"], row["error"])
     report = enrich_report(resolved, outputs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,26 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def conf_scope(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the actions run inside the block, then restore it."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
+# Rows per Arrow batch for steps that carry whole files (photos, landing documents):
+# the default of 10,000 rows would put gigabytes of bytes in one Python worker.
+FILE_BATCH_ROWS = "64"
+ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

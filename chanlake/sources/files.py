@@ -11,10 +11,11 @@ import sys
 
 import re
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark import cloudpickle
+from chanlake.session import ARROW_BATCH, FILE_BATCH_ROWS, conf_scope
 
 # Task code in this module is shipped by value, so executors need not have
 # the package installed.
@@ -50,7 +51,8 @@ def write_files(docs: DataFrame, base: str) -> int:
             yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
 
     written = docs.select("path", "content").mapInPandas(write, "path string, bytes long")
-    return written.agg(F.count(F.lit(1))).first()[0]
+    with conf_scope(docs.sparkSession, ARROW_BATCH, FILE_BATCH_ROWS):
+        return written.agg(F.count(F.lit(1))).first()[0]
 
 
 def read_files(paths: DataFrame, base: str) -> DataFrame:
@@ -74,4 +76,5 @@ def read_files(paths: DataFrame, base: str) -> DataFrame:
                     contents.append(None)
             yield pd.DataFrame({"path": pdf["path"], "content": contents})
 
+    # Callers materialize this inside conf_scope(ARROW_BATCH, FILE_BATCH_ROWS), as the detector job does.
     return paths.select("path").mapInPandas(read, "path string, content binary")
