@@ -7,9 +7,8 @@ folder is listed. Writing a path that exists replaces that file.
 
 from __future__ import annotations
 
-import sys
-
 import re
+import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
