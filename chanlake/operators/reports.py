@@ -229,3 +229,26 @@ def registry_drift(raw: DataFrame, channels: DataFrame) -> DataFrame:
     silent = silent.select("channel", F.lit("silent").alias("issue"), F.lit(None).cast("string").alias("registered_as"),
                            F.lit(0).cast("long").alias("messages"))
     return unregistered.unionByName(silent)
+
+
+def detection_confidence_by_class(detections: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per object class: detections and their minimum, approximate median and maximum confidence.
+
+    The median is ``percentile_approx`` (a bounded sketch per partition), so a
+    class holding most detections never gathers its values in one task; its
+    rank error is about 1/``accuracy`` of the class's rows.
+    """
+    return detections.groupBy(F.col("object_class").alias("product")).agg(
+        F.count(F.lit(1)).alias("detections"),
+        F.min("confidence").alias("min_confidence"),
+        F.percentile_approx("confidence", 0.5, accuracy).alias("median_confidence"),
+        F.max("confidence").alias("max_confidence"),
+    )
+
+
+def channel_media_mix(exports: DataFrame) -> DataFrame:
+    """Per channel, UTC month and media kind: distinct exported messages ('none' when there is no media)."""
+    kind = F.coalesce(F.col("media")["kind"], F.lit("none"))
+    month = F.trunc(utc_date("date"), "month")
+    return exports.distinct().groupBy("channel", month.alias("month"), kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("messages"))

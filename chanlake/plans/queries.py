@@ -232,6 +232,14 @@ def orphan_detections(spark: SparkSession, root: str) -> DataFrame:
     return reports.orphan_detections(table(spark, root, "image_detections"), table(spark, root, "raw_messages"))
 
 
+def detection_confidence_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return reports.detection_confidence_by_class(table(spark, root, "image_detections"))
+
+
+def channel_media_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.channel_media_mix(table(spark, root, "message_exports"))
+
+
 def shared_images(spark: SparkSession, root: str) -> DataFrame:
     return reports.shared_images(table(spark, root, "raw_messages"))
 
@@ -651,3 +659,9 @@ SELECT id,
        message, from_id.user_id AS from_id, chat.id AS chat_id, media IS NOT NULL AS media, channel
 FROM message_exports
 """
+
+CHANNEL_MEDIA_MIX_SQL = f"""
+SELECT channel, CAST(date_trunc('month', CAST({_UTC} AS DATE)) AS DATE) AS month,
+       coalesce(media.kind, 'none') AS kind, count(*) AS messages
+FROM (SELECT DISTINCT * FROM message_exports) GROUP BY 1, 2, 3
+"""

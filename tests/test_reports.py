@@ -169,3 +169,20 @@ def test_added_reports_match_python(spark, folder):
     want = sorted((root_, day, n, lo, hi, (lo.date() - day).days, (hi.date() - day).days)
                   for (root_, day), (lo, hi, n) in per.items())
     assert sorted(spark_rows(q.load_latency(spark, root))) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_confidence_by_class_matches_python(spark, folder):
+    from tests import brute
+
+    root = os.path.join(data_dir(), folder)
+    per = {}
+    for d in brute.rows(root, "image_detections"):
+        per.setdefault(d["object_class"], []).append(d["confidence"])
+    got = {r[0]: r[1:] for r in spark_rows(q.detection_confidence_by_class(spark, root))}
+    assert set(got) == set(per)
+    for c, vals in per.items():
+        n, lo, med, hi = got[c]
+        vals.sort()
+        assert (n, lo, hi) == (len(vals), vals[0], vals[-1])
+        assert med in vals and abs(vals.index(med) - (len(vals) - 1) / 2) <= max(1, 0.001 * len(vals)) + 1
