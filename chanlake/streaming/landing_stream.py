@@ -40,8 +40,8 @@ def merge_batch(batch: DataFrame, batch_id: int, table: ParquetTable, quarantine
     try:
         parsed = ingest.parse_landing(rows)
         ingest.quarantine_files(parsed, quarantine, f"stream-batch-{batch_id}")
-        inserted = ingest.load_messages(ingest.landing_elements(parsed), table, order=ARRIVAL_ORDER)
-        log.info("batch %d: %d rows inserted", batch_id, inserted.count())
+        # The loader logs the rows it inserted, counted while writing.
+        ingest.load_messages(ingest.landing_elements(parsed), table, order=ARRIVAL_ORDER)
     finally:
         rows.unpersist()
 
