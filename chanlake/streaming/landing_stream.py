@@ -20,8 +20,6 @@ apply the same rules.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from chanlake.operators import ingest
 from chanlake.sources.tables import ParquetTable
 
-log = logging.getLogger(__name__)
-
 ARRIVAL_ORDER = ("modified_at", "file_path", "pos")
 
 def merge_batch(batch: DataFrame, batch_id: int, table: ParquetTable, quarantine: ParquetTable) -> None:
