@@ -29,9 +29,9 @@ from chanlake.sources.tables import ParquetTable
 
 ARRIVAL_ORDER = ("modified_at", "file_path", "pos")
 
+
 def merge_batch(batch: DataFrame, batch_id: int, table: ParquetTable, quarantine: ParquetTable) -> None:
     """Validate one micro-batch of landing rows and merge it into the raw table."""
-    spark = batch.sparkSession
     rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed = ingest.parse_landing(rows)
