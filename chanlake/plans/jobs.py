@@ -62,7 +62,7 @@ def backfill_landing(files: DataFrame, table: ParquetTable, at: dt.datetime | No
 def replay_daily_loads(files: DataFrame, table: ParquetTable, days: Iterable[dt.date]) -> DataFrame:
     """Load each day in ascending order, committing a day before the next one starts.
 
-    The landing files are validated once for all days and checkpointed; each
+    The landing files are validated once for all days and written out; each
     day then merges its valid elements into the table the previous day left.
     A day without files loads nothing. Returns the final table.
     """
