@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from chanlake.operators import enrich, ingest, marts, quality, scrape, staging
 from chanlake.operators.detector import Detector
+from chanlake.operators.sizing import anti_join_small
 from chanlake.session import materialize_once
 from chanlake.sources.files import write_files
 from chanlake.sources.tables import ParquetTable
@@ -62,20 +63,29 @@ def backfill_landing(files: DataFrame, table: ParquetTable, at: dt.datetime | No
 def replay_daily_loads(files: DataFrame, table: ParquetTable, days: Iterable[dt.date]) -> DataFrame:
     """Load each day in ascending order, committing a day before the next one starts.
 
-    The landing files are validated once for all days and written out; each
-    day then merges its valid elements into the table the previous day left.
-    A day without files loads nothing. Returns the final table.
+    What the daily loads would insert is fixed by the landing files alone: a
+    new id takes its offer from the earliest day, then the lowest (file_path,
+    position). So the landing files are validated and merged against the
+    stored table once, and the rows are then appended one day at a time in
+    date order; each day's commit holds exactly that day's inserts, and a
+    stop after any day leaves the table as the daily schedule would have. A
+    day without files loads nothing. Returns the final table.
     """
     spark = files.sparkSession
     table.ensure(spark)
-    elements = materialize_once(ingest.landing_elements(ingest.parse_landing(files)))
-    present = {r["day"] for r in elements.select("day").distinct().collect()}
-    for day in sorted(days):
-        if day not in present:
-            log.info("day %s: no valid landing files", day)
+    days = sorted(set(days))
+    elements = ingest.landing_elements(ingest.parse_landing(files)).where(F.col("day").isin(days))
+    order = ("day", "file_path", "pos")
+    winners = ingest.first_per_key(elements, order=order, keep=ingest.PAYLOAD + order)
+    fresh = materialize_once(anti_join_small(winners, table.read(spark), ["id"]), "replay")
+    per_day = {r["day"]: r["n"] for r in fresh.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    columns = [c for c in ingest.RAW_COLUMNS if c != "loaded_at"]
+    for day in days:
+        if not per_day.get(day):
+            log.info("day %s: nothing new to load", day)
             continue
-        batch = elements.where(F.col("day") == F.lit(day))
-        ingest.load_messages(batch, table, at=ingest.now_utc())
+        rows = fresh.where(F.col("day") == F.lit(day)).select(*columns)
+        table.append(rows.withColumn("loaded_at", F.lit(ingest.now_utc()).cast("timestamp")))
     return table.read(spark)
 
 
