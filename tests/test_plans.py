@@ -74,3 +74,15 @@ def test_size_checked_helpers_agree_on_both_paths(spark):
         semi = sorted(r[0] for r in sizing.semi_join_small(big, small, ["id"], max_rows).collect())
         both = sizing.broadcast_if_small(small, max_rows).join(big, "id").count()
         assert (anti, semi, both) == ([9999], [3, 4], 3)
+
+
+def test_small_load_probes_stored_ids_without_shuffling_them(spark):
+    files = q.table(spark, root(), "landing_files")
+    stored = q.table(spark, root(), "raw_messages")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(ingest.new_messages(ingest.landing_elements(ingest.parse_landing(files)), stored), mode="simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    semi = [ln for ln in text.splitlines() if "BroadcastHashJoin" in ln and "LeftSemi" in ln]
+    assert semi
