@@ -32,6 +32,7 @@ from chanlake import session
 from chanlake.llm.words import LOWER, slices, split_words, text_bytes
 
 SWEEPS, BURN_IN = 6, 2
+PIECES = 4  # in which a task takes its hash range, to need less memory
 DISCOUNT, STRENGTH = 0.75, 1.0
 #: Restaurants on each level, from those of single previous words to the root, and bits between the levels.
 LEVELS, SHIFTS = (1 << 16, 1 << 10, 1 << 5, 1), (6, 5, 5)
@@ -87,18 +88,22 @@ def pack_words(docs: DataFrame, parts: int) -> DataFrame:
 
 
 class Range:
-    """One hash range: its dishes by restaurant, and the entries of the documents that hold them."""
+    """Part of a hash range: its dishes by restaurant, and the entries of the documents that hold them."""
 
-    def __init__(self, group: pa.Table):
+    def __init__(self, group: pa.Table, piece: int, parts: int):
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in group.column(name)]
-        self.ids, self.times = read("ids", np.int64), read("times", np.uint32)
-        self.doc = read("doc", np.uint16)
-        entries = np.concatenate(read("entries", np.uint32))
-        distinct, word = np.unique(np.concatenate(read("words", np.uint64)), return_inverse=True)
-        keys = np.repeat(word.astype(np.int64), entries) << 16 | np.concatenate(read("context", np.uint16))
+        # Words are sorted by hash, so a piece of the range is one stretch of each row.
+        first = group.column("part")[0].as_py() * PIECES + piece
+        words, entries = read("words", np.uint64), read("entries", np.uint32)
+        cuts = [np.searchsorted((w >> np.uint64(32)).astype(np.int64) * parts * PIECES >> 32, [first, first + 1]) for w in words]
+        ends = [np.concatenate([[0], np.cumsum(e, dtype=np.int64)])[cut] for e, cut in zip(entries, cuts, strict=True)]
+        words, entries = (np.concatenate([x[a:b] for x, (a, b) in zip(y, cuts, strict=True)]) for y in (words, entries))
+        self.doc, context, self.times = ([x[a:b] for x, (a, b) in zip(read(name, kind), ends, strict=True)] for name, kind in
+                                         (("doc", np.uint16), ("context", np.uint16), ("times", np.uint32)))
+        distinct, word = np.unique(words, return_inverse=True)
+        keys, self.pair = np.unique(np.repeat(word, entries) << 16 | np.concatenate(context), return_inverse=True)
         learned = np.concatenate([np.frombuffer(t.as_buffer(), bool)[d] for t, d in
                                   zip(group.column("trained"), self.doc, strict=True)])
-        keys, self.pair = np.unique(keys, return_inverse=True)
         self.customers = np.bincount(self.pair, np.concatenate(self.times) * learned, minlength=len(keys))
         self.word = keys >> 16
         self.count = np.bincount(self.word, self.customers, minlength=len(distinct))  # of each word, in training texts
@@ -180,14 +185,17 @@ def score_documents(docs: DataFrame, learn: Column, sweeps: int = SWEEPS, burn_i
     packed = pack_words(docs, parts)  # packed anew for each pass: keeping it would take as much disk as its shuffle
 
     def seat_range(group: pa.Table) -> pa.Table:
-        own = Range(group)
-        guests = np.bincount(own.at[0], own.customers, minlength=LEVELS[0])
-        known = int((own.count > 0).sum())
-        _, tables = own.sample(None, guests, 1 / (known + 1), group.column("part")[0].as_py(), sweeps, sweeps)
-        values = [guests, *own.totals(tables), np.array([known])]
+        values = [np.zeros(n) for n in (LEVELS[0], *LEVELS, 1)]
+        for piece in range(PIECES):
+            own = Range(group, piece, parts)
+            guests, known = np.bincount(own.at[0], own.customers, minlength=LEVELS[0]), (own.count > 0).sum()
+            _, tables = own.sample(None, guests, 1 / (known + 1), piece, sweeps, sweeps)
+            for value, new in zip(values, (guests, *own.totals(tables), known), strict=True):
+                value += new
+        value = np.concatenate(values)
         return pa.table({"kind": np.repeat(np.arange(len(values), dtype=np.int32), [len(x) for x in values]),
                          "at": np.concatenate([np.arange(len(x), dtype=np.int32) for x in values]),
-                         "value": np.concatenate(values).astype(np.float64)}).filter(pa.array(np.concatenate(values) > 0))
+                         "value": value}).filter(pa.array(value > 0))
 
     totals = [np.zeros(n) for n in (LEVELS[0], *LEVELS, 1)]
     seated = packed.groupBy("part").applyInArrow(seat_range, "kind int, at int, value double")
@@ -198,18 +206,21 @@ def score_documents(docs: DataFrame, learn: Column, sweeps: int = SWEEPS, burn_i
     held = docs.sparkSession.sparkContext.broadcast((open_, guests))
 
     def score_range(group: pa.Table) -> pa.Table:
-        own = Range(group)
-        mean, _ = own.sample(*held.value, 1 / (distinct + 1), group.column("part")[0].as_py(), sweeps, burn_in)
-        score, count = np.log10(mean), own.count[own.word]
-        base, out, at = np.log10((count + 1) / (n + distinct + 1)), [], 0
-        for ids, doc, times in zip(own.ids, own.doc, own.times, strict=True):
-            pair = own.pair[at:at + len(doc)]
-            at += len(doc)
-            sums = [np.bincount(doc, times * x, minlength=len(ids)) for x in (1, count[pair] > 0, base[pair], score[pair])]
-            some = sums[0] > 0
-            out.append([ids[some], *(x[some] for x in sums)])
-        columns = [np.concatenate(x) for x in zip(*out, strict=True)]
-        return pa.table({c: x.astype(t) for c, x, t in zip(
+        ids = [np.frombuffer(x.as_buffer(), np.int64) for x in group.column("ids")]
+        sums = [np.zeros((4, len(x))) for x in ids]
+        for piece in range(PIECES):
+            own = Range(group, piece, parts)
+            mean, _ = own.sample(*held.value, 1 / (distinct + 1), piece, sweeps, burn_in)
+            count, at = own.count[own.word], 0
+            values = np.ones(len(count)), count > 0, np.log10((count + 1) / (n + distinct + 1)), np.log10(mean)
+            for total, doc, times in zip(sums, own.doc, own.times, strict=True):
+                pair = own.pair[at:at + len(doc)]
+                at += len(doc)
+                for row, value in zip(total, values, strict=True):
+                    row += np.bincount(doc, times * value[pair], minlength=len(row))
+        total = np.concatenate(sums, axis=1)
+        columns = [np.concatenate(ids), *total]
+        return pa.table({c: x[total[0] > 0].astype(t) for c, x, t in zip(
             ("doc_id", "n_tokens", "n_known", "base_score", "score"), columns, "qqqdd", strict=True)})
 
     return (packed.groupBy("part")
