@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +38,9 @@ DISCOUNT, STRENGTH = 0.75, 1.0
 #: Restaurants on each level, from those of single previous words to the root, and bits between the levels.
 LEVELS, SHIFTS = (1 << 16, 1 << 10, 1 << 5, 1), (6, 5, 5)
 
-PACKED = {"part": pa.int32(), "ids": pa.binary(), "trained": pa.binary(), "words": pa.binary(), "entries": pa.binary(),
+PACKED = {"part": pa.int32(), "batch": pa.int64(), "ids": pa.binary(), "trained": pa.binary(), "words": pa.binary(), "entries": pa.binary(),
           "doc": pa.binary(), "context": pa.binary(), "times": pa.binary()}
-PACKED_TYPE = "part int, " + ", ".join(f"{c} binary" for c in list(PACKED)[1:])
+PACKED_TYPE = "part int, batch long, " + ", ".join(f"{c} binary" for c in list(PACKED)[2:])
 
 
 def contexts(data: np.ndarray, found) -> np.ndarray:
@@ -57,7 +58,8 @@ def pack_words(docs: DataFrame, parts: int) -> DataFrame:
     """The words of documents (doc_id, text, learn), packed by hash range: one row per range and few MB of text."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(slices(batches), first):
             n = batch.num_rows
             data, offsets = text_bytes(batch.column("text"))
             found = split_words(data, offsets)
@@ -77,7 +79,7 @@ def pack_words(docs: DataFrame, parts: int) -> DataFrame:
             part = (distinct >> np.uint64(32)).astype(np.int64) * parts >> 32
             cut = np.searchsorted(part, np.arange(parts + 1))
             ends = np.concatenate([[0], np.cumsum(entries, dtype=np.int64)])
-            rows = [(p, ids, learned, distinct[a:b].tobytes(), entries[a:b].tobytes(),
+            rows = [(p, number, ids, learned, distinct[a:b].tobytes(), entries[a:b].tobytes(),
                      *(x[ends[a]:ends[b]].tobytes() for x in (keys.astype(np.uint16), (keys >> np.uint64(16)).astype(np.uint16),
                                                               times.astype(np.uint32))))
                     for p, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a]
@@ -218,13 +220,18 @@ def score_documents(docs: DataFrame, learn: Column, sweeps: int = SWEEPS, burn_i
                 at += len(doc)
                 for row, value in zip(total, values, strict=True):
                     row += np.bincount(doc, times * value[pair], minlength=len(row))
-        total = np.concatenate(sums, axis=1)
-        columns = [np.concatenate(ids), *total]
-        return pa.table({c: x[total[0] > 0].astype(t) for c, x, t in zip(
+        return pa.table({"batch": group.column("batch"), "ids": group.column("ids"),
+                         "sums": pa.array([x.tobytes() for x in sums], pa.binary())})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.float64) for x in group.column("sums")).reshape(4, -1)
+        columns = [np.frombuffer(group.column("ids")[0].as_buffer(), np.int64), *total]
+        return pa.table({c: x.astype(t) for c, x, t in zip(
             ("doc_id", "n_tokens", "n_known", "base_score", "score"), columns, "qqqdd", strict=True)})
 
-    return (packed.groupBy("part")
-            .applyInArrow(score_range, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    # Each range has a share of every document's sums: one row for all documents of a batch.
+    return (packed.groupBy("part").applyInArrow(score_range, "batch long, ids binary, sums binary")
+            .groupBy("batch").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
                                    F.lit(n).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"),
                                    F.sum("score").alias("score")))
