@@ -4,8 +4,9 @@ An edit join in the way of segment partitions: every distinct line is cut into
 MAX_EDITS + 1 even segments. Two lines within MAX_EDITS edits share a segment,
 shifted by no more than the edits before and after it allow. So each line is
 indexed by its length and segments, and probes, for every length up to MAX_EDITS
-shorter, only the few substrings that can meet a segment. Pairs that meet are
-checked with a banded edit distance.
+shorter, only the few substrings that can meet a segment. Pairs that meet, and
+whose letters and words are alike enough for so few edits, are checked with a
+banded edit distance.
 
 All steps are column expressions and joins on hashes. Equal lines are one row
 throughout the join, however often they occur.
@@ -40,7 +41,29 @@ def segment_key(length: Column, i: int, shift: int, max_edits: int) -> Column:
     """Hash of an indexed length, a segment's number and the text at its place, ``shift`` characters on."""
     start, size = segment(length, i, max_edits)
     place = (start + shift + 1).cast("int")
-    return F.when(place >= 1, F.xxhash64(length, F.lit(i), F.substring("line", place, size.cast("int"))))
+    return F.when(place >= 1, F.xxhash64(length, F.lit(i), F.substring("wide", 4 * place - 3, 4 * size.cast("int"))))
+
+
+def letter_counts() -> Column:
+    """How often the line has each of eight frequent letters, modulo 256, one byte each."""
+    count = lambda letter: F.length("line") - F.length(F.replace("line", F.lit(letter), F.lit("")))
+    return sum(F.shiftleft((count(letter) % 256).cast("long"), 8 * i) for i, letter in enumerate("etnraios"))
+
+
+def count_distance(one: str, other: str) -> Column:
+    """Sum of the differences between two ``letter_counts``; an edit adds two at most."""
+    byte = lambda counts, i: F.shiftrightunsigned(counts, 8 * i).bitwiseAND(255)
+    apart = [F.abs(byte(one, i) - byte(other, i)) for i in range(8)]
+    return sum(F.least(x, 256 - x) for x in apart)
+
+
+def word_parity() -> Column:
+    """One bit for each of 64 groups of words: whether the line has an odd number of words of the group.
+
+    An edit takes away two words at most and adds one, or the other way round, so it flips three bits at most.
+    """
+    bits = F.transform(F.split("line", " "), lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(w).bitwiseAND(63)))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
 
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -48,13 +71,17 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
     ``lines``: distinct lines (line_key, line), each longer than ``max_edits``.
     """
-    length, last = F.length("line"), max_edits
-    index = lines.select(F.col("line_key").alias("a"), F.explode(F.array(
+    length, last = F.col("length"), max_edits
+    # Four bytes a letter: a substring is then found without reading what is before it.
+    cut = lines.select("line_key", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("wide"), letter_counts().alias("letters"), word_parity().alias("words"))
+    index = cut.select(F.col("line_key").alias("a"), F.col("letters").alias("a_letters"), F.col("words").alias("a_words"), F.explode(F.array(
         *(segment_key(length, i, 0, max_edits) for i in range(last + 1)))).alias("key"))
     probes = [segment_key(length - shorter, i, shift, max_edits) for shorter in range(last + 1) for i in range(last + 1)
               for shift in range(max(-i, shorter - last + i), min(i, shorter + last - i) + 1)]
-    probe = lines.select(F.col("line_key").alias("b"), F.explode(F.array(*probes)).alias("key"))
-    pairs = session.materialize_once(index.join(probe, "key").where("a <> b").select(
+    probe = cut.select(F.col("line_key").alias("b"), F.col("letters").alias("b_letters"), F.col("words").alias("b_words"), F.explode(F.array(*probes)).alias("key"))
+    pairs = session.materialize_once(index.join(probe, "key").where(
+        (F.col("a") != F.col("b")) & (count_distance("a_letters", "b_letters") <= 2 * max_edits)
+        & (F.bit_count(F.col("a_words").bitwiseXOR(F.col("b_words"))) <= 3 * max_edits)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     met = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     texts = session.materialize_once(lines.select("line_key", "line").join(small(met), "line_key", "left_semi"), "met-lines")

@@ -69,8 +69,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the certain spans, and all spans."""
     found = personal_data.find_personal_data(table(spark, folder, "documents"))
     strict = F.filter("spans", lambda s: s["strict"])
+    kinds = F.transform(strict, lambda s: s["kind"])
+    count = lambda kind: F.size(kinds) - F.size(F.array_remove(kinds, kind))
     return found.select(
-        "doc_id", *(F.size(F.filter(strict, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        "doc_id", *(count(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
         F.sha2(personal_data.written_out(strict), 256).alias("base_sha256"), personal_data.written_out(F.col("spans")).alias("spans"))
 
 

@@ -12,6 +12,7 @@ only rows that are gathered, and its size is checked.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,12 @@ def features(host: Column, path: Column) -> Column:
     """Hashed rows of all n-grams of host and path, with marks at either end of the host."""
     text = F.concat(F.lit("^"), host, F.lit("$"), path)
     return F.flatten(F.array(*(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-        lambda i, n=n: F.pmod(F.xxhash64(F.substring(text, i, F.lit(n))), F.lit(ROWS)).cast("int")) for n in GRAMS)))
+        F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), gram_row(text, n)) for n in GRAMS)))
+
+
+def gram_row(text: Column, n: int) -> Callable[[Column], Column]:
+    """The hashed row of the ``n`` characters from a given place on."""
+    return lambda i: F.pmod(F.xxhash64(F.substring(text, i, F.lit(n))), F.lit(ROWS)).cast("int")
 
 
 def train(labelled: DataFrame, steps: int = 500, rate: float = 1.0, decay: float = 0.0003) -> list[float]:
