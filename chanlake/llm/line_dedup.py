@@ -5,7 +5,7 @@ MAX_EDITS + 1 even segments. Two lines within MAX_EDITS edits share a segment,
 shifted by no more than the edits before and after it allow. So each line is
 indexed by its length and segments, and probes, for every length up to MAX_EDITS
 shorter, only the few substrings that can meet a segment. Pairs that meet, and
-whose letters and words are alike enough for so few edits, are checked with a
+whose letters are alike enough for so few edits, are checked with a
 banded edit distance.
 
 All steps are column expressions and joins on hashes. Equal lines are one row
@@ -30,58 +30,50 @@ def text_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return lines.where(F.length("line") >= min_length).withColumn("line_key", F.xxhash64("line"))
 
 
-def segment(length: Column, i: int, max_edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``i`` of a line of that length; the last ones take what is left over."""
-    size, left = F.floor(length / (max_edits + 1)), length % (max_edits + 1)
-    longer = F.greatest(F.lit(0), left + i - max_edits)
-    return size * i + F.greatest(F.lit(0), longer - 1), size + F.when(longer > 0, 1).otherwise(0)
+def segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
+    """``lines`` once for each of ``places`` (shorter, i, shift), with ``key`` instead of the line.
 
-
-def segment_key(length: Column, i: int, shift: int, max_edits: int) -> Column:
-    """Hash of an indexed length, a segment's number and the text at its place, ``shift`` characters on."""
-    start, size = segment(length, i, max_edits)
-    place = (start + shift + 1).cast("int")
-    return F.when(place >= 1, F.xxhash64(length, F.lit(i), F.substring("wide", 4 * place - 3, 4 * size.cast("int"))))
-
-
-def letter_counts() -> Column:
-    """How often the line has each of eight frequent letters, modulo 256, one byte each."""
+    The key hashes a length, ``shorter`` than the line's, the number ``i`` of a segment of lines of that length,
+    and the characters that this line has there, ``shift`` further on.
+    """
+    # Four bytes a letter: a substring is then found without reading what is before it.
+    wide = lines.withColumns({"length": F.length("line"), "line": F.encode("line", "UTF-32")})
+    rows = wide.withColumn("at", F.explode(F.array(*(F.struct(*map(F.lit, p)) for p in places))))
+    length, i, parts = F.col("length") - F.col("at.col1"), F.col("at.col2"), max_edits + 1
+    # The last segments take one character more each, until none is left over.
+    size, longer = F.floor(length / parts), F.greatest(F.lit(0), length % parts + i - max_edits)
+    start = F.greatest(F.lit(0), size * i + F.greatest(F.lit(0), longer - 1) + F.col("at.col3"))
+    piece = F.substring("line", (4 * start + 1).cast("int"), (4 * (size + F.least(longer, F.lit(1)))).cast("int"))
+    return rows.withColumn("key", F.xxhash64(length, i, piece)).drop("line", "length", "at")
+
+
+def letter_counts(letters: str) -> Column:
+    """How often the line has each of eight letters, modulo 256, one byte each."""
     count = lambda letter: F.length("line") - F.length(F.replace("line", F.lit(letter), F.lit("")))
-    return sum(F.shiftleft((count(letter) % 256).cast("long"), 8 * i) for i, letter in enumerate("etnraios"))
+    return sum(F.shiftleft((count(letter) % 256).cast("long"), 8 * i) for i, letter in enumerate(letters))
 
 
 def count_distance(one: str, other: str) -> Column:
-    """Sum of the differences between two ``letter_counts``; an edit adds two at most."""
+    """Sum of the differences between two ``letter_counts``."""
     byte = lambda counts, i: F.shiftrightunsigned(counts, 8 * i).bitwiseAND(255)
     apart = [F.abs(byte(one, i) - byte(other, i)) for i in range(8)]
     return sum(F.least(x, 256 - x) for x in apart)
 
 
-def word_parity() -> Column:
-    """One bit for each of 64 groups of words: whether the line has an odd number of words of the group.
-
-    An edit takes away two words at most and adds one, or the other way round, so it flips three bits at most.
-    """
-    bits = F.transform(F.split("line", " "), lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(w).bitwiseAND(63)))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-
-
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Pairs (a, b) of line_key, both ways round, whose lines differ by one to ``max_edits`` edits.
 
-    ``lines``: distinct lines (line_key, line), each longer than ``max_edits``.
+    ``lines``: distinct lines (line_key, line, common, rare), the last two their ``letter_counts``.
     """
-    length, last = F.col("length"), max_edits
-    # Four bytes a letter: a substring is then found without reading what is before it.
-    cut = lines.select("line_key", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("wide"), letter_counts().alias("letters"), word_parity().alias("words"))
-    index = cut.select(F.col("line_key").alias("a"), F.col("letters").alias("a_letters"), F.col("words").alias("a_words"), F.explode(F.array(
-        *(segment_key(length, i, 0, max_edits) for i in range(last + 1)))).alias("key"))
-    probes = [segment_key(length - shorter, i, shift, max_edits) for shorter in range(last + 1) for i in range(last + 1)
-              for shift in range(max(-i, shorter - last + i), min(i, shorter + last - i) + 1)]
-    probe = cut.select(F.col("line_key").alias("b"), F.col("letters").alias("b_letters"), F.col("words").alias("b_words"), F.explode(F.array(*probes)).alias("key"))
-    pairs = session.materialize_once(index.join(probe, "key").where(
-        (F.col("a") != F.col("b")) & (count_distance("a_letters", "b_letters") <= 2 * max_edits)
-        & (F.bit_count(F.col("a_words").bitwiseXOR(F.col("b_words"))) <= 3 * max_edits)).select(
+    lines = lines.select("line_key", "line", "common", "rare")
+    edits = range(max_edits + 1)
+    probes = [(shorter, i, shift) for shorter in edits for i in edits
+              for shift in range(max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i) + 1)]
+    index = segment_keys(lines, [(0, i, 0) for i in edits], max_edits).toDF("a", "a_common", "a_rare", "key")
+    probe = segment_keys(lines, probes, max_edits).toDF("b", "b_common", "b_rare", "key")
+    # An edit changes two counts at most.
+    alike = count_distance("a_common", "b_common") + count_distance("a_rare", "b_rare") <= 2 * max_edits
+    pairs = session.materialize_once(index.join(probe, "key").where((F.col("a") != F.col("b")) & alike).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     met = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     texts = session.materialize_once(lines.select("line_key", "line").join(small(met), "line_key", "left_semi"), "met-lines")
@@ -109,10 +101,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int
     lines = session.materialize_once(
         text_lines(docs, max(min_length, max_edits + 1)).groupBy("line_key")
         .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("times"))
-        .select("line_key", "times", F.struct("first.doc_id", "first.line_no").alias("first"), "first.line"), "lines")
+        .select("line_key", "times", F.struct("first.doc_id", "first.line_no").alias("first"), "first.line")
+        .withColumns({"common": letter_counts("etnraios"), "rare": letter_counts("hdlucmwg")}), "lines")
     firsts = lines.select(F.col("line_key").alias("a"), F.col("first").alias("near"))
     near = near_lines(lines, max_edits).join(firsts, "a").groupBy(F.col("b").alias("line_key")).agg(F.min("near").alias("near"))
-    known = (lines.drop("line").join(near, "line_key", "left").withColumn("first", F.least("first", "near"))
+    known = (lines.select("line_key", "times", "first").join(near, "line_key", "left").withColumn("first", F.least("first", "near"))
              .where("times > 1 or near is not null").select("line_key", "first"))
     here = F.struct("doc_id", "line_no")
     return (text_lines(docs, max(min_length, max_edits + 1)).select("doc_id", "line_no", "line_key").join(small(known), "line_key")
