@@ -47,32 +47,31 @@ def segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], max_edits
     return rows.withColumn("key", F.xxhash64(length, i, piece)).drop("line", "length", "at")
 
 
-def letter_counts(letters: str) -> Column:
-    """How often the line has each of eight letters, modulo 256, one byte each."""
-    count = lambda letter: F.length("line") - F.length(F.replace("line", F.lit(letter), F.lit("")))
-    return sum(F.shiftleft((count(letter) % 256).cast("long"), 8 * i) for i, letter in enumerate(letters))
+def letter_counts() -> Column:
+    """How often the line has each of sixteen frequent letters, modulo 16, four bits each."""
+    count = lambda letter: F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
+    return sum(F.shiftleft((count(letter) % 16).cast("long"), 4 * i) for i, letter in enumerate("etnraioshdlucmwg"))
 
 
 def count_distance(one: str, other: str) -> Column:
-    """Sum of the differences between two ``letter_counts``."""
-    byte = lambda counts, i: F.shiftrightunsigned(counts, 8 * i).bitwiseAND(255)
-    apart = [F.abs(byte(one, i) - byte(other, i)) for i in range(8)]
-    return sum(F.least(x, 256 - x) for x in apart)
+    """Sum of the differences between two ``letter_counts``; an edit adds two at most."""
+    digit = lambda counts, i: F.shiftrightunsigned(counts, 4 * i).bitwiseAND(15)
+    apart = [F.abs(digit(one, i) - digit(other, i)) for i in range(16)]
+    return sum(F.least(x, 16 - x) for x in apart)
 
 
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Pairs (a, b) of line_key, both ways round, whose lines differ by one to ``max_edits`` edits.
 
-    ``lines``: distinct lines (line_key, line, common, rare), the last two their ``letter_counts``.
+    ``lines``: distinct lines (line_key, line, letters), the last being their ``letter_counts``.
     """
-    lines = lines.select("line_key", "line", "common", "rare")
+    lines = lines.select("line_key", "line", "letters")
     edits = range(max_edits + 1)
     probes = [(shorter, i, shift) for shorter in edits for i in edits
               for shift in range(max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i) + 1)]
-    index = segment_keys(lines, [(0, i, 0) for i in edits], max_edits).toDF("a", "a_common", "a_rare", "key")
-    probe = segment_keys(lines, probes, max_edits).toDF("b", "b_common", "b_rare", "key")
-    # An edit changes two counts at most.
-    alike = count_distance("a_common", "b_common") + count_distance("a_rare", "b_rare") <= 2 * max_edits
+    index = segment_keys(lines, [(0, i, 0) for i in edits], max_edits).toDF("a", "a_letters", "key")
+    probe = segment_keys(lines, probes, max_edits).toDF("b", "b_letters", "key")
+    alike = count_distance("a_letters", "b_letters") <= 2 * max_edits
     pairs = session.materialize_once(index.join(probe, "key").where((F.col("a") != F.col("b")) & alike).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     met = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
@@ -102,7 +101,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int
         text_lines(docs, max(min_length, max_edits + 1)).groupBy("line_key")
         .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("times"))
         .select("line_key", "times", F.struct("first.doc_id", "first.line_no").alias("first"), "first.line")
-        .withColumns({"common": letter_counts("etnraios"), "rare": letter_counts("hdlucmwg")}), "lines")
+        .withColumn("letters", letter_counts()), "lines")
     firsts = lines.select(F.col("line_key").alias("a"), F.col("first").alias("near"))
     near = near_lines(lines, max_edits).join(firsts, "a").groupBy(F.col("b").alias("line_key")).agg(F.min("near").alias("near"))
     known = (lines.select("line_key", "times", "first").join(near, "line_key", "left").withColumn("first", F.least("first", "near"))
