@@ -141,7 +141,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, at_once: int = ITEMS_AT_ON
         held = spark.sparkContext.broadcast(items)
 
         def find(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, limit=1 << 20):
                 found = list(held.value.leaks(batch.column("text")))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array([x[0] for x in found], pa.int64())),
@@ -158,7 +158,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, at_once: int = ITEMS_AT_ON
         held = docs.sparkSession.sparkContext.broadcast(items)
 
         def clean(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, limit=1 << 20):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[x[0] for x in held.value.leaks(batch.column("text"))]] = False
                 yield batch.filter(pa.array(keep))

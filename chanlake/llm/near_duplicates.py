@@ -51,7 +51,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_key) of every text; texts with equal sets have the same key."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=2 << 20):
             _, offsets, keys = text_sets(batch)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(keys)],
                                              ["doc_id", "n_shingles", "set_key"])
@@ -81,7 +81,7 @@ def shared_sets(docs: DataFrame, parts: int) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=2 << 20):
             values, offsets, keys = text_sets(batch)
             sizes = np.diff(offsets)
             owner = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)

@@ -217,7 +217,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder(vocabulary.value)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1 << 20):
             ids, offsets = coder.encode(batch.column("text").to_pylist())
             data = ids.astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays(

@@ -108,7 +108,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", le
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = held.value
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1 << 20):
             rows, text = features(*text_bytes(batch.column("text")))
             n = np.bincount(text, minlength=batch.num_rows)
             mean = np.bincount(text, table[rows], minlength=batch.num_rows) / np.maximum(n, 1)
