@@ -94,17 +94,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", learn: Column | None = None,
-                  per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
-    """Every row of ``docs`` with its ``score``, from 0 to 1: the probability of label 1.
+                  per_class: int = SAMPLE_PER_CLASS, into: str = "score") -> DataFrame:
+    """Every row of ``docs`` with its score in column ``into``, from 0 to 1: the probability of label 1.
 
     Learns from at most 2 * ``per_class`` texts whose doc_id has a 0 or 1 in ``labels`` and which
     ``learn``, a condition on doc_id, allows. Only the text is an input. A null text scores as an empty
-    one does; without a labelled text all score 0.5. A column of ``docs`` named score is replaced.
+    one does; without a labelled text all score 0.5. A column of ``docs`` named as ``into`` is replaced.
     """
     sample = labelled_sample(docs, labels, label, F.lit(True) if learn is None else learn, per_class)
     weights = train([r.text for r in sample], [r.label for r in sample]) if sample else np.zeros(ROWS + 1, np.float32)
     held = docs.sparkSession.sparkContext.broadcast(weights)
-    docs = docs.drop("score")
+    docs = docs.drop(into)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = held.value
@@ -113,7 +113,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", le
             n = np.bincount(text, minlength=batch.num_rows)
             mean = np.bincount(text, table[rows], minlength=batch.num_rows) / np.maximum(n, 1)
             value = 1 / (1 + np.exp(-np.clip(mean + table[-1], -500, 500)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value, pa.float64())], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value, pa.float64())], [*batch.schema.names, into])
 
     kind = docs.schema
-    return docs.mapInArrow(score, type(kind)(list(kind.fields)).add("score", "double"))
+    return docs.mapInArrow(score, type(kind)(list(kind.fields)).add(into, "double"))

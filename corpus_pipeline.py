@@ -29,7 +29,8 @@ def with_true_length(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the learned quality classifier scores under LEAST_QUALITY."""
-    return score_quality(docs, table(spark, folder, "labels")).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    scored = score_quality(docs, table(spark, folder, "labels"), into="_quality")
+    return scored.where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
