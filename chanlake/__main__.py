@@ -13,7 +13,8 @@ import argparse
 import importlib
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chanlake import schemas, session
 from chanlake.operators import enrich, quality, reports
@@ -41,6 +42,15 @@ def _detector(spec: str):
     return getattr(importlib.import_module(module), name)
 
 
+def print_load(report: DataFrame | None, rejected: DataFrame) -> None:
+    """Totals of a load by status, if a report is given, and every rejected file."""
+    if report is not None:
+        report.groupBy("status").agg(F.count("*").alias("files"), F.sum("offered").alias("offered"),
+                                     F.sum("inserted").alias("inserted")).show()
+    for row in rejected.toLocalIterator():
+        print(f"rejected {row['file_path']}: {row['reason']}")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="chanlake", description=__doc__.splitlines()[0])
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
@@ -53,6 +63,11 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--day", required=True, help="scrape day, yyyy-MM-dd")
         if name == "stream":
             p.add_argument("--checkpoint", required=True, help="stream progress folder (shared storage)")
+    p = sub.add_parser("scrape")
+    p.add_argument("--exports", required=True, help="Parquet table of exported messages")
+    p.add_argument("--channels", required=True, help="Parquet table of the scrape registry")
+    p.add_argument("--landing", required=True, help="landing root folder")
+    p.add_argument("--day", required=True, help="scrape day, yyyy-MM-dd")
     for name in ("enrich", "daily"):
         p = sub.choices.get(name) or sub.add_parser(name)
         p.add_argument("--media", required=True, help="media root folder")
@@ -76,10 +91,14 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "load-day":
         out = jobs.load_landing_day(read_landing_files(spark, args.landing, args.base, day=args.day), raw, args.day)
-        out["report"].show(1000, truncate=False)
+        print_load(out["report"], out["rejected"])
     elif args.command == "backfill":
         out = jobs.backfill_landing(read_landing_files(spark, args.landing, args.base), raw)
-        out["rejected"].show(1000, truncate=False)
+        print_load(None, out["rejected"])
+    elif args.command == "scrape":
+        exports, channels = (read_parquet(spark, path, kind) for path, kind in
+                             ((args.exports, schemas.MESSAGE_EXPORTS), (args.channels, schemas.CHANNELS)))
+        print(f"{jobs.scrape_day(exports, channels, args.landing, args.day).count()} landing files written")
     elif args.command == "stream":
         stream_load_landing(stream_landing_files(spark, args.landing, args.base), raw, args.checkpoint).awaitTermination()
     elif args.command == "enrich":

@@ -92,7 +92,7 @@ def run_detector(factory: Callable[[], Detector]) -> Callable[[Iterator], Iterat
                 except Exception as exc:  # an image that fails is reported, not fatal
                     ids.append(None)
                     scores.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"path": pdf["path"], "class_ids": ids, "scores": scores, "error": errors})
 
     return apply

@@ -14,7 +14,6 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +67,8 @@ def photo_index(images: DataFrame, wanted: DataFrame | None = None) -> DataFrame
 
 def resolve_images(pending: DataFrame, images: DataFrame) -> DataFrame:
     """Each pending message with image_path (NULL when none) and status found or missing."""
-    p = pending.withColumn("photo_name", F.concat(F.lit("photo_"), F.col("ts"), F.lit(".jpg")))
+    # Written once: three joins below read it, and it takes an anti join over all detections to find.
+    p = materialize_once(pending.withColumn("photo_name", F.concat(F.lit("photo_"), F.col("ts"), F.lit(".jpg"))), "pending")
     paths = images.select("path")
     direct = semi_join_small(paths, p.select(F.col("file_path").alias("path")), ["path"]).select(
         F.col("path").alias("file_path"), F.col("path").alias("direct_path"))
@@ -149,13 +149,9 @@ def load_detections(labelled: DataFrame, table: ParquetTable, at: dt.datetime |
     spark = labelled.sparkSession
     at = at or dt.datetime.now(dt.timezone.utc)
     stamp = F.lit(at).cast("timestamp")
-    offered = labelled.select(*DETECTION_KEY).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = new_detections(offered, table.read(spark)).withColumn("detected_at", stamp)
-        table.append(rows)
-    finally:
-        offered.unpersist()
-    return table.appended(spark).where(F.col("detected_at") == stamp).select(*DETECTION_KEY)
+    rows = materialize_once(new_detections(labelled, table.read(spark)).withColumn("detected_at", stamp), "inserted")
+    table.append(rows)
+    return rows.select(*DETECTION_KEY)
 
 
 def enrich_report(resolved: DataFrame, outputs: DataFrame) -> DataFrame:
@@ -208,15 +204,14 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
 
     Returns ``report`` (per pending message), ``inserted`` (rows added) and
     ``detections`` (the table after the run). Missing and unreadable photos
-    are logged and skipped; with nothing pending nothing runs, and a second
+    are skipped; the report names them; with nothing pending nothing runs, and a second
     run adds nothing.
     """
     spark = raw.sparkSession
     stored = table.read(spark)
     pending = pending_media(raw, stored)
     resolved = materialize_once(resolve_images(pending, images))
-    for row in missing_images(resolved).orderBy(F.col("missing").desc()).limit(100).collect():
-        log.warning("channel %s: %d pending media messages have no photo file", row["channel"], row["missing"])
+    log.info("%d pending media messages have no photo file", resolved.where(F.col("image_path").isNull()).count())
     found = resolved.where(F.col("image_path").isNotNull())
     if found.isEmpty():
         log.info("no pending media with a photo; nothing to detect")
@@ -231,8 +226,7 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
         photos = photos_to_scan(resolved, images) if photo_base is None else photos_from_storage(resolved, photo_base)
         with conf_scope(spark, ARROW_BATCH, FILE_BATCH_ROWS):
             outputs = materialize_once(detect_objects(photos, model_factory))
-    for row in outputs.where(F.col("error").isNotNull()).limit(100).collect():
-        log.warning("unreadable image %s: %s", row["path"], row["error"])
+    log.info("%d photos could not be read", outputs.where(F.col("error").isNotNull()).count())
     report = enrich_report(resolved, outputs)
     inserted = load_detections(label_detections(resolved, outputs, labels), table, at=at)
     return {"report": report, "inserted": inserted, "detections": table.read(spark)}

@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +73,7 @@ def file_lineage(files: DataFrame) -> DataFrame:
 
 _ELEMENT_SQL = f"""
 transform(
-  transform(_array, e -> try_parse_json(e)),
+  _array,
   v -> named_struct(
     'well_formed',
       coalesce(startswith(schema_of_variant(v), 'OBJECT'), false)
@@ -113,14 +112,18 @@ def parse_landing(files: DataFrame) -> DataFrame:
     below select valid files with a generator instead).
     """
     content = F.col("content")
+    # In an object of its own, the array must be all there is: text after it breaks the parse, and
+    # content that closes the object itself adds a key.
+    wrapped = F.concat(F.lit('{"a":'), content, F.lit("}"))
     arrays = landing_only(files).select(
         F.col("path").alias("file_path"), day_of("path").alias("day"), channel_of("path").alias("channel"),
-        F.col("modified_at"), content, F.from_json(content, "array<string>").alias("_array"),
+        F.col("modified_at"), content, F.from_json(wrapped, "a array<variant>", {"allowSingleQuotes": "false"})["a"].alias("_array"),
+        F.size(F.json_object_keys(wrapped)).alias("_keys"),
     )
     is_array = (
         F.col("_array").isNotNull()
         & ~content.startswith("\ufeff")
-        & content.rlike(r"\][ \t\r\n]*$")
+        & (F.col("_keys") == 1)
     )
     df = arrays.select(
         "file_path", "day", "channel", "modified_at", is_array.alias("is_array"),
@@ -219,22 +222,18 @@ def load_messages(elements: DataFrame, table: ParquetTable, at: dt.datetime | No
 
     Stored rows never change, even when offered again with new text. A new key
     takes the element that sorts first by ``order``. All rows of one load share
-    ``loaded_at``, which identifies them afterwards; a rerun inserts nothing.
-    The winners are held in memory for the duration of the load only. ``key``
+    ``loaded_at``; a rerun inserts nothing. ``key``
     is ``("id",)`` by default; a table loaded with ``("channel", "id")`` must
     keep that key in every load.
     """
     spark = elements.sparkSession
     at = at or now_utc()
     stored = table.read(spark)
-    winners = _winners(elements, order, key).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = _fresh(winners, stored, key).withColumn("loaded_at", F.lit(at).cast("timestamp"))
-        written = table.append(rows)
-        log.info("load at %s: %d new messages", at.isoformat(), written)
-    finally:
-        winners.unpersist()
-    return table.appended(spark).where(F.col("loaded_at") == F.lit(at).cast("timestamp"))
+    rows = _fresh(_winners(elements, order, key), stored, key).withColumn("loaded_at", F.lit(at).cast("timestamp"))
+    rows = materialize_once(rows, "inserted")
+    written = table.append(rows)
+    log.info("load at %s: %d new messages", at.isoformat(), written)
+    return rows
 
 
 def load_report(parsed: DataFrame, stored: DataFrame | None = None, inserted_rows: DataFrame | None = None) -> DataFrame:
@@ -335,7 +334,7 @@ def quarantine_table(table: ParquetTable) -> ParquetTable:
 
 def quarantine_files(parsed: DataFrame, quarantine: ParquetTable, load_id: str,
                      at: dt.datetime | None = None) -> DataFrame:
-    """Append the rejected files of a load that are not quarantined yet; returns them.
+    """Append the rejected files of a load that are not quarantined yet; returns all that it rejects.
 
     A retried load finds its files already quarantined and adds nothing.
     """
@@ -347,17 +346,4 @@ def quarantine_files(parsed: DataFrame, quarantine: ParquetTable, load_id: str,
     fresh = fresh.select("file_path", "reason", F.lit(load_id).alias("load_id"),
                          F.lit(at).cast("timestamp").alias("quarantined_at"))
     quarantine.append(fresh)
-    return quarantine.read(spark).where(F.col("load_id") == F.lit(load_id))
-
-
-def load_files(files: DataFrame, table: ParquetTable, at: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Validate and merge a set of landing files; returns (inserted rows, rejected files).
-
-    Rejected files are logged with their reason and never block the others.
-    """
-    parsed = materialize_once(parse_landing(files))
-    rejected = reject_bad_files(parsed)
-    for row in rejected.limit(1000).collect():
-        log.warning("rejected landing file %s: %s", row["file_path"], row["reason"])
-    inserted = load_messages(landing_elements(parsed), table, at=at)
-    return inserted, rejected
+    return quarantine.read(spark).join(rejected, ["file_path", "reason"], "left_semi")

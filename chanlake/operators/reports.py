@@ -48,8 +48,8 @@ def top_products_approx(detections: DataFrame, max_items_tracked: int = 10_000)
     ``approx_top_k`` keeps a bounded sketch per partition and merges them, so
     memory does not grow with the number of classes. With the default sketch
     size the count error is a small fraction of a per mille of all rows; the
-    result keeps every class whose estimate reaches 0.95 % of all rows, which
-    includes every class of at least 1 % and none under 0.5 %.
+    result keeps every class whose estimate reaches 0.4 % of all rows, which
+    includes every class of at least 0.5 %.
     """
     sketch = detections.agg(
         F.expr(f"approx_top_k(object_class, 1000, {int(max_items_tracked)})").alias("top"),
@@ -57,7 +57,7 @@ def top_products_approx(detections: DataFrame, max_items_tracked: int = 10_000)
     )
     items = sketch.select("n", F.explode("top").alias("t"))
     return items.select(F.col("t")["item"].alias("product"), F.col("t")["count"].cast("long").alias("mentions"),
-                        "n").where(F.col("mentions") >= F.col("n") * F.lit(0.0095)).drop("n")
+                        "n").where(F.col("mentions") >= F.col("n") * F.lit(0.004)).drop("n")
 
 
 def _per_message_class(detections: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def image_file_health(images: DataFrame) -> DataFrame:
     c = F.col("content")
     head = F.hex(F.substring(c, 1, 8))
     last2 = F.hex(F.substring(c, -2, 2))
-    first_visible = F.ltrim(F.substring(c, 1, 64).cast("string"))
+    first_visible = F.regexp_replace(F.substring(c, 1, 64).cast("string"), r"^\s+", "")
     kind = (F.when(F.coalesce(F.length(c), F.lit(0)) == 0, F.lit("empty"))
             .when(head.startswith("FFD8FF") & (last2 == "FFD9"), F.lit("jpeg"))
             .when(head.startswith("FFD8FF"), F.lit("truncated_jpeg"))

@@ -1,32 +1,39 @@
 """Size-checked broadcasts.
 
-A join side is broadcast only after its row count has been measured and found
-under a bound; larger sides take a shuffle join, where adaptive execution
-splits skewed partitions. The measured side is persisted so that the count
-and the join read it once.
+A join side is broadcast only after its rows and bytes have been measured and
+found under a bound; larger sides take a shuffle join, where adaptive execution
+splits skewed partitions. The measured side is written once to a new folder, so
+that the measurement and the join read the same rows, and a later call reads the
+inputs anew.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from chanlake.session import materialize_once
 
 log = logging.getLogger(__name__)
 
-# Rows a broadcast side may hold: a few tens of MB for narrow dimension rows.
+# Bounds of a broadcast side.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 128 << 20
 
 
 def measure(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` persisted (unless it already is), and whether its row count is within ``max_rows``."""
-    kept = df if df.is_cached else df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    if rows > max_rows:
-        log.info("join side of %d rows is over the broadcast bound %d; shuffling", rows, max_rows)
-    return kept, rows <= max_rows
+    """``df`` written once, and whether it is within ``max_rows`` and BROADCAST_BYTES."""
+    kept = materialize_once(df, "join-side")
+    texts = [F.coalesce(F.octet_length(c.name), F.lit(0)) for c in kept.schema if isinstance(c.dataType, (T.StringType, T.BinaryType))]
+    size = sum(texts, F.lit(16 * len(kept.columns)))
+    rows, total = kept.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    small = rows <= max_rows and total <= BROADCAST_BYTES
+    if not small:
+        log.info("join side of %d rows and %d bytes is over the broadcast bound; shuffling", rows, total)
+    return kept, small
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -33,7 +33,7 @@ def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
     """Load one scrape day's landing files into the raw table, idempotently.
 
     Creates the table when missing, quarantines invalid files with their
-    reason, appends only new ids and logs rows offered and inserted per file.
+    reason, appends only new ids and logs the totals; the report has them per file.
     Returns ``inserted``, ``rejected``, ``report`` and ``table`` (after the load).
     """
     spark = files.sparkSession
@@ -44,8 +44,10 @@ def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
     rejected = ingest.quarantine_files(parsed, ingest.quarantine_table(table), f"day-{day}-{at.isoformat()}", at)
     inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
     report = ingest.load_report(parsed, inserted_rows=inserted)
-    for r in report.limit(10_000).collect():
-        log.info("%s: %s, %s offered, %s inserted", r["file_path"], r["status"], r["offered"], r["inserted"])
+    report = materialize_once(report, "load-report")
+    for r in report.groupBy("status").agg(F.count("*").alias("files"), F.sum("offered").alias("offered"),
+                                          F.sum("inserted").alias("inserted")).collect():
+        log.info("%s files %s, %s messages offered, %s inserted", r["files"], r["status"], r["offered"], r["inserted"])
     return {"inserted": inserted, "rejected": rejected, "report": report, "table": table.read(spark)}
 
 
@@ -94,11 +96,11 @@ def scrape_day(exports: DataFrame, channels: DataFrame, landing_root: str, day:
     """The daily scrape: write one landing file per active channel for ``day``; returns the documents.
 
     Files go to ``<landing_root>/<folder>/<day>/<channel>.json``, replacing a
-    file already written for that day and channel. Per-channel totals and the
-    counts the cap keeps are logged.
+    file already written for that day and channel. The number of messages
+    and how many the cap keeps are logged.
     """
-    for r in scrape.channel_totals(exports, channels, n).limit(10_000).collect():
-        log.info("channel %s: %s messages, %s kept", r["channel"], r["total"], r["kept"])
+    totals = scrape.channel_totals(exports, channels, n).agg(F.count("*"), F.sum("total"), F.sum("kept")).first()
+    log.info("%s channels: %s messages, %s kept", *totals)
     docs = materialize_once(scrape.scrape_documents(exports, channels, folder, day, n), "scrape")
     write_files(docs, landing_root)
     return docs
@@ -190,7 +192,7 @@ def run_daily(files: DataFrame, raw_table: ParquetTable, detection_table: Parque
             return True
         except Exception as exc:
             log.exception("daily run stopped at %s", name)
-            results.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+            results.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
             return False
 
     def do_enrich():

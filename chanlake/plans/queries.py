@@ -145,18 +145,15 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return out["counts"]
 
 
-def _marts(spark, root):
-    stg = _stg(spark, root)
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All checks over staging and the marts, each written once before its several checks read it."""
+    stg = session.materialize_once(_stg(spark, root), "staging")
     at = ingest.now_utc()
-    dim_ch = marts.dim_channels(stg, at)
-    dim_d = marts.dim_dates(stg, at)
-    fct = marts.fct_messages(stg, dim_ch, at)
+    dim_ch = session.materialize_once(marts.dim_channels(stg, at), "dim-channels")
+    dim_d = session.materialize_once(marts.dim_dates(stg, at), "dim-dates")
+    fct = session.materialize_once(marts.fct_messages(stg, dim_ch, at), "fct-messages")
     det = marts.fct_image_detections(table(spark, root, "image_detections"), fct, at)
-    return stg, dim_ch, dim_d, fct, det
-
-
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(*_marts(spark, root))
+    return quality.quality_report(stg, dim_ch, dim_d, fct, session.materialize_once(det, "fct-image-detections"))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:

@@ -59,13 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir``, or the SparkContext's
-    checkpoint dir). Only when neither is set, as in a local test session, a
-    fresh temporary folder is created and registered.
+    checkpoint dir). Only when neither is set and the session is local, a fresh
+    temporary folder is created and registered; on a cluster each machine would
+    write to its own disk, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="chanlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     current = spark.sparkContext.getCheckpointDir()

@@ -8,6 +8,7 @@ batch or as a stream of arriving files.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,16 +57,16 @@ def _binary_rows(df: DataFrame, base: str | None) -> DataFrame:
     )
 
 
-# Where a scrape day's files sit below the landing root: <worker>/<source>/<day>/<file>.
-DAY_GLOB = "*/*/{day}/*"
+# Folders between the landing root and a day's folder that are looked for before the whole root is listed.
+DAY_DEPTHS = range(5)
 
 
-def read_landing_files(spark: SparkSession, root: str, base: str | None = None, day: str | None = None,
-                       day_glob: str = DAY_GLOB) -> DataFrame:
+def read_landing_files(spark: SparkSession, root: str, base: str | None = None, day: str | None = None) -> DataFrame:
     """Files under a landing root as landing rows: all of them, or only one scrape day's.
 
-    With ``day`` only the folders matching ``day_glob`` are listed and read, so
-    a daily load touches one day of files, not the whole history. ``base`` is
+    With ``day`` only folders of that name are listed and read, at any depth, so a
+    daily load touches one day of files, not the whole history. A day without a
+    folder is empty; a missing root is an error. ``base`` is
     stripped from the paths, so that ``file_path`` keeps a stable relative form
     such as ``landing/w000/telegram_messages/2025-12-15/shop.json``. Which files
     are landing files is decided by the loaders, not here.
@@ -74,10 +75,16 @@ def read_landing_files(spark: SparkSession, root: str, base: str | None = None,
     if day is None:
         df = reader.option("recursiveFileLookup", "true").load(root)
     else:
-        try:
-            df = reader.load(f"{root.rstrip('/')}/{day_glob.format(day=day)}")
-        except AnalysisException:
-            return spark.createDataFrame([], LANDING_FILES)
+        found = []
+        for depth in DAY_DEPTHS:
+            try:
+                found.append(reader.load(f"{root.rstrip('/')}/{'*/' * depth}{day}/*"))
+            except AnalysisException:  # no such folder at this depth
+                continue
+        if found:
+            df = reduce(DataFrame.unionByName, found)
+        else:
+            df = reader.option("recursiveFileLookup", "true").load(root).where(F.col("path").contains(f"/{day}/"))
     return _binary_rows(df, base).select(*LANDING_FILES.fieldNames())
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from chanlake import schemas
 from chanlake.__main__ import main
 
 
@@ -35,9 +36,16 @@ def test_load_enrich_build_and_report(spark, capsys):
         main(["--warehouse", wh, "report", "channel-activity", "--channel", "Shop"])
     except SystemExit as stop:
         assert stop.code == 2
+    # One exported message made up for the test, scraped into the same landing root.
+    spark.createDataFrame([(5, None, "hello", None, None, None, "shop")], schemas.MESSAGE_EXPORTS).write.parquet(f"{base}/exports")
+    spark.createDataFrame([("shop", None, None, None, True, None)], schemas.CHANNELS).write.parquet(f"{base}/channels")
+    main(["--warehouse", wh, "scrape", "--exports", f"{base}/exports", "--channels", f"{base}/channels",
+          "--landing", f"{base}/landing", "--day", "2025-07-21"])
+    main(["--warehouse", wh, "load-day", "--landing", f"{base}/landing", "--base", base, "--day", "2025-07-21"])
     out = capsys.readouterr().out
+    assert "1 landing files written" in out
     assert "channel not found: Shop" in out
     assert "1 detections added" in out and "class2" in out
     raw = spark.read.parquet(f"{wh}/raw_messages")
-    assert sorted(r["id"] for r in raw.collect()) == [1, 2]
+    assert sorted(r["id"] for r in raw.collect()) == [1, 2, 5]
     assert raw.where("id = 1").first()["file_path"] == "landing/w1/telegram_messages/2025-07-20/shop.json"

@@ -80,9 +80,9 @@ def test_heavy_hitters_within_bounds(spark):
         true[c] = true.get(c, 0) + 1
     got = dict(spark_rows(reports.top_products_approx(det)))
     for c, k in true.items():
-        if k >= 0.01 * n:
+        if k >= 0.005 * n:
             assert c in got
-        if k < 0.005 * n:
+        if k < 0.003 * n:
             assert c not in got
     for c, k in got.items():
         assert abs(k - true[c]) <= 0.001 * n
