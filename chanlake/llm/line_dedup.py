@@ -30,21 +30,28 @@ def text_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return lines.where(F.length("line") >= min_length).withColumn("line_key", F.xxhash64("line"))
 
 
-def segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
-    """``lines`` once for each of ``places`` (shorter, i, shift), with ``key`` instead of the line.
+def probe_places(max_edits: int) -> list[tuple[int, int, int]]:
+    """(shorter, i, shift): where a line can meet segment ``i`` of a line that is ``shorter`` by so many characters."""
+    edits = range(max_edits + 1)
+    return [(shorter, i, shift) for shorter in edits for i in edits
+            for shift in range(max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i) + 1)]
 
-    The key hashes a length, ``shorter`` than the line's, the number ``i`` of a segment of lines of that length,
-    and the characters that this line has there, ``shift`` further on.
-    """
+
+def probe_keys(max_edits: int) -> Column:
+    """A hash for each of ``probe_places``: of the other line's length, the segment's number and the characters there."""
+    parts = max_edits + 1
+
+    def key(wide: Column, place: Column) -> Column:
+        length, i = F.octet_length(wide) / 4 - place["col1"], place["col2"]
+        # The last segments take one character more each, until none is left over.
+        size, longer = F.floor(length / parts), F.greatest(F.lit(0), length % parts + i - max_edits)
+        start = F.greatest(F.lit(0), size * i + F.greatest(F.lit(0), longer - 1) + place["col3"])
+        piece = F.substring(wide, (4 * start + 1).cast("int"), (4 * (size + F.least(longer, F.lit(1)))).cast("int"))
+        return F.xxhash64(length.cast("int"), i, piece)
+
+    places = F.array(*(F.struct(*map(F.lit, p)) for p in probe_places(max_edits)))
     # Four bytes a letter: a substring is then found without reading what is before it.
-    wide = lines.withColumns({"length": F.length("line"), "line": F.encode("line", "UTF-32")})
-    rows = wide.withColumn("at", F.explode(F.array(*(F.struct(*map(F.lit, p)) for p in places))))
-    length, i, parts = F.col("length") - F.col("at.col1"), F.col("at.col2"), max_edits + 1
-    # The last segments take one character more each, until none is left over.
-    size, longer = F.floor(length / parts), F.greatest(F.lit(0), length % parts + i - max_edits)
-    start = F.greatest(F.lit(0), size * i + F.greatest(F.lit(0), longer - 1) + F.col("at.col3"))
-    piece = F.substring("line", (4 * start + 1).cast("int"), (4 * (size + F.least(longer, F.lit(1)))).cast("int"))
-    return rows.withColumn("key", F.xxhash64(length, i, piece)).drop("line", "length", "at")
+    return F.flatten(F.transform(F.array(F.encode("line", "UTF-32")), lambda wide: F.transform(places, lambda place: key(wide, place))))
 
 
 def letter_counts() -> Column:
@@ -60,22 +67,21 @@ def count_distance(one: str, other: str) -> Column:
     return sum(F.least(x, 16 - x) for x in apart)
 
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def near_lines(lines: DataFrame, texts: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Pairs (a, b) of line_key, both ways round, whose lines differ by one to ``max_edits`` edits.
 
-    ``lines``: distinct lines (line_key, line, letters), the last being their ``letter_counts``.
+    ``lines``: distinct lines as line_key, ``letters`` (see ``letter_counts``) and ``keys`` (see ``probe_keys``);
+    ``texts``: line_key and line, repeated or not.
     """
-    lines = lines.select("line_key", "line", "letters")
-    edits = range(max_edits + 1)
-    probes = [(shorter, i, shift) for shorter in edits for i in edits
-              for shift in range(max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i) + 1)]
-    index = segment_keys(lines, [(0, i, 0) for i in edits], max_edits).toDF("a", "a_letters", "key")
-    probe = segment_keys(lines, probes, max_edits).toDF("b", "b_letters", "key")
+    # A line is indexed by its own segments, which are among the places that it probes.
+    own = [F.get("keys", F.lit(n)) for n, (shorter, _, shift) in enumerate(probe_places(max_edits)) if shorter == shift == 0]
+    index = lines.select(F.col("line_key").alias("a"), F.col("letters").alias("a_letters"), F.explode(F.array(*own)).alias("key"))
+    probe = lines.select(F.col("line_key").alias("b"), F.col("letters").alias("b_letters"), F.explode("keys").alias("key"))
     alike = count_distance("a_letters", "b_letters") <= 2 * max_edits
     pairs = session.materialize_once(index.join(probe, "key").where((F.col("a") != F.col("b")) & alike).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     met = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    texts = session.materialize_once(lines.select("line_key", "line").join(small(met), "line_key", "left_semi"), "met-lines")
+    texts = session.materialize_once(texts.select("line_key", "line").join(small(met), "line_key", "left_semi").distinct(), "met-lines")
     found = (pairs.join(texts.select(F.col("line_key").alias("a"), F.col("line").alias("one")), "a")
              .join(texts.select(F.col("line_key").alias("b"), F.col("line").alias("other")), "b")
              .where(F.levenshtein("one", "other", max_edits) >= 0).select("a", "b"))
@@ -96,18 +102,19 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int
     Rows that repeat a doc_id count as copies of the same lines, of which none repeats another.
     """
     session.prepare(docs.sparkSession)
-    docs = docs.where("doc_id is not null")
+    every = text_lines(docs.where("doc_id is not null"), max(min_length, max_edits + 1))
+    # Texts stay where they are; a line travels as its keys, which take less room than most lines.
+    first = F.min(F.struct("doc_id", "line_no", "letters", "keys")).alias("first")
     lines = session.materialize_once(
-        text_lines(docs, max(min_length, max_edits + 1)).groupBy("line_key")
-        .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("times"))
-        .select("line_key", "times", F.struct("first.doc_id", "first.line_no").alias("first"), "first.line")
-        .withColumn("letters", letter_counts()), "lines")
+        every.withColumns({"letters": letter_counts(), "keys": probe_keys(max_edits)}).groupBy("line_key")
+        .agg(first, F.count("*").alias("times"))
+        .select("line_key", "times", F.struct("first.doc_id", "first.line_no").alias("first"), "first.letters", "first.keys"), "lines")
     firsts = lines.select(F.col("line_key").alias("a"), F.col("first").alias("near"))
-    near = near_lines(lines, max_edits).join(firsts, "a").groupBy(F.col("b").alias("line_key")).agg(F.min("near").alias("near"))
+    near = near_lines(lines, every, max_edits).join(firsts, "a").groupBy(F.col("b").alias("line_key")).agg(F.min("near").alias("near"))
     known = (lines.select("line_key", "times", "first").join(near, "line_key", "left").withColumn("first", F.least("first", "near"))
              .where("times > 1 or near is not null").select("line_key", "first"))
     here = F.struct("doc_id", "line_no")
-    return (text_lines(docs, max(min_length, max_edits + 1)).select("doc_id", "line_no", "line_key").join(small(known), "line_key")
+    return (every.select("doc_id", "line_no", "line_key").join(small(known), "line_key")
             .where(here > F.col("first"))
             .select("doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")))
 
