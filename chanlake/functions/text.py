@@ -1,7 +1,8 @@
-"""Text columns: cleaned text, substring flags and keyword patterns."""
+"""Text columns: cleaned text, normal forms, substring flags and keyword patterns."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +11,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# One white-space character of any script, no-break spaces included.
+WHITE_SPACE = r"[\s\x{85}\p{Z}]"
+# Characters without width that messages carry between letters.
+ZERO_WIDTH = r"[\x{200B}\x{200C}\x{200D}\x{FEFF}]"
+
+
+def composed(text) -> Column:
+    """The text in Unicode normal form C; NULL stays NULL. Spark has no such function, so texts pass pandas in batches."""
+
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    return F.pandas_udf(compose, "string")(_col(text))
+
+
+def ascii_lower(text) -> Column:
+    """The text with A-Z in lower case and every other character kept."""
+    return F.translate(_col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def clean_text(text) -> Column:
     """The text with NULL as ''. Nothing is trimmed, case-folded or normalized."""
     return F.coalesce(_col(text), F.lit(""))

@@ -22,6 +22,7 @@ from chanlake.operators.detector import Detector, run_detector
 from chanlake.operators.sizing import DEFAULT_BROADCAST_ROWS, anti_join_small, broadcast_if_small, semi_join_small
 from chanlake.schemas import DETECTOR_OUTPUT, IMAGE_DETECTIONS
 from chanlake.sources.files import read_files
+from chanlake.sources.images import is_image_path
 from chanlake.session import ARROW_BATCH, FILE_BATCH_ROWS, conf_scope, materialize_once
 from chanlake.sources.tables import ParquetTable
 
@@ -36,11 +37,15 @@ STATUS_NO_OBJECTS = "no_objects"
 STATUS_DETECTED = "detected"
 
 
+def media_messages(raw: DataFrame) -> DataFrame:
+    """Messages with media (media true): message_id, channel, ts, file_path."""
+    return raw.where(F.col("media").eqNullSafe(True)).select(
+        F.col("id").alias("message_id"), "channel", photo_stamp("date").alias("ts"), "file_path")
+
+
 def pending_media(raw: DataFrame, detections: DataFrame) -> DataFrame:
-    """Media messages (media true) with no stored detection: message_id, channel, ts, file_path."""
-    media = raw.where(F.col("media").eqNullSafe(True))
-    todo = media.join(detections.select(F.col("message_id").alias("id")), "id", "left_anti")
-    return todo.select(F.col("id").alias("message_id"), "channel", photo_stamp("date").alias("ts"), "file_path")
+    """Media messages with no stored detection."""
+    return media_messages(raw).join(detections.select("message_id"), "message_id", "left_anti")
 
 
 def _named_photos(images: DataFrame) -> DataFrame:
@@ -172,6 +177,27 @@ def missing_images(resolved: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("missing"))
 
 
+def rescan_images(raw: DataFrame, detections: DataFrame, images: DataFrame, labels: DataFrame,
+                  model_factory: Callable[[], Detector], at: dt.datetime | None = None) -> DataFrame:
+    """The detection table after scanning the photos of all media messages again.
+
+    A message with a readable photo gets the objects found now, perhaps none, in place of its
+    stored ones. All other rows stay: those of messages whose photo is missing or unreadable,
+    which are counted in the log, and those without a message.
+    """
+    at = at or dt.datetime.now(dt.timezone.utc)
+    resolved = materialize_once(resolve_images(media_messages(raw), images.where(is_image_path("path"))), "resolved")
+    with conf_scope(raw.sparkSession, ARROW_BATCH, FILE_BATCH_ROWS):
+        outputs = materialize_once(detect_objects(photos_to_scan(resolved, images), model_factory), "detected")
+    report = materialize_once(enrich_report(resolved, outputs), "rescan-report")
+    for status, messages in report.groupBy("status").count().collect():
+        log.info("%d media messages scanned again: %s", messages, status)
+    scanned = report.where(F.col("status").isin(STATUS_NO_OBJECTS, STATUS_DETECTED)).select("message_id").distinct()
+    found = label_detections(resolved, outputs, labels).select(*DETECTION_KEY).distinct()
+    return detections.join(scanned, "message_id", "left_anti").select(*IMAGE_DETECTIONS.fieldNames()).unionByName(
+        found.withColumn("detected_at", F.lit(at).cast("timestamp")))
+
+
 def cached_detection(resolved: DataFrame, images: DataFrame, model_factory: Callable[[], Detector],
                      cache: ParquetTable, photo_base: str | None = None) -> DataFrame:
     """Detector output for every resolved photo, running the model only on photos not seen before.

@@ -11,17 +11,20 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chanlake.operators import enrich, ingest, marts, quality, scrape, staging
+from chanlake.functions.text import ascii_lower
+from chanlake.operators import enrich, ingest, marts, quality, registry, scrape, staging
 from chanlake.operators.detector import Detector
-from chanlake.operators.sizing import anti_join_small
-from chanlake.session import materialize_once
-from chanlake.sources.files import write_files
-from chanlake.sources.tables import ParquetTable
+from chanlake.operators.sizing import anti_join_small, broadcast_if_small, semi_join_small
+from chanlake.session import ARROW_BATCH, FILE_BATCH_ROWS, conf_scope, materialize_once
+from chanlake.sources.files import read_files, write_files
+from chanlake.sources.landing import read_landing_files
+from chanlake.sources.tables import ParquetTable, Versions
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +32,12 @@ MART_NAMES = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections
 
 
 def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
-                     at: dt.datetime | None = None) -> dict[str, DataFrame]:
+                     at: dt.datetime | None = None, blocked: DataFrame | None = None) -> dict[str, DataFrame]:
     """Load one scrape day's landing files into the raw table, idempotently.
 
     Creates the table when missing, quarantines invalid files with their
     reason, appends only new ids and logs the totals; the report has them per file.
+    Messages of ``blocked`` channels (see ``erase_channel``) are left out.
     Returns ``inserted``, ``rejected``, ``report`` and ``table`` (after the load).
     """
     spark = files.sparkSession
@@ -42,7 +46,8 @@ def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
     parsed = materialize_once(ingest.parse_landing(day_files))
     at = at or ingest.now_utc()
     rejected = ingest.quarantine_files(parsed, ingest.quarantine_table(table), f"day-{day}-{at.isoformat()}", at)
-    inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
+    elements = registry.without_blocked(ingest.landing_elements(parsed), blocked, F.col("channel"), F.col("chat_id"))
+    inserted = ingest.load_messages(elements, table, at=at)
     report = ingest.load_report(parsed, inserted_rows=inserted)
     report = materialize_once(report, "load-report")
     for r in report.groupBy("status").agg(F.count("*").alias("files"), F.sum("offered").alias("offered"),
@@ -92,13 +97,16 @@ def replay_daily_loads(files: DataFrame, table: ParquetTable, days: Iterable[dt.
 
 
 def scrape_day(exports: DataFrame, channels: DataFrame, landing_root: str, day: str,
-               folder: str = "landing/scrape/telegram_messages", n: int = 1500) -> DataFrame:
+               folder: str = "landing/scrape/telegram_messages", n: int = 1500,
+               blocked: DataFrame | None = None) -> DataFrame:
     """The daily scrape: write one landing file per active channel for ``day``; returns the documents.
 
     Files go to ``<landing_root>/<folder>/<day>/<channel>.json``, replacing a
     file already written for that day and channel. The number of messages
-    and how many the cap keeps are logged.
+    and how many the cap keeps are logged. ``blocked`` channels are not scraped.
     """
+    exports = registry.without_blocked(exports, blocked, F.col("channel"), F.col("chat")["id"])
+    channels = registry.without_blocked(channels, blocked, F.col("channel"), F.col("chat_id"))
     totals = scrape.channel_totals(exports, channels, n).agg(F.count("*"), F.sum("total"), F.sum("kept")).first()
     log.info("%s channels: %s messages, %s kept", *totals)
     docs = materialize_once(scrape.scrape_documents(exports, channels, folder, day, n), "scrape")
@@ -106,6 +114,107 @@ def scrape_day(exports: DataFrame, channels: DataFrame, landing_root: str, day:
     return docs
 
 
+def export_day(exports: DataFrame, landing_root: str, day: str,
+               folder: str = "landing/export/telegram_messages") -> DataFrame:
+    """Write one landing file per exported channel for ``day``, in place of all files of an earlier export.
+
+    Each export goes to a folder of its own under ``<landing_root>/exports``; the day's current one is
+    the last that was completed (``current_export``). Returns the documents.
+    """
+    spark = exports.sparkSession
+    docs = materialize_once(scrape.export_documents(exports, folder, day), "export")
+    target = f"{landing_root.rstrip('/')}/exports/{day}-{uuid.uuid4().hex[:12]}"
+    write_files(docs, target)
+    Versions(f"{landing_root.rstrip('/')}/current_exports").publish(spark, day, target)
+    return docs
+
+
+def current_export(spark: SparkSession, landing_root: str, day: str) -> DataFrame:
+    """The landing files of the day's last complete export."""
+    target = Versions(f"{landing_root.rstrip('/')}/current_exports").current(spark, day)
+    if target is None:
+        raise LookupError(f"no export of {day}")
+    return read_landing_files(spark, target, base=target)
+
+
+def rekey_messages(raw: DataFrame, files: DataFrame, detections: DataFrame, messages: ParquetTable,
+                   keyed_detections: ParquetTable) -> DataFrame:
+    """Move the raw messages to the key (channel, id) and add those that another channel's id kept out.
+
+    The first run copies every stored message and its detections, which gain the message's channel.
+    Every run adds the messages of valid landing files that ``messages`` lacks, so a second one adds
+    nothing. Invalid files are quarantined. ``restored`` is true for an added message whose id
+    ``raw`` holds for another channel. Returns the messages with their number of ``detections``.
+    """
+    spark = raw.sparkSession
+    parsed = materialize_once(ingest.parse_landing(files), "parsed")
+    ingest.quarantine_files(parsed, ingest.quarantine_table(messages), f"rekey-{uuid.uuid4().hex[:12]}")
+    started = messages.exists(spark)
+    held = messages.read(spark) if started else raw
+    new = materialize_once(ingest.new_messages(ingest.landing_elements(parsed), held, key=ingest.MESSAGE_KEY_PER_CHANNEL), "unkeyed")
+    taken = semi_join_small(raw.select("id"), new.select("id"), ["id"]).distinct().withColumn("restored", F.lit(True))
+    new = new.join(taken, "id", "left").withColumn("restored", F.coalesce("restored", F.lit(False))).withColumn(
+        "loaded_at", F.lit(ingest.now_utc()).cast("timestamp"))
+    if not keyed_detections.exists(spark):
+        owners = raw.select(F.col("id").alias("message_id"), "channel")
+        keyed_detections.append(detections.join(owners, "message_id", "left"))
+    # The copy and the first additions are one append: a stopped run leaves no table behind.
+    messages.append(new if started else raw.withColumn("restored", F.lit(False)).unionByName(new))
+    counts = keyed_detections.read(spark).groupBy("channel", F.col("message_id").alias("id")).agg(F.count("*").alias("detections"))
+    return messages.read(spark).join(counts, ["channel", "id"], "left").withColumn(
+        "detections", F.coalesce("detections", F.lit(0)).cast("long"))
+
+
+def rescan_images(raw: DataFrame, detections: DataFrame, images: DataFrame, labels: DataFrame,
+                  model_factory: Callable[[], Detector], warehouse: str) -> DataFrame:
+    """Scan all photos again and publish the new detection table, once it is complete; returns it."""
+    table = enrich.rescan_images(raw, detections, images, labels, model_factory)
+    target = f"{warehouse.rstrip('/')}/detections-{uuid.uuid4().hex[:12]}"
+    written = _write(table, target)
+    Versions(f"{warehouse.rstrip('/')}/current_tables").publish(raw.sparkSession, "image_detections", target)
+    return written
+
+
+ERASED = "table_name string, removed long, kept long"
+
+
+def erase_channel(tables: dict[str, DataFrame], name: str, target: str) -> DataFrame:
+    """Write all tables without a channel to the new folder ``target``, and block it in later runs.
+
+    ``tables`` holds channels, message_exports, landing_files, raw_messages, image_files and
+    image_detections. The name is compared ignoring ASCII case; messages also go by the chat ids that
+    the registry has for it, landing files by a name starting with it and a full stop, photos by their
+    folder, detections by their message. ``<target>/blocked_channels`` is what ``scrape_day`` and
+    ``load_landing_day`` take as ``blocked``. Returns the rows removed and kept per table.
+    """
+    spark = tables["channels"].sparkSession
+    target = target.rstrip("/")
+    blocked = _write(registry.blocked_entries(tables["channels"], name), f"{target}/blocked_channels")
+    wanted = ascii_lower(F.lit(name))
+    file_name = ascii_lower(F.regexp_extract("path", r"([^/]*)$", 1))
+    raw = registry.mark_blocked(tables["raw_messages"], blocked, F.col("channel"), F.col("chat_id"))
+    gone = raw.where("_blocked").select(F.col("id").alias("message_id")).distinct().withColumn("_hit", F.lit(True))
+    marked = {
+        "channels": registry.mark_blocked(tables["channels"], blocked, F.col("channel")),
+        "message_exports": registry.mark_blocked(tables["message_exports"], blocked, F.col("channel"), F.col("chat")["id"]),
+        "landing_files": tables["landing_files"].withColumn("_blocked", F.startswith(file_name, F.concat(wanted, F.lit(".")))),
+        "raw_messages": raw,
+        "image_files": tables["image_files"].withColumn(
+            "_blocked", ascii_lower(F.regexp_extract("path", r"([^/]+)/[^/]*$", 1)) == wanted),
+        "image_detections": tables["image_detections"].join(broadcast_if_small(gone), "message_id", "left").withColumn(
+            "_blocked", F.col("_hit").isNotNull()),
+    }
+    counts = []
+    for table, rows in marked.items():
+        seen = Observation()
+        out = F.coalesce("_blocked", F.lit(False))
+        rows = rows.observe(seen, F.count("*").alias("rows"), F.count_if(out).alias("removed"))
+        rows.where(~out).select(*tables[table].columns).write.parquet(f"{target}/{table}")
+        removed = int(seen.get.get("removed") or 0)
+        counts.append((table, removed, int(seen.get.get("rows") or 0) - removed))
+    return spark.createDataFrame(counts, ERASED)
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -172,6 +281,66 @@ STEPS = T.StructType([
 ])
 
 
+class Steps:
+    """Steps of a run, one after the other; after a failure the later ones are not started."""
+
+    def __init__(self) -> None:
+        self.results: list[tuple] = []
+
+    def run(self, name: str, fn: Callable[[], tuple[int | None, str | None]]) -> None:
+        """Run ``fn``, which returns rows and a detail, unless an earlier step failed."""
+        if any(status == "failed" for _, status, _, _ in self.results):
+            return
+        try:
+            self.results.append((name, "ok", *fn()))
+        except Exception as exc:
+            log.exception("run stopped at %s", name)
+            self.results.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """What the daily runs share: the two growing tables, the photos, their detector and the marts' folder."""
+
+    raw: ParquetTable
+    detections: ParquetTable
+    images: DataFrame
+    labels: DataFrame
+    model_factory: Callable[[], Detector]
+    marts: str
+    detector_cache: ParquetTable | None = None
+    photo_base: str | None = None
+
+    def enrich(self) -> tuple[int, str]:
+        """Scan pending photos. What became of each message, missing photos included, is kept under ``<marts>/enrichment``."""
+        raw = self.raw.ensure(self.images.sparkSession).read(self.images.sparkSession)
+        out = enrich.enrich_images(raw, self.detections, self.images, self.labels, self.model_factory,
+                                   photo_base=self.photo_base, cache=self.detector_cache)
+        report = f"{self.marts.rstrip('/')}/enrichment/{uuid.uuid4().hex[:12]}"
+        missing = _write(out["report"], report).where(F.col("status") == enrich.STATUS_MISSING).count()
+        return out["inserted"].count(), f"{missing} messages without a photo, listed in {report}"
+
+    def load(self, files: DataFrame, day: dt.date | str) -> tuple[int, str]:
+        """Load one day's landing files."""
+        out = load_landing_day(files, self.raw, day)
+        return out["inserted"].count(), f"{out['rejected'].count()} files rejected"
+
+    def build_and_check(self, steps: Steps) -> None:
+        """Rebuild the marts, then report their checks."""
+        spark, built = self.images.sparkSession, {}
+
+        def build():
+            built.update(build_star_schema(self.raw.read(spark), self.detections.read(spark), self.marts))
+            return int(built["counts"].agg(F.sum("rows")).first()[0] or 0), f"build {built['build_id']}"
+
+        def check():
+            quality.assert_passed(built["report"])
+            return 24, "all checks passed"
+
+        steps.run("build_star_schema", build)
+        steps.run("quality_checks", check)
+
+
 def run_daily(files: DataFrame, raw_table: ParquetTable, detection_table: ParquetTable, images: DataFrame,
               labels: DataFrame, model_factory: Callable[[], Detector], warehouse: str,
               day: dt.date | str, detector_cache: ParquetTable | None = None,
@@ -182,41 +351,36 @@ def run_daily(files: DataFrame, raw_table: ParquetTable, detection_table: Parque
     comes first so that the detection fact of this run sees this run's
     detections. Returns one row per step attempted: step, status, rows, detail.
     """
-    spark = files.sparkSession
-    results: list[tuple] = []
-
-    def step(name: str, fn: Callable[[], tuple[int | None, str | None]]) -> bool:
-        try:
-            rows, detail = fn()
-            results.append((name, "ok", rows, detail))
-            return True
-        except Exception as exc:
-            log.exception("daily run stopped at %s", name)
-            results.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
-            return False
-
-    def do_enrich():
-        raw_table.ensure(spark)
-        out = enrich.enrich_images(raw_table.read(spark), detection_table, images, labels, model_factory,
-                                   photo_base=photo_base, cache=detector_cache)
-        return out["inserted"].count(), None
-
-    def do_load():
-        out = load_landing_day(files, raw_table, day)
-        return out["inserted"].count(), f"{out['rejected'].count()} files rejected"
+    store = Warehouse(raw_table, detection_table, images, labels, model_factory, warehouse, detector_cache, photo_base)
+    steps = Steps()
+    steps.run("enrich_images", store.enrich)
+    steps.run("load_landing_day", lambda: store.load(files, day))
+    store.build_and_check(steps)
+    return files.sparkSession.createDataFrame(steps.results, STEPS)
 
-    built: dict = {}
 
-    def do_build():
-        built.update(build_star_schema(raw_table.read(spark), detection_table.read(spark), warehouse))
-        return int(built["counts"].agg(F.sum("rows")).first()[0] or 0), f"build {built['build_id']}"
+def scrape_and_refresh(exports: DataFrame, channels: DataFrame, landing_root: str, day: str, store: Warehouse,
+                       folder: str = "data/raw/telegram_messages") -> DataFrame:
+    """The full daily run: scrape, load what landed, scan new photos, rebuild the marts, run the 24 checks.
 
-    def do_checks():
-        quality.assert_passed(built["report"])
-        return 24, "all checks passed"
-
-    for name, fn in (("enrich_images", do_enrich), ("load_landing_day", do_load),
-                     ("build_star_schema", do_build), ("quality_checks", do_checks)):
-        if not step(name, fn):
-            break
-    return spark.createDataFrame(results, STEPS)
+    The load opens the files that the scrape wrote, ``<landing_root>/<folder>/<day>/<channel>.json``.
+    Returns one row per step attempted, as ``run_daily`` does.
+    """
+    spark, steps, landed = exports.sparkSession, Steps(), []
+
+    def scrape_files():
+        landed.append(scrape_day(exports, channels, landing_root, day, folder))
+        return landed[0].count(), None
+
+    def load():
+        content = F.col("content").cast("string")
+        files = read_files(landed[0], landing_root).select(
+            "path", F.current_timestamp().alias("modified_at"), F.octet_length(content).cast("long").alias("length"), content.alias("content"))
+        with conf_scope(spark, ARROW_BATCH, FILE_BATCH_ROWS):
+            return store.load(files, day)
+
+    steps.run("scrape_day", scrape_files)
+    steps.run("load_landing_day", load)
+    steps.run("enrich_images", store.enrich)
+    store.build_and_check(steps)
+    return spark.createDataFrame(steps.results, STEPS)

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from chanlake import schemas, session
 from chanlake.functions import calendar as cal
 from chanlake.functions import text as txt
-from chanlake.operators import enrich, ingest, marts, quality, reports, scrape, staging
+from chanlake.operators import adverts, enrich, history, ingest, marts, quality, registry, reports, scrape, staging, word_index
 from chanlake.operators.detector import ByteSignatureDetector
 from chanlake.plans import jobs
 from chanlake.session import materialize_once
-from chanlake.sources.files import write_files
 from chanlake.sources.images import is_image_path
 from chanlake.sources.images import scan_images as _scan_images
 from chanlake.sources.tables import ParquetTable, read_parquet
@@ -263,10 +262,7 @@ def scrape_to_landing(spark: SparkSession, root: str, day: str = SCRAPE_DAY) ->
 
 def write_landing(spark: SparkSession, root: str, day: str = SCRAPE_DAY) -> DataFrame:
     """Every exported channel's messages written as one landing file each; one row per file."""
-    docs = materialize_once(scrape.export_documents(table(spark, root, "message_exports"),
-                                                    "landing/export/telegram_messages", day))
-    write_files(docs, session.run_folder(spark, "export"))
-    return docs
+    return jobs.export_day(table(spark, root, "message_exports"), session.run_folder(spark, "export"), day)
 
 
 # --- landing and loading ---------------------------------------------------------------
@@ -423,6 +419,73 @@ def run_daily(spark: SparkSession, root: str, day: str = DEFAULT_LOAD_DAY) -> Da
         table(spark, root, "class_labels"), ByteSignatureDetector, session.run_folder(spark, "daily-marts"), day)
 
 
+def rescan_images(spark: SparkSession, root: str) -> DataFrame:
+    """Scan the photos of all media messages again; the detection table that replaces the given one."""
+    return jobs.rescan_images(table(spark, root, "raw_messages"), table(spark, root, "image_detections"),
+                              table(spark, root, "image_files"), table(spark, root, "class_labels"),
+                              ByteSignatureDetector, session.run_folder(spark, "rescan"))
+
+
+def scrape_and_refresh(spark: SparkSession, root: str, day: str = SCRAPE_DAY) -> DataFrame:
+    """The full daily run, scrape first; the raw table after it, new messages marked.
+
+    Failed quality checks are in the log and leave the messages as they are; any other failure is raised.
+    """
+    raw = seeded(spark, root, "raw_messages", "refresh")
+    store = jobs.Warehouse(raw, seeded(spark, root, "image_detections", "refresh"), table(spark, root, "image_files"),
+                           table(spark, root, "class_labels"), ByteSignatureDetector, session.run_folder(spark, "refresh-marts"))
+    steps = jobs.scrape_and_refresh(table(spark, root, "message_exports"), table(spark, root, "channels"),
+                                    session.run_folder(spark, "refresh-landing"), day, store)
+    for step in steps.where("status = 'failed' and step <> 'quality_checks'").collect():
+        raise RuntimeError(f"{step['step']}: {step['detail']}")
+    columns = ("id", "date", "message", "channel", "file_path")
+    return table(spark, root, "raw_messages").select(*columns, F.lit(False).alias("is_new")).unionByName(
+        raw.appended(spark).select(*columns, F.lit(True).alias("is_new")))
+
+
+# --- channels and adverts -----------------------------------------------------------------
+
+def unify_channels(spark: SparkSession, root: str) -> DataFrame:
+    return registry.unify_channels(table(spark, root, "channels"), table(spark, root, "raw_messages"))
+
+
+def erase_channel(spark: SparkSession, root: str, channel: str = "vitacare_shop") -> DataFrame:
+    """Write the folder's tables without one channel to a new run folder; rows removed and kept per table."""
+    names = ("channels", "message_exports", "landing_files", "raw_messages", "image_files", "image_detections")
+    return jobs.erase_channel({name: table(spark, root, name) for name in names}, channel, session.run_folder(spark, "erase"))
+
+
+def compare_prices(spark: SparkSession, root: str) -> DataFrame:
+    return adverts.compare_prices(table(spark, root, "raw_messages"))
+
+
+def copied_adverts(spark: SparkSession, root: str) -> DataFrame:
+    return adverts.copied_adverts(table(spark, root, "raw_messages"))
+
+
+def build_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Index the words of all messages in a new run folder; the whole index."""
+    path = session.run_folder(spark, "word-index")
+    word_index.update_index(table(spark, root, "raw_messages"), path)
+    return word_index.read_index(spark, path)
+
+
+def message_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every message's text, written once."""
+    elements = ingest.landing_elements(_parsed(spark, root))
+    return materialize_once(history.message_history(table(spark, root, "raw_messages"), elements), "history")
+
+
+def rekey_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The raw messages under the key (channel, id), with messages restored from the landing files."""
+    target = session.run_folder(spark, "rekey")
+    rows = jobs.rekey_messages(
+        table(spark, root, "raw_messages"), table(spark, root, "landing_files"), table(spark, root, "image_detections"),
+        ParquetTable(f"{target}/messages", schemas.KEYED_MESSAGES, cluster_by=("channel", "id")),
+        ParquetTable(f"{target}/detections", schemas.KEYED_DETECTIONS, cluster_by=("channel", "message_id")))
+    return rows.select("channel", "id", "date", "message", "from_id", "chat_id", "media", "file_path", "restored", "detections")
+
+
 # --- result SQL (DuckDB, over views named like the tables) -------------------------------
 # Each constant states in plain SQL what the query of the same name returns;
 # the tests compare the Spark result with it.

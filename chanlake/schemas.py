@@ -17,6 +17,9 @@ RAW_MESSAGES = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+# Raw messages under the key (channel, id), and the detections that go with them.
+KEYED_MESSAGES = T.StructType([*RAW_MESSAGES.fields, T.StructField("restored", T.BooleanType())])
+
 # Stored detections, key (message_id, object_class, confidence).
 IMAGE_DETECTIONS = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -25,6 +28,8 @@ IMAGE_DETECTIONS = T.StructType([
     T.StructField("detected_at", T.TimestampType()),
 ])
 
+KEYED_DETECTIONS = T.StructType([T.StructField("channel", T.StringType()), *IMAGE_DETECTIONS.fields])
+
 # Landing files as rows: one row per file under the landing root.
 LANDING_FILES = T.StructType([
     T.StructField("path", T.StringType()),

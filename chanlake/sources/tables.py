@@ -78,6 +78,35 @@ class ParquetTable:
         return int(seen.get.get("rows", 0))
 
 
+VERSIONS = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("at", T.TimestampType()),
+])
+
+
+@dataclass(frozen=True)
+class Versions:
+    """Which folder holds the current version of something that is replaced as a whole.
+
+    A new version is written to a folder of its own and named here once it is complete, so
+    readers never see half of one, and a failed run leaves the old version current.
+    """
+
+    path: str
+
+    def publish(self, spark: SparkSession, name: str, folder: str) -> None:
+        """Make ``folder`` the current version of ``name``."""
+        row = spark.createDataFrame([(name, folder)], "name string, folder string").withColumn("at", F.current_timestamp())
+        ParquetTable(self.path, VERSIONS).append(row)
+
+    def current(self, spark: SparkSession, name: str) -> str | None:
+        """The folder published last for ``name``; None when there is none."""
+        last = ParquetTable(self.path, VERSIONS).read(spark).where(F.col("name") == name).agg(
+            F.max(F.struct("at", "folder"))["folder"]).first()
+        return last[0]
+
+
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
     """Publish a model: as a temporary view (``kind="view"``) or as a table written to a new ``path``.
 

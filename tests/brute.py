@@ -109,10 +109,10 @@ def detect(b: bytes):
     return [b[5 + 2 * i] % 40 for i in range(k)], [(b[6 + 2 * i] + 1) / 257 for i in range(k)]
 
 
-def resolved(folder: str) -> list[dict]:
-    """Pending media messages with their photo path (None when missing)."""
+def resolved(folder: str, pending_only: bool = True) -> list[dict]:
+    """Pending media messages, or all of them, with their photo path (None when missing)."""
     raw = rows(folder, "raw_messages")
-    detected = {d["message_id"] for d in rows(folder, "image_detections")}
+    detected = {d["message_id"] for d in rows(folder, "image_detections")} if pending_only else set()
     paths = [r["path"] for r in pq.read_table(f"{folder}/image_files.parquet", columns=["path"]).to_pylist()]
     pathset = set(paths)
     by_suffix: dict[str, str] = {}
