@@ -76,6 +76,8 @@ def main(argv: list[str] | None = None) -> None:
         if name == "enrich":
             p.add_argument("--base", default=None, help="prefix stripped from stored file paths")
     sub.add_parser("build")
+    p = sub.add_parser("compact", help="rewrite the raw messages and detections into few files, for a new warehouse folder")
+    p.add_argument("--target", required=True, help="new warehouse folder")
     p = sub.add_parser("report")
     p.add_argument("name", choices=["top-products", "channel-activity", "search"])
     p.add_argument("--channel")
@@ -108,6 +110,9 @@ def main(argv: list[str] | None = None) -> None:
         out = enrich.enrich_images(raw.read(spark), det.ensure(spark), images, labels, _detector(args.detector),
                                    photo_base=args.base or "/", cache=cache)
         print(f"{out['inserted'].count()} detections added")
+    elif args.command == "compact":
+        for table, new in zip((raw, det, cache), _tables(args.target)):
+            table.compact(spark, new.path)
     elif args.command == "build":
         out = jobs.build_star_schema(raw.read(spark), det.ensure(spark).read(spark), marts)
         out["report"].show(24, truncate=False)

@@ -214,7 +214,7 @@ def cached_detection(resolved: DataFrame, images: DataFrame, model_factory: Call
     todo = resolved.join(new_paths.withColumnRenamed("path", "image_path"), "image_path", "left_semi")
     photos = photos_to_scan(todo, images) if photo_base is None else photos_from_storage(todo, photo_base)
     with conf_scope(spark, ARROW_BATCH, FILE_BATCH_ROWS):
-        cache.append(detect_objects(photos, model_factory))
+        cache.append(materialize_once(detect_objects(photos, model_factory), "detected"))
     return semi_join_small(cache.read(spark), wanted, ["path"])
 
 

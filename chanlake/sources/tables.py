@@ -12,7 +12,7 @@ both insert the same new key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,19 +64,30 @@ class ParquetTable:
     def append(self, df: DataFrame) -> int:
         """Append rows, cast to the table schema; returns the rows written.
 
-        With ``cluster_by`` each task sorts its rows by those columns before
-        writing (no shuffle), so the row-group statistics of the new files let
-        filters on them skip row groups. The row count is observed during the
-        write, not by another job.
+        With ``cluster_by`` each new file holds one range of those columns, in
+        order, so that file statistics let filters on them skip most files; a
+        small append becomes one file. Finding the ranges reads ``df`` twice:
+        write costly rows once before (``materialize_once``). The row count is
+        observed during the write, not by another job.
         """
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         rows = df.select(*cols)
         if self.cluster_by:
-            rows = rows.sortWithinPartitions(*self.cluster_by)
+            rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
         seen = Observation()
         rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path)
         return int(seen.get.get("rows", 0))
 
+    def compact(self, spark: SparkSession, path: str) -> "ParquetTable":
+        """This table, seeds included, rewritten to the new folder ``path`` in few, clustered files.
+
+        Daily and streamed appends add small files whose ranges overlap. The old folder stays as it
+        is; later runs use the returned table.
+        """
+        new = replace(self, path=path, seeds=())
+        new.append(self.read(spark))
+        return new
+
 
 VERSIONS = T.StructType([
     T.StructField("name", T.StringType()),

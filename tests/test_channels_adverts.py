@@ -236,3 +236,22 @@ def test_an_export_replaces_the_whole_day(spark):
     assert jobs.current_export(spark, root, "2026-01-01").count() == first.count() > 1
     one = jobs.export_day(exports.where(F.col("channel") == first.first()["channel"]), root, "2026-01-01")
     same(spark_rows(jobs.current_export(spark, root, "2026-01-01").select("path", "content")), spark_rows(one.select("path", "content")))
+
+
+def test_a_compacted_table_keeps_channels_apart(spark):
+    import pyarrow.parquet as pq
+
+    rows = q.table(spark, folder("sf0.01"), "raw_messages")
+    table = ParquetTable(f"{run_folder(spark, 'test-compact')}/raw", schemas.RAW_MESSAGES, cluster_by=("channel", "date"))
+    for part in range(3):
+        table.append(rows.where(F.col("id") % 3 == part))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # stands for a table of many partitions
+    try:
+        small = table.compact(spark, f"{run_folder(spark, 'test-compact')}/raw")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert small.read(spark).exceptAll(rows).isEmpty() and small.read(spark).count() == rows.count()
+    files = [f.removeprefix("file:").replace("///", "/") for f in small.read(spark).inputFiles()]
+    ranges = [pq.read_metadata(f).row_group(0).column(6).statistics for f in files if pq.read_metadata(f).num_rows]
+    channel = rows.agg(F.min("channel")).first()[0]
+    assert 0 < sum(r.min <= channel <= r.max for r in ranges) < len(ranges) / 2
