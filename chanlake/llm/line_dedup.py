@@ -1,6 +1,9 @@
-"""Lines that repeat an earlier line of any document, but for a few typing errors.
+"""Lines that repeat an earlier line of any document, long ones but for a few typing errors.
 
-An edit join in the way of segment partitions: every distinct line is cut into
+Equal lines are found at any length, by their hash. Lines of MIN_LENGTH characters
+or more also repeat those that they nearly equal.
+
+That is an edit join in the way of segment partitions: every distinct line is cut into
 MAX_EDITS + 1 even segments. Two lines within MAX_EDITS edits share a segment,
 shifted by no more than the edits before and after it allow. So each line is
 indexed by its length and segments, and probes, for every length up to MAX_EDITS
@@ -20,14 +23,14 @@ from pyspark.sql import functions as F
 from chanlake import session
 
 MAX_EDITS = 2
-MIN_LENGTH = 40  # shorter lines are headings, bullets and phrases that texts share by chance
+MIN_LENGTH = 40  # of lines that repeat one they nearly equal; in shorter ones, two edits make another phrase
 BROADCAST_ROWS = 500_000  # of rows with a few numbers each
 
 
-def text_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """(doc_id, line_no, line, line_key) of all lines of ``min_length`` characters or more."""
+def text_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line, line_key) of all lines but blank ones, which only part the others."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.length("line") >= min_length).withColumn("line_key", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_key", F.xxhash64("line"))
 
 
 def probe_places(max_edits: int) -> list[tuple[int, int, int]]:
@@ -98,19 +101,20 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int
     """(doc_id, line_no, first_doc_id, first_line_no) of each line that an earlier one equals or nearly equals.
 
     Earlier means a smaller doc_id, then a smaller line_no (from 0); the earliest such line is named. Lines
-    under ``min_length`` characters never count. Null texts have no lines; rows without doc_id are left out.
+    under ``min_length`` characters repeat equal ones only, and blank lines none. Null texts have no lines; rows without doc_id are left out.
     Rows that repeat a doc_id count as copies of the same lines, of which none repeats another.
     """
     session.prepare(docs.sparkSession)
-    every = text_lines(docs.where("doc_id is not null"), max(min_length, max_edits + 1))
+    every = text_lines(docs.where("doc_id is not null"))
+    long = F.length("line") >= max(min_length, max_edits + 1)
     # Texts stay where they are; a line travels as its keys, which take less room than most lines.
     first = F.min(F.struct("doc_id", "line_no", "letters", "keys")).alias("first")
     lines = session.materialize_once(
-        every.withColumns({"letters": letter_counts(), "keys": probe_keys(max_edits)}).groupBy("line_key")
+        every.withColumns({"letters": F.when(long, letter_counts()), "keys": F.when(long, probe_keys(max_edits))}).groupBy("line_key")
         .agg(first, F.count("*").alias("times"))
         .select("line_key", "times", F.struct("first.doc_id", "first.line_no").alias("first"), "first.letters", "first.keys"), "lines")
     firsts = lines.select(F.col("line_key").alias("a"), F.col("first").alias("near"))
-    near = near_lines(lines, every, max_edits).join(firsts, "a").groupBy(F.col("b").alias("line_key")).agg(F.min("near").alias("near"))
+    near = near_lines(lines.where("keys is not null"), every.where(long), max_edits).join(firsts, "a").groupBy(F.col("b").alias("line_key")).agg(F.min("near").alias("near"))
     known = (lines.select("line_key", "times", "first").join(near, "line_key", "left").withColumn("first", F.least("first", "near"))
              .where("times > 1 or near is not null").select("line_key", "first"))
     here = F.struct("doc_id", "line_no")

@@ -56,7 +56,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each long line that an earlier one, in any document, equals or nearly equals."""
+    """One row for each line that an earlier one, in any document, equals or, if it is long, nearly equals."""
     return line_dedup.repeated_lines(table(spark, folder, "documents"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from chanlake.llm import (decontamination, language_model, line_dedup, near_duplicates, personal_data, piece_encoding,
                           quality_classifier, quality_rules, token_counts, url_filter)
-from chanlake.llm.components import connected_components
+from chanlake.operators.components import connected_components
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
 WORDS = "the harbour was quiet until seven boats came back from a long night of fishing near old stone islands".split()
@@ -99,18 +99,20 @@ def edits(a, b):
 def test_repeated_lines_match_all_pairs(spark):
     line = "Seven boats came back from a long night of fishing, é 😀 near islands"
     texts = [line, line[1:] + "\nshort\nshort", line[:20] + "XY" + line[22:], "z" + line[:40] + line[41:], line[:10] + "abc" + line[10:],
-             line + "\n" + line, None, "", line[::-1], line[:-2], line[:30] + "😀" + line[31:]]
-    places = {(i, k): x for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n")) if len(x) >= 40}
+             line + "\n" + line, None, "", line[::-1], line[:-2], line[:30] + "😀" + line[31:],
+             "All rights reserved.\n\n \nshort", "All rights reserved!\n\n \nAll rights reserved."]
+    places = {(i, k): x for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n")) if x.strip()}
     want = set()
     for here, x in places.items():
-        near = {y for y in places.values() if edits(x, y) <= 2}
+        near = {y for y in places.values() if x == y or min(len(x), len(y)) >= 40 and edits(x, y) <= 2}
         first = min(p for p, y in places.items() if y in near)
         if first < here:
             want.add((*here, *first))
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {tuple(r) for r in line_dedup.repeated_lines(rows).collect()} == want
     left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()}
-    assert left[0] == line and left[1] == "short\nshort" and left[5] == "" and left[6] is None and len(left) == len(texts)
+    assert left[0] == line and left[1] == "short" and left[5] == "" and left[6] is None and len(left) == len(texts)
+    assert left[11] == "All rights reserved.\n\n " and left[12] == "All rights reserved!\n\n "
 
 
 def test_piece_ids_equal_the_library(docs, model_file):
