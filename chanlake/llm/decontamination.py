@@ -7,6 +7,8 @@ cut in RADIUS + 1 blocks, two such fingerprints agree in one block at least. For
 these, the share of the item's shingle weight that the window holds is computed
 exactly; from 0.75 on, the item has leaked.
 
+A text shorter than an item is one window, whose share of that item is computed at once.
+
 A window without any shingle of an item can't pass, so fingerprints are only
 taken around shared shingles, and for the lengths of the items that have them.
 
@@ -63,8 +65,10 @@ class Items:
         self.shingles = [dict(zip(values[a:b].tolist(), weights[a:b].tolist(), strict=True))
                          for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         owner = np.repeat(np.arange(len(ids)), self.size)
-        order = np.argsort(values, kind="stable")
-        self.values, self.owner = values[order], owner[order]
+        order = np.lexsort((owner, values))
+        order = order[np.insert((np.diff(values[order]) != 0) | (np.diff(owner[order]) != 0), 0, True)[:len(order)]]
+        self.values, self.owner, self.weights = values[order], owner[order], weights[order]
+        self.total = np.bincount(self.owner, self.weights, minlength=len(ids))
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.values >> np.uint64(44)] = True
         self.by_size = {}
@@ -89,6 +93,17 @@ class Items:
         close = np.bitwise_count(prints[window] ^ own[item]) <= RADIUS
         return list(zip(window[close].tolist(), items[item[close]].tolist(), strict=True))
 
+    def within(self, text: np.ndarray) -> Iterator[tuple[int, float]]:
+        """(item, share) for the items of more shingles than ``text`` has, of which it holds enough all the same."""
+        found = np.unique(text)
+        a, b = (np.searchsorted(self.values, found, side=s) for s in ("left", "right"))
+        at = np.concatenate([np.arange(x, y) for x, y in zip(a, b, strict=True)])
+        at = at[self.size[self.owner[at]] > len(text)]
+        items, place = np.unique(self.owner[at], return_inverse=True)
+        share = np.bincount(place, self.weights[at], minlength=len(items)) / self.total[items]
+        enough = share >= SIMILARITY
+        return zip(items[enough].tolist(), share[enough].tolist(), strict=True)
+
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """(row, item, similarity) for each text and item that it contains."""
         values, weights, offsets = weighted_shingles(texts)
@@ -103,11 +118,12 @@ class Items:
             at = int(np.searchsorted(offsets, cluster[0], side="right") - 1)
             a, b = (np.searchsorted(self.values, values[cluster], side=s) for s in ("left", "right"))
             items = np.unique(np.concatenate([self.owner[x:y] for x, y in zip(a, b, strict=True)]))
-            for size in np.unique(self.size[items]).tolist():
+            whole = int(offsets[at + 1] - offsets[at])
+            if self.size[items].max() > whole:  # the text is shorter than the reach, so this cluster has all its hits
+                best.update({(at, item): share for item, share in self.within(values[offsets[at]:offsets[at + 1]])})
+            for size in np.unique(self.size[items][self.size[items] <= whole]).tolist():
                 first = max(int(offsets[at]), int(cluster[0]) - size + 1)
                 last = min(int(offsets[at + 1]), int(cluster[-1]) + size)
-                if last - first < size:
-                    continue
                 for start, item in self.near(size, simhashes(values[first:last], weights[first:last], size)):
                     own = self.shingles[item]
                     window = set(values[first + start:first + start + size].tolist())

@@ -160,6 +160,19 @@ def test_leaks_are_found_and_clean_texts_stay(spark):
         assert {r.doc_id for r in kept.collect()} == {3, 4, 5, 6} and kept.columns == rows.columns
 
 
+def test_leaks_in_texts_shorter_than_the_item(spark):
+    words = [f"{w}{i}" for i, w in enumerate(WORDS * 2)]
+    texts = [" ".join(words[:-1]), " ".join(words[3:]), " ".join(words[:20]), "another start " + " ".join(words[4:])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(f"q{i}" for i in range(99)))], "item_id long, text string")
+    runs = [" ".join(words[i:i + 5]) for i in range(len(words) - 4)]
+    weight = [len(run.replace(" ", "")) for run in runs]
+    shares = {i: sum(n for run, n in zip(runs, weight, strict=True) if run in text) / sum(weight) for i, text in enumerate(texts)}
+    found = {r.doc_id: (r.item_id, r.similarity) for r in decontamination.find_leaks(rows, items).collect()}
+    assert found == {i: (1, pytest.approx(share)) for i, share in shares.items() if share >= 0.75} and set(found) == {0, 1, 3}
+    assert [r.doc_id for r in decontamination.drop_leaks(rows, items).collect()] == [2]
+
+
 def test_strict_spans_equal_plain_patterns():
     # Addresses and numbers made up for this test.
     text = ("a@b.c.d@e.f x@y a@b-c@d.e a@b.c_d@e.f mail: me.you@site.test, 1.2.3.4 1.2.3.4.5 300.1.1.1 010.2.3.4.5.6.7.8 "
