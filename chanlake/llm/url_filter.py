@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 #: Host and path prefix with their verdict.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 #: Host names made up to show what a crawl should leave out, and what it should keep.
-UNWANTED = ("casino-royal play-casino win-casino free-poker best-bets sports-bets free-bets jackpot-win cheap-pills pills-online "
-            "cheap-meds diet-pills adult-cams xxx-adult adult-x spam-links link-farm spam-farm ads-click track-ads ads-track free-slots").split()
+UNWANTED = ("casino-royal play-casino win-casino free-poker best-bets sports-bets jackpot-win pills-online "
+            "cheap-meds diet-pills adult-cams xxx-adult spam-links link-farm ads-click track-ads free-slots").split()
 WANTED = ("city-library herald gardening university weather kitchen history-museum project travels music-school journal cycling "
           "hospital language theatre northern writers stories bakery islands train-times three-rivers nation mother another "
           "together gathering interest translation education station rather weathering earth health thread anthem other "

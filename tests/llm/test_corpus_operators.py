@@ -227,6 +227,12 @@ def test_address_rules_and_classifier(spark):
         ("www.cheap-pills.example.org", "/en/6", None, "block"), ("river-stories.example.org", "/en/6", None, "allow")]
 
 
+def test_address_classifier_is_tried_on_names_it_did_not_learn():
+    # Host names made up to try the classifier on; they are those of the sample pages.
+    tried = {"free-bets", "cheap-pills", "adult-x", "spam-farm", "ads-track", "casino-win"}
+    assert not tried & {*url_filter.UNWANTED, *url_filter.WANTED}
+
+
 def test_classifier_on_held_out_texts(spark):
     good = [(i, " ".join(WORDS[(i * k + k) % len(WORDS)] for k in range(30)), 1) for i in range(80)]
     junk = [(i + 100, " ".join(WORDS[(i * k + k) % len(WORDS)] + "$$$" for k in range(30)), 0) for i in range(80)]
