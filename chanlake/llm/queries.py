@@ -1,6 +1,7 @@
 """The operators of this package over a folder of tables stored as ``<name>.parquet``.
 
-Tables: documents (doc_id, text, ...), labels (doc_id, quality), benchmark (item_id, text), pages (page_id, url).
+Tables: documents (doc_id, text, ...), labels (doc_id, quality), benchmark (item_id, text), pages (page_id, url),
+conversations (conv_id, turn, role, text).
 Each function takes (spark, folder) and returns one row per input row unless it says otherwise.
 """
 
@@ -11,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm import (decontamination, language_model, line_dedup, near_duplicates, personal_data, piece_encoding,
-                          quality_classifier, quality_rules, token_counts, url_filter)
+from chanlake.llm import (chunk_encoding, conversation_trie, decontamination, importance_resampling, language_model, line_dedup,
+                          near_duplicates, personal_data, piece_encoding, quality_classifier, quality_rules, token_counts, url_filter)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,21 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each document and benchmark item that it contains."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def conversation_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each beginning that conversations share or have: its members, children and the text that sharing saves."""
+    return conversation_trie.build_trie(conversation_trie.share_beginnings(table(spark, folder, "conversations")))
+
+
+def word_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's ids under a BPE vocabulary of whole words, and a digest of the decoded text."""
+    coded = chunk_encoding.encode_documents(table(spark, folder, "documents").select("doc_id", "text"),
+                                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank among the tenth drawn by it."""
+    drawn = importance_resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), longest=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
