@@ -19,13 +19,24 @@ from pyspark.sql import functions as F
 
 #: Host and path prefix with their verdict.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
-#: Host names made up to show what a crawl should leave out, and what it should keep.
-UNWANTED = ("casino-royal play-casino win-casino free-poker best-bets sports-bets jackpot-win pills-online "
-            "cheap-meds diet-pills adult-cams xxx-adult spam-links link-farm ads-click track-ads free-slots").split()
-WANTED = ("city-library herald gardening university weather kitchen history-museum project travels music-school journal cycling "
-          "hospital language theatre northern writers stories bakery islands train-times three-rivers nation mother another "
-          "together gathering interest translation education station rather weathering earth health thread anthem other "
-          "therapy thirteen winter printer reading teaching").split()
+#: Names of well-known advertising networks, betting, adult and drug-selling sites, which a text crawl leaves out.
+UNWANTED = ("doubleclick googleadservices googlesyndication adnxs taboola outbrain popads propellerads adform adroll advertising adtech "
+            "admob adcolony adsterra adblade adbrite adservice scorecardresearch criteo exoclick clicksor clickbank clickbooth "
+            "clickagy trafficjunky trafficfactory zedo bidswitch smartadserver "
+            "bet365 betfair betway betfred betvictor betclic betonline betsson sportsbet sportingbet 1xbet 10bet unibet tipico bwin "
+            "pokerstars partypoker fulltiltpoker ggpoker wsop 888poker 888casino spincasino jackpotcitycasino royalvegascasino "
+            "leovegascasino casumo casinoeuro williamhill ladbrokes slotomania draftkings "
+            "pornhub pornmd porntube youporn xvideos xxxvideos xnxx xhamster redtube tube8 spankbang chaturbate livejasmin "
+            "adultfriendfinder adultwork adulttime sexlog sexcam "
+            "canadapharmacy canadianpharmacy pharmacyonline rxpharmacy canadadrugs buyviagra viagraonline cialisonline").split()
+#: Names of well-known encyclopedias, newspapers, universities, public bodies and software projects, which it keeps.
+WANTED = ("wikipedia gutenberg archive nature bbc nasa python stackoverflow github mit stanford harvard oxford cambridge nytimes "
+          "theguardian lemonde spiegel elpais corriere who un europa loc smithsonianmag nationalgeographic britannica khanacademy "
+          "arxiv plos sciencedirect jstor apache kernel debian mozilla w3 ietf weather metoffice nhs mayoclinic allrecipes "
+          "seriouseats imdb goodreads chess lonelyplanet ikea reuters economist scientificamerican newscientist openstreetmap "
+          "wiktionary wikisource wikidata coursera ted npr pbs princeton columbia cornell berkeley caltech yale "
+          "washingtonpost bostonglobe chicagotribune latimes telegraph independent irishtimes scotsman sueddeutsche liberation "
+          "nationaltrust britishmuseum metmuseum louvre rijksmuseum royalsociety redcross unicef oecd worldbank").split()
 ROWS, GRAMS = 4096, (3, 4, 5)
 MOST_LABELLED = 10_000
 BIAS = -3.0

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from chanlake import session
 from chanlake.llm import (decontamination, language_model, line_dedup, near_duplicates, personal_data, piece_encoding,
                           quality_classifier, quality_rules, token_counts, url_filter)
 from chanlake.operators.components import connected_components
@@ -38,7 +39,7 @@ def documents():
 def docs(spark):
     # The other columns have names that operators use themselves.
     rows = [(i, t, 0.5, "x", i) for i, t in documents()]
-    return spark.createDataFrame(rows, "doc_id long, text string, score double, spans string, part long").repartition(3).cache()
+    return spark.createDataFrame(rows, "doc_id long, text string, score double, spans string, part long").repartition(3)
 
 
 @pytest.fixture(scope="module")
@@ -217,20 +218,26 @@ def test_unsupervised_rules_learn_whom_to_trust():
 
 def test_address_rules_and_classifier(spark):
     urls = ["HTTP://WWW.Example.COM/en/1?x", "http://example.com/en/", "https://a.example.com/fr/2#t", "x://shop.net/es/9", "http://notcom/en/",
-            "http://com", None, "no scheme", "http://www.cheap-pills.example.org/en/6", "http://river-stories.example.org/en/6?u=://b/c"]
+            "http://com", None, "no scheme", "http://www.livecasino.example.org/en/6", "http://river-stories.example.org/en/6?u=://b/c"]
     rows = [tuple(r)[1:4] + (r.verdict,) for r in url_filter.judge_addresses(
         spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()]
     assert rows == [
         ("www.example.com", "/en/1", "www.example.com/en/", "allow"), ("example.com", "/en/", "example.com/en/", "block"),
         ("a.example.com", "/fr/2", "com/", "allow"), ("shop.net", "/es/9", "net/es/", "block"), ("notcom", "/en/", None, "allow"),
         ("com", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
-        ("www.cheap-pills.example.org", "/en/6", None, "block"), ("river-stories.example.org", "/en/6", None, "allow")]
+        ("www.livecasino.example.org", "/en/6", None, "block"), ("river-stories.example.org", "/en/6", None, "allow")]
 
 
-def test_address_classifier_is_tried_on_names_it_did_not_learn():
-    # Host names made up to try the classifier on; they are those of the sample pages.
-    tried = {"free-bets", "cheap-pills", "adult-x", "spam-farm", "ads-track", "casino-win"}
-    assert not tried & {*url_filter.UNWANTED, *url_filter.WANTED}
+def test_address_classifier_on_names_it_did_not_learn(spark):
+    rows = url_filter.labelled_addresses(spark).collect()
+    right = Counter()
+    for fold in range(3):
+        learn, tried = ([r for i, r in enumerate(rows) if (i % 3 == fold) == held] for held in (False, True))
+        judged = url_filter.judge_addresses(spark.createDataFrame([(i, r.url) for i, r in enumerate(tried)], "page_id long, url string"),
+                                            spark.createDataFrame(learn, "url string, blocked boolean"), rules={})
+        right.update((tried[r.page_id].blocked, (r.verdict == "block") == tried[r.page_id].blocked) for r in judged.collect())
+    share = {kind: right[kind, True] / (right[kind, True] + right[kind, False]) for kind in (True, False)}
+    assert share[True] + share[False] > 1.1  # guessing gives 1
 
 
 def test_classifier_on_held_out_texts(spark):
@@ -277,7 +284,7 @@ def test_pipeline_stages_keep_columns_and_clean_texts(spark, docs, tmp_path):
     kept = defaultdict(set)
     now = docs
     for name, stage in corpus_pipeline.STAGES:
-        now = stage(spark, now, str(tmp_path)).cache()
+        now = session.materialize_once(stage(spark, now, str(tmp_path)))
         kept[name] = {r.doc_id for r in now.select("doc_id").collect()}
         if name != corpus_pipeline.STAGES[-1][0]:
             assert now.columns == docs.columns
