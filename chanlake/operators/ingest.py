@@ -6,7 +6,7 @@ without ``.json`` the channel. A file loads only as a whole: its content must be
 one JSON array of objects, each with keys ``id`` (a JSON integer) and ``date``
 (null, or ISO 8601 text with an offset naming a real instant); ``message`` must
 be a string and ``from_id``/``chat_id`` integers and ``media`` a boolean, each
-null or missing. Other keys are ignored.
+null or missing. Other keys are ignored; of a key that an object repeats, the last value counts.
 
 Validation runs per file with higher-order functions over the parsed array, so
 it needs no shuffle; a file holds at most one scrape of one channel. The merge
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.functions.calendar import utc_date
+from chanlake.operators.registry import block_list, without_blocked
 from chanlake.operators.sizing import anti_join_small, semi_join_small
 from chanlake.schemas import QUARANTINE, RAW_MESSAGES
 from chanlake.session import materialize_once
@@ -100,6 +101,9 @@ transform(
 """
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_landing(files: DataFrame) -> DataFrame:
     """One row per landing file with its parsed elements and verdict.
 
@@ -117,7 +121,7 @@ def parse_landing(files: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"a":'), content, F.lit("}"))
     arrays = landing_only(files).select(
         F.col("path").alias("file_path"), day_of("path").alias("day"), channel_of("path").alias("channel"),
-        F.col("modified_at"), content, F.from_json(wrapped, "a array<variant>", {"allowSingleQuotes": "false"})["a"].alias("_array"),
+        F.col("modified_at"), content, F.from_json(wrapped, "a array<variant>", _STRICT_JSON)["a"].alias("_array"),
         F.size(F.json_object_keys(wrapped)).alias("_keys"),
     )
     is_array = (
@@ -216,20 +220,25 @@ def new_messages(elements: DataFrame, stored: DataFrame, order: tuple[str, ...]
     return _fresh(_winners(elements, order, key), stored, key)
 
 
+def allowed(elements: DataFrame, table: ParquetTable) -> DataFrame:
+    """Elements of channels that are not taken down in the table's warehouse; every load goes through this."""
+    return without_blocked(elements, block_list(elements.sparkSession, table), F.col("channel"), F.col("chat_id"))
+
+
 def load_messages(elements: DataFrame, table: ParquetTable, at: dt.datetime | None = None,
                   order: tuple[str, ...] = ("file_path", "pos"), key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
     """Insert-if-absent merge of elements into the raw table; returns the rows inserted.
 
     Stored rows never change, even when offered again with new text. A new key
     takes the element that sorts first by ``order``. All rows of one load share
-    ``loaded_at``; a rerun inserts nothing. ``key``
+    ``loaded_at``; a rerun inserts nothing. Messages of channels taken down are left out. ``key``
     is ``("id",)`` by default; a table loaded with ``("channel", "id")`` must
     keep that key in every load.
     """
     spark = elements.sparkSession
     at = at or now_utc()
     stored = table.read(spark)
-    rows = _fresh(_winners(elements, order, key), stored, key).withColumn("loaded_at", F.lit(at).cast("timestamp"))
+    rows = _fresh(_winners(allowed(elements, table), order, key), stored, key).withColumn("loaded_at", F.lit(at).cast("timestamp"))
     rows = materialize_once(rows, "inserted")
     written = table.append(rows)
     log.info("load at %s: %d new messages", at.isoformat(), written)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +10,7 @@ from chanlake.functions.text import ascii_lower
 from chanlake.operators.components import connected_components
 from chanlake.operators.sizing import broadcast_if_small
 from chanlake.session import materialize_once
+from chanlake.sources.tables import ParquetTable
 
 
 def unify_channels(channels: DataFrame, messages: DataFrame) -> DataFrame:
@@ -44,6 +45,12 @@ def unify_channels(channels: DataFrame, messages: DataFrame) -> DataFrame:
 BLOCKED = T.StructType([T.StructField("name", T.StringType()), T.StructField("chat_id", T.LongType())])
 
 
+def block_list(spark: SparkSession, table: ParquetTable) -> DataFrame | None:
+    """The taken-down channels of the warehouse that ``table`` is in, kept beside it; None when there are none."""
+    listed = ParquetTable(f"{table.path.rstrip('/').rsplit('/', 1)[0]}/blocked_channels", BLOCKED)
+    return listed.appended(spark) if listed.exists(spark) else None
+
+
 def blocked_entries(channels: DataFrame, name: str) -> DataFrame:
     """What to block to take down channel ``name``: the name and every chat id the registry has for it."""
     wanted = ascii_lower(F.lit(name))

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chanlake import schemas
 from chanlake.functions.text import ascii_lower
 from chanlake.operators import enrich, ingest, marts, quality, registry, scrape, staging
 from chanlake.operators.detector import Detector
 from chanlake.operators.sizing import anti_join_small, broadcast_if_small, semi_join_small
 from chanlake.session import ARROW_BATCH, FILE_BATCH_ROWS, conf_scope, materialize_once
 from chanlake.sources.files import read_files, write_files
-from chanlake.sources.landing import read_landing_files
+from chanlake.sources.landing import export_versions, read_landing_files
 from chanlake.sources.tables import ParquetTable, Versions
 
 log = logging.getLogger(__name__)
@@ -32,12 +33,11 @@ MART_NAMES = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections
 
 
 def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
-                     at: dt.datetime | None = None, blocked: DataFrame | None = None) -> dict[str, DataFrame]:
+                     at: dt.datetime | None = None) -> dict[str, DataFrame]:
     """Load one scrape day's landing files into the raw table, idempotently.
 
     Creates the table when missing, quarantines invalid files with their
     reason, appends only new ids and logs the totals; the report has them per file.
-    Messages of ``blocked`` channels (see ``erase_channel``) are left out.
     Returns ``inserted``, ``rejected``, ``report`` and ``table`` (after the load).
     """
     spark = files.sparkSession
@@ -46,8 +46,7 @@ def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
     parsed = materialize_once(ingest.parse_landing(day_files))
     at = at or ingest.now_utc()
     rejected = ingest.quarantine_files(parsed, ingest.quarantine_table(table), f"day-{day}-{at.isoformat()}", at)
-    elements = registry.without_blocked(ingest.landing_elements(parsed), blocked, F.col("channel"), F.col("chat_id"))
-    inserted = ingest.load_messages(elements, table, at=at)
+    inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
     report = ingest.load_report(parsed, inserted_rows=inserted)
     report = materialize_once(report, "load-report")
     for r in report.groupBy("status").agg(F.count("*").alias("files"), F.sum("offered").alias("offered"),
@@ -83,7 +82,7 @@ def replay_daily_loads(files: DataFrame, table: ParquetTable, days: Iterable[dt.
     days = sorted(set(days))
     elements = ingest.landing_elements(ingest.parse_landing(files)).where(F.col("day").isin(days))
     order = ("day", "file_path", "pos")
-    winners = ingest.first_per_key(elements, order=order, keep=ingest.PAYLOAD + order)
+    winners = ingest.first_per_key(ingest.allowed(elements, table), order=order, keep=ingest.PAYLOAD + order)
     fresh = materialize_once(anti_join_small(winners, table.read(spark), ["id"]), "replay")
     per_day = {r["day"]: r["n"] for r in fresh.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
     columns = [c for c in ingest.RAW_COLUMNS if c != "loaded_at"]
@@ -119,48 +118,54 @@ def export_day(exports: DataFrame, landing_root: str, day: str,
     """Write one landing file per exported channel for ``day``, in place of all files of an earlier export.
 
     Each export goes to a folder of its own under ``<landing_root>/exports``; the day's current one is
-    the last that was completed (``current_export``). Returns the documents.
+    the last that was completed, and the only one that ``read_landing_files`` reads. Returns the documents.
     """
     spark = exports.sparkSession
     docs = materialize_once(scrape.export_documents(exports, folder, day), "export")
     target = f"{landing_root.rstrip('/')}/exports/{day}-{uuid.uuid4().hex[:12]}"
     write_files(docs, target)
-    Versions(f"{landing_root.rstrip('/')}/current_exports").publish(spark, day, target)
+    export_versions(landing_root).publish(spark, day, target)
     return docs
 
 
 def current_export(spark: SparkSession, landing_root: str, day: str) -> DataFrame:
     """The landing files of the day's last complete export."""
-    target = Versions(f"{landing_root.rstrip('/')}/current_exports").current(spark, day)
+    target = export_versions(landing_root).current(spark, day)
     if target is None:
         raise LookupError(f"no export of {day}")
     return read_landing_files(spark, target, base=target)
 
 
-def rekey_messages(raw: DataFrame, files: DataFrame, detections: DataFrame, messages: ParquetTable,
-                   keyed_detections: ParquetTable) -> DataFrame:
+def rekey_messages(raw: DataFrame, files: DataFrame, detections: DataFrame, warehouse: str) -> DataFrame:
     """Move the raw messages to the key (channel, id) and add those that another channel's id kept out.
 
-    The first run copies every stored message and its detections, which gain the message's channel.
-    Every run adds the messages of valid landing files that ``messages`` lacks, so a second one adds
-    nothing. Invalid files are quarantined. ``restored`` is true for an added message whose id
-    ``raw`` holds for another channel. Returns the messages with their number of ``detections``.
+    The first run copies every stored message and its detections, which gain the message's channel, to a new
+    folder that counts once both are complete: after a stopped run the next one copies again. Every run adds the
+    messages of valid landing files that are missing, so a second one adds nothing. Invalid files are
+    quarantined, and channels taken down in ``warehouse`` are left out. ``restored`` is true for an added message
+    whose id ``raw`` holds for another channel. Returns the messages with their number of ``detections``.
     """
-    spark = raw.sparkSession
+    spark, warehouse = raw.sparkSession, warehouse.rstrip("/")
+    versions, place = Versions(f"{warehouse}/current_tables"), ParquetTable(f"{warehouse}/keyed", schemas.KEYED_MESSAGES)
     parsed = materialize_once(ingest.parse_landing(files), "parsed")
-    ingest.quarantine_files(parsed, ingest.quarantine_table(messages), f"rekey-{uuid.uuid4().hex[:12]}")
-    started = messages.exists(spark)
-    held = messages.read(spark) if started else raw
-    new = materialize_once(ingest.new_messages(ingest.landing_elements(parsed), held, key=ingest.MESSAGE_KEY_PER_CHANNEL), "unkeyed")
+    ingest.quarantine_files(parsed, ingest.quarantine_table(place), f"rekey-{uuid.uuid4().hex[:12]}")
+    current = versions.current(spark, "keyed")
+    target = current or f"{warehouse}/keyed-{uuid.uuid4().hex[:12]}"
+    messages = ParquetTable(f"{target}/messages", schemas.KEYED_MESSAGES, cluster_by=("channel", "id"))
+    keyed = ParquetTable(f"{target}/detections", schemas.KEYED_DETECTIONS, cluster_by=("channel", "message_id"))
+    offered = ingest.allowed(ingest.landing_elements(parsed), place)
+    new = materialize_once(ingest.new_messages(offered, messages.read(spark) if current else raw, key=ingest.MESSAGE_KEY_PER_CHANNEL), "unkeyed")
     taken = semi_join_small(raw.select("id"), new.select("id"), ["id"]).distinct().withColumn("restored", F.lit(True))
     new = new.join(taken, "id", "left").withColumn("restored", F.coalesce("restored", F.lit(False))).withColumn(
         "loaded_at", F.lit(ingest.now_utc()).cast("timestamp"))
-    if not keyed_detections.exists(spark):
+    if current:
+        messages.append(new)
+    else:
         owners = raw.select(F.col("id").alias("message_id"), "channel")
-        keyed_detections.append(detections.join(owners, "message_id", "left"))
-    # The copy and the first additions are one append: a stopped run leaves no table behind.
-    messages.append(new if started else raw.withColumn("restored", F.lit(False)).unionByName(new))
-    counts = keyed_detections.read(spark).groupBy("channel", F.col("message_id").alias("id")).agg(F.count("*").alias("detections"))
+        keyed.append(detections.join(owners, "message_id", "left"))
+        messages.append(raw.withColumn("restored", F.lit(False)).unionByName(new))
+        versions.publish(spark, "keyed", target)
+    counts = keyed.read(spark).groupBy("channel", F.col("message_id").alias("id")).agg(F.count("*").alias("detections"))
     return messages.read(spark).join(counts, ["channel", "id"], "left").withColumn(
         "detections", F.coalesce("detections", F.lit(0)).cast("long"))
 
@@ -179,36 +184,40 @@ ERASED = "table_name string, removed long, kept long"
 
 
 def erase_channel(tables: dict[str, DataFrame], name: str, target: str) -> DataFrame:
-    """Write all tables without a channel to the new folder ``target``, and block it in later runs.
-
-    ``tables`` holds channels, message_exports, landing_files, raw_messages, image_files and
-    image_detections. The name is compared ignoring ASCII case; messages also go by the chat ids that
-    the registry has for it, landing files by a name starting with it and a full stop, photos by their
-    folder, detections by their message. ``<target>/blocked_channels`` is what ``scrape_day`` and
-    ``load_landing_day`` take as ``blocked``. Returns the rows removed and kept per table.
+    """Write tables without a channel to the new warehouse folder ``target``, and block it there for good.
+
+    ``tables`` holds channels, raw_messages and any of message_exports, landing_files, image_files,
+    image_detections and the blocked_channels of earlier takedowns. The name is compared ignoring ASCII case;
+    messages also go by the chat ids that the registry has for it, landing files by a name starting with it and
+    a full stop, photos by their folder, detections by their message. Every load into the raw messages of
+    ``target`` reads ``<target>/blocked_channels`` and leaves those channels out. Returns the rows removed and
+    kept per table.
     """
     spark = tables["channels"].sparkSession
     target = target.rstrip("/")
-    blocked = _write(registry.blocked_entries(tables["channels"], name), f"{target}/blocked_channels")
+    entries = registry.blocked_entries(tables["channels"], name)
+    if "blocked_channels" in tables:
+        entries = entries.unionByName(tables["blocked_channels"]).distinct()
+    blocked = _write(entries, f"{target}/blocked_channels")
     wanted = ascii_lower(F.lit(name))
     file_name = ascii_lower(F.regexp_extract("path", r"([^/]*)$", 1))
     raw = registry.mark_blocked(tables["raw_messages"], blocked, F.col("channel"), F.col("chat_id"))
     gone = raw.where("_blocked").select(F.col("id").alias("message_id")).distinct().withColumn("_hit", F.lit(True))
     marked = {
-        "channels": registry.mark_blocked(tables["channels"], blocked, F.col("channel")),
-        "message_exports": registry.mark_blocked(tables["message_exports"], blocked, F.col("channel"), F.col("chat")["id"]),
-        "landing_files": tables["landing_files"].withColumn("_blocked", F.startswith(file_name, F.concat(wanted, F.lit(".")))),
-        "raw_messages": raw,
-        "image_files": tables["image_files"].withColumn(
-            "_blocked", ascii_lower(F.regexp_extract("path", r"([^/]+)/[^/]*$", 1)) == wanted),
-        "image_detections": tables["image_detections"].join(broadcast_if_small(gone), "message_id", "left").withColumn(
-            "_blocked", F.col("_hit").isNotNull()),
+        "channels": lambda t: registry.mark_blocked(t, blocked, F.col("channel")),
+        "message_exports": lambda t: registry.mark_blocked(t, blocked, F.col("channel"), F.col("chat")["id"]),
+        "landing_files": lambda t: t.withColumn("_blocked", F.startswith(file_name, F.concat(wanted, F.lit(".")))),
+        "raw_messages": lambda t: raw,
+        "image_files": lambda t: t.withColumn("_blocked", ascii_lower(F.regexp_extract("path", r"([^/]+)/[^/]*$", 1)) == wanted),
+        "image_detections": lambda t: t.join(broadcast_if_small(gone), "message_id", "left").withColumn("_blocked", F.col("_hit").isNotNull()),
     }
     counts = []
-    for table, rows in marked.items():
+    for table, mark in marked.items():
+        if table not in tables:
+            continue
         seen = Observation()
         out = F.coalesce("_blocked", F.lit(False))
-        rows = rows.observe(seen, F.count("*").alias("rows"), F.count_if(out).alias("removed"))
+        rows = mark(tables[table]).observe(seen, F.count("*").alias("rows"), F.count_if(out).alias("removed"))
         rows.where(~out).select(*tables[table].columns).write.parquet(f"{target}/{table}")
         removed = int(seen.get.get("removed") or 0)
         counts.append((table, removed, int(seen.get.get("rows") or 0) - removed))
@@ -363,13 +372,14 @@ def scrape_and_refresh(exports: DataFrame, channels: DataFrame, landing_root: st
                        folder: str = "data/raw/telegram_messages") -> DataFrame:
     """The full daily run: scrape, load what landed, scan new photos, rebuild the marts, run the 24 checks.
 
+    Channels taken down in the warehouse are not scraped.
     The load opens the files that the scrape wrote, ``<landing_root>/<folder>/<day>/<channel>.json``.
     Returns one row per step attempted, as ``run_daily`` does.
     """
     spark, steps, landed = exports.sparkSession, Steps(), []
 
     def scrape_files():
-        landed.append(scrape_day(exports, channels, landing_root, day, folder))
+        landed.append(scrape_day(exports, channels, landing_root, day, folder, blocked=registry.block_list(spark, store.raw)))
         return landed[0].count(), None
 
     def load():

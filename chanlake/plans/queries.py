@@ -478,11 +478,8 @@ def message_history(spark: SparkSession, root: str) -> DataFrame:
 
 def rekey_messages(spark: SparkSession, root: str) -> DataFrame:
     """The raw messages under the key (channel, id), with messages restored from the landing files."""
-    target = session.run_folder(spark, "rekey")
-    rows = jobs.rekey_messages(
-        table(spark, root, "raw_messages"), table(spark, root, "landing_files"), table(spark, root, "image_detections"),
-        ParquetTable(f"{target}/messages", schemas.KEYED_MESSAGES, cluster_by=("channel", "id")),
-        ParquetTable(f"{target}/detections", schemas.KEYED_DETECTIONS, cluster_by=("channel", "message_id")))
+    rows = jobs.rekey_messages(table(spark, root, "raw_messages"), table(spark, root, "landing_files"),
+                               table(spark, root, "image_detections"), session.run_folder(spark, "rekey"))
     return rows.select("channel", "id", "date", "message", "from_id", "chat_id", "media", "file_path", "restored", "detections")
 
 

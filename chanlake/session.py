@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-from contextlib import contextmanager
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results or a sound plan.
 #  - UTC session zone: day boundaries and stamps are defined in UTC.
+#  - Repeated keys of a JSON object: the last value counts, as in most JSON readers.
 #  - AQE with skew-join splitting: hot channels or message ids must not pin one task.
 #  - windowGroupLimitThreshold: lets "newest n per channel" (n up to 1,500) be
 #    cut per map partition before the shuffle, so a hot channel ships at most
 #    n rows per partition instead of its whole history.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
@@ -82,6 +85,27 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/chanlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders that materialize_once has written inside the innermost scratch_scope.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Delete what ``materialize_once`` writes inside the block when the block ends, also after a failure.
+
+    For whole jobs whose results are in tables: a DataFrame made inside the block can't be read after it.
+    """
+    written: list[str] = []
+    token = _WRITTEN.set(written)
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(token)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize_once(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once into Parquet under the checkpoint root and return a DataFrame over those files.
 
@@ -92,5 +116,7 @@ def materialize_once(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    if (written := _WRITTEN.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -8,14 +8,13 @@ batch or as a stream of arriving files.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlake.schemas import LANDING_FILES
+from chanlake.sources.tables import Versions
 
 
 # The fixed schema of Spark's binaryFile source (streams must state it).
@@ -57,34 +56,34 @@ def _binary_rows(df: DataFrame, base: str | None) -> DataFrame:
     )
 
 
-# Folders between the landing root and a day's folder that are looked for before the whole root is listed.
-DAY_DEPTHS = range(5)
+def export_versions(root: str) -> Versions:
+    """Which folder under ``<root>/exports`` holds each day's last complete export."""
+    return Versions(f"{root.rstrip('/')}/current_exports")
 
 
-def read_landing_files(spark: SparkSession, root: str, base: str | None = None, day: str | None = None) -> DataFrame:
+def read_landing_files(spark: SparkSession, root: str, base: str | None = None, day: str | None = None,
+                       depth: int | None = None) -> DataFrame:
     """Files under a landing root as landing rows: all of them, or only one scrape day's.
 
-    With ``day`` only folders of that name are listed and read, at any depth, so a
-    daily load touches one day of files, not the whole history. A day without a
-    folder is empty; a missing root is an error. ``base`` is
-    stripped from the paths, so that ``file_path`` keeps a stable relative form
-    such as ``landing/w000/telegram_messages/2025-12-15/shop.json``. Which files
-    are landing files is decided by the loaders, not here.
+    With ``day`` only files in folders of that name are read, at any depth; the other files are listed but not
+    opened. Where the day's folders all lie ``depth`` folders below the root (0: directly), giving it saves
+    listing the rest; a day that isn't there is an error then. Exports that a later one replaced, or that were
+    never completed, are left out. ``base`` is stripped from the paths, so that ``file_path`` keeps a stable
+    relative form such as ``landing/w000/telegram_messages/2025-12-15/shop.json``. Which files are landing files
+    is decided by the loaders, not here.
     """
     reader = spark.read.format("binaryFile")
-    if day is None:
+    if day is None or depth is None:
         df = reader.option("recursiveFileLookup", "true").load(root)
     else:
-        found = []
-        for depth in DAY_DEPTHS:
-            try:
-                found.append(reader.load(f"{root.rstrip('/')}/{'*/' * depth}{day}/*"))
-            except AnalysisException:  # no such folder at this depth
-                continue
-        if found:
-            df = reduce(DataFrame.unionByName, found)
-        else:
-            df = reader.option("recursiveFileLookup", "true").load(root).where(F.col("path").contains(f"/{day}/"))
+        df = reader.load(f"{root.rstrip('/')}/{'*/' * depth}{day}/*")
+    # Conditions on the file's metadata alone pick the files before any is opened.
+    place = _relative(F.col("_metadata.file_path"), root)
+    if day is not None:
+        df = df.where(F.concat(F.lit("/"), place).contains(f"/{day}/"))
+    current = [folder.rstrip("/").rsplit("/", 1)[1] for folder in export_versions(root).all_current(spark).values()]
+    export = F.regexp_extract(place, "^exports/([^/]+)/", 1)
+    df = df.where((export == "") | export.isin(current))
     return _binary_rows(df, base).select(*LANDING_FILES.fieldNames())
 
 

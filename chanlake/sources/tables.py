@@ -111,11 +111,17 @@ class Versions:
         row = spark.createDataFrame([(name, folder)], "name string, folder string").withColumn("at", F.current_timestamp())
         ParquetTable(self.path, VERSIONS).append(row)
 
+    def all_current(self, spark: SparkSession) -> dict[str, str]:
+        """The folder published last for each name. Reading creates nothing."""
+        table = ParquetTable(self.path, VERSIONS)
+        if not table.exists(spark):
+            return {}
+        last = table.appended(spark).groupBy("name").agg(F.max(F.struct("at", "folder"))["folder"].alias("folder"))
+        return {r["name"]: r["folder"] for r in last.collect()}
+
     def current(self, spark: SparkSession, name: str) -> str | None:
         """The folder published last for ``name``; None when there is none."""
-        last = ParquetTable(self.path, VERSIONS).read(spark).where(F.col("name") == name).agg(
-            F.max(F.struct("at", "folder"))["folder"]).first()
-        return last[0]
+        return self.all_current(spark).get(name)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:

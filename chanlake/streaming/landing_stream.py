@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chanlake.operators import ingest
-from chanlake.session import materialize_once
+from chanlake.session import materialize_once, scratch_scope
 from chanlake.sources.tables import ParquetTable
 
 ARRIVAL_ORDER = ("modified_at", "file_path", "pos")
@@ -32,10 +32,11 @@ ARRIVAL_ORDER = ("modified_at", "file_path", "pos")
 
 def merge_batch(batch: DataFrame, batch_id: int, table: ParquetTable, quarantine: ParquetTable) -> None:
     """Validate one micro-batch of landing rows and merge it into the raw table."""
-    parsed = materialize_once(ingest.parse_landing(batch), "parsed-batch")
-    ingest.quarantine_files(parsed, quarantine, f"stream-batch-{batch_id}")
-    # The loader logs the rows it inserted, counted while writing.
-    ingest.load_messages(ingest.landing_elements(parsed), table, order=ARRIVAL_ORDER)
+    with scratch_scope(batch.sparkSession):
+        parsed = materialize_once(ingest.parse_landing(batch), "parsed-batch")
+        ingest.quarantine_files(parsed, quarantine, f"stream-batch-{batch_id}")
+        # The loader logs the rows it inserted, counted while writing.
+        ingest.load_messages(ingest.landing_elements(parsed), table, order=ARRIVAL_ORDER)
 
 
 def stream_load_landing(stream: DataFrame, table: ParquetTable, checkpoint: str,

@@ -13,10 +13,12 @@ import regex
 from pyspark.sql import functions as F
 
 from chanlake import schemas
-from chanlake.operators import adverts, history, registry, word_index
+from chanlake.operators import adverts, history, ingest, registry, word_index
 from chanlake.plans import jobs, queries as q
 from chanlake.session import run_folder
+from chanlake.sources.landing import read_landing_files
 from chanlake.sources.tables import ParquetTable
+from chanlake.streaming.landing_stream import stream_load_landing
 from tests import brute
 from tests.conftest import data_dir, sort_key, spark_rows
 
@@ -129,14 +131,47 @@ def test_rekey_messages(spark, name):
     same(spark_rows(q.rekey_messages(spark, folder(name)).select("channel", "id", "file_path", "restored", "detections")), want)
 
 
-def test_rekeying_twice_changes_nothing(spark):
+def test_rekeying_again_changes_nothing_and_survives_a_stopped_run(spark):
     raw, files, detections = (q.table(spark, folder("sf0.001"), n) for n in ("raw_messages", "landing_files", "image_detections"))
-    target = run_folder(spark, "test-rekey")
-    messages = ParquetTable(f"{target}/messages", schemas.KEYED_MESSAGES)
-    keyed = ParquetTable(f"{target}/detections", schemas.KEYED_DETECTIONS)
-    once = spark_rows(jobs.rekey_messages(raw, files, detections, messages, keyed))
-    same(spark_rows(jobs.rekey_messages(raw, files, detections, messages, keyed)), once)
-    assert keyed.read(spark).count() == detections.count()
+    warehouse = run_folder(spark, "test-rekey")
+    # What a run leaves that stops while it copies: some rows in a folder that was never completed.
+    for part in ("messages", "keyed-stopped/messages", "keyed-stopped/detections"):
+        raw.limit(3).write.parquet(f"{warehouse}/{part}")
+    once = spark_rows(jobs.rekey_messages(raw, files, detections, warehouse))
+    assert len(once) > raw.count()
+    same(spark_rows(jobs.rekey_messages(raw, files, detections, warehouse)), once)
+    assert sum(row[-1] for row in once) >= detections.join(raw.withColumnRenamed("id", "message_id"), "message_id", "left_semi").count()
+
+
+def test_no_load_brings_an_erased_channel_back(spark, tmp_path):
+    t = {n: q.table(spark, folder("sf0.01"), n) for n in ("channels", "raw_messages", "landing_files", "image_detections")}
+    shop = ingest.landing_elements(ingest.parse_landing(t["landing_files"])).groupBy("channel").count().orderBy(F.desc("count")).first()[0]
+    other = t["channels"].where(F.lower("channel") != shop.lower()).first()["channel"]
+    files = t["landing_files"].where(ingest.channel_of("path").isin(shop, other))
+    days = [r[0] for r in files.select(ingest.day_of("path")).dropna().distinct().collect()]
+
+    def stream(table):
+        files.write.parquet(f"{tmp_path}/arrivals")
+        source = spark.readStream.schema(schemas.LANDING_FILES).parquet(f"{tmp_path}/arrivals")
+        stream_load_landing(source, table, f"{tmp_path}/checkpoint").awaitTermination()
+
+    loads = {
+        "day": lambda table: [jobs.load_landing_day(files, table, day) for day in days[:2]],
+        "backfill": lambda table: jobs.backfill_landing(files, table),
+        "replay": lambda table: jobs.replay_daily_loads(files, table, days[:2]),
+        "stream": stream,
+    }
+    for name, load in loads.items():
+        target = run_folder(spark, f"test-erase-{name}")
+        # Two takedowns, one after the other: the second keeps the first one's list.
+        jobs.erase_channel({"channels": t["channels"], "raw_messages": t["raw_messages"].where("false")}, shop, f"{target}-first")
+        first = {n: spark.read.parquet(f"{target}-first/{n}") for n in ("channels", "raw_messages", "blocked_channels")}
+        jobs.erase_channel(first, "Nobody", target)
+        table = ParquetTable(f"{target}/raw_messages", schemas.RAW_MESSAGES)
+        load(table)
+        assert not table.read(spark).where(F.lower("channel") == shop.lower()).count(), name
+    keyed = jobs.rekey_messages(table.read(spark), files, t["image_detections"], target)
+    assert not keyed.where(F.lower("channel") == shop.lower()).count()
 
 
 @FOLDERS
@@ -236,6 +271,11 @@ def test_an_export_replaces_the_whole_day(spark):
     assert jobs.current_export(spark, root, "2026-01-01").count() == first.count() > 1
     one = jobs.export_day(exports.where(F.col("channel") == first.first()["channel"]), root, "2026-01-01")
     same(spark_rows(jobs.current_export(spark, root, "2026-01-01").select("path", "content")), spark_rows(one.select("path", "content")))
+    # Readers of the whole landing root see the same, beside files that no export wrote.
+    jobs.scrape_day(exports, q.table(spark, folder("sf0.001"), "channels"), root, "2026-01-02")
+    assert [r.content for r in read_landing_files(spark, root, day="2026-01-01").collect()] == [r.content for r in one.collect()]
+    everything = read_landing_files(spark, root).where("path like '%.json'")
+    assert everything.where("path like '%/2026-01-01/%'").count() == 1 < everything.count()
 
 
 def test_a_compacted_table_keeps_channels_apart(spark):

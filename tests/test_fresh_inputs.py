@@ -35,6 +35,9 @@ def landing(spark, *contents):
     (json.dumps(['{"id": 1, "date": null}']), "missing_key"),
     ('[{"id": "x", "date": null}]', "bad_value"),
     ("{}", "not_json_array"),
+    ('[{"id": 1, "date": null, "views": NaN}]', "not_json_array"),
+    ('[{"id": "x", "date": null, "id": 1}]', None),
+    ('[{"id": 1, "date": null, "id": "x"}]', "bad_value"),
     ("[]", None),
 ])
 def test_content_must_be_one_array_of_objects(spark, content, reason):
@@ -47,6 +50,7 @@ def test_new_files_are_seen_in_the_same_session(spark, tmp_path):
         folder.mkdir(exist_ok=True)
         (folder / f"{name}.json").write_text(json.dumps([{"id": id_, "date": None}]))
 
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     table = ParquetTable(f"{tmp_path}/raw", schemas.RAW_MESSAGES).ensure(spark)
     write("a", 1)
     read = lambda: ingest.parse_landing(read_landing_files(spark, str(tmp_path), day="2025-12-01"))
@@ -54,7 +58,7 @@ def test_new_files_are_seen_in_the_same_session(spark, tmp_path):
     write("b", 2)
     assert sorted(r.id for r in ingest.load_messages(ingest.landing_elements(read()), table).collect()) == [1, 2]
     assert ingest.load_messages(ingest.landing_elements(read()), table).count() == 0
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
 def test_registry_changes_are_seen_in_the_same_session(spark, tmp_path):
@@ -70,11 +74,15 @@ def test_registry_changes_are_seen_in_the_same_session(spark, tmp_path):
 
 
 def test_a_day_is_found_at_any_depth(spark, tmp_path):
-    for folder in ("2025-12-01", "w1/2025-12-01", "a/b/c/d/e/f/2025-12-02"):
+    for folder in ("2025-12-01", "w1/2025-12-01", "1/2/3/4/5/2025-12-01", "a/b/c/d/e/f/2025-12-02"):
         os.makedirs(tmp_path / folder)
         (tmp_path / folder / "shop.json").write_text(GOOD)
     count = lambda day: read_landing_files(spark, str(tmp_path), day=day).count()
-    assert (count("2025-12-01"), count("2025-12-02"), count("2025-12-03")) == (2, 1, 0)
+    assert (count("2025-12-01"), count("2025-12-02"), count("2025-12-03")) == (3, 1, 0)
+    at_one = lambda day: read_landing_files(spark, str(tmp_path), day=day, depth=1).count()
+    assert at_one("2025-12-01") == 1
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        at_one("2025-12-02")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_landing_files(spark, f"{tmp_path}/missing", day="2025-12-01").count()
 
