@@ -220,13 +220,15 @@ def cached_detection(resolved: DataFrame, images: DataFrame, model_factory: Call
 
 def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels: DataFrame,
                   model_factory: Callable[[], Detector], at: dt.datetime | None = None,
-                  photo_base: str | None = None, cache: ParquetTable | None = None) -> dict[str, DataFrame]:
+                  photo_base: str | None = None, cache: ParquetTable | None = None,
+                  pending: DataFrame | None = None) -> dict[str, DataFrame]:
     """The enrichment job: pending media, photos, detector once per photo, new detections appended.
 
     ``images`` supplies the photo paths (its bytes are only read when
     ``photo_base`` is None); with ``photo_base`` the photos are opened by path
     under that folder inside the tasks. With ``cache`` (a table of detector
-    outputs) photos inferred by an earlier run are not inferred again.
+    outputs) photos inferred by an earlier run are not inferred again. ``pending``
+    is the work list where one is kept (``MediaQueue``); else it is found anew.
 
     Returns ``report`` (per pending message), ``inserted`` (rows added) and
     ``detections`` (the table after the run). Missing and unreadable photos
@@ -234,8 +236,8 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
     run adds nothing.
     """
     spark = raw.sparkSession
-    stored = table.read(spark)
-    pending = pending_media(raw, stored)
+    if pending is None:
+        pending = pending_media(raw, table.read(spark))
     resolved = materialize_once(resolve_images(pending, images))
     log.info("%d pending media messages have no photo file", resolved.where(F.col("image_path").isNull()).count())
     found = resolved.where(F.col("image_path").isNotNull())

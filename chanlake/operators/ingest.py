@@ -29,6 +29,7 @@ from chanlake.operators.registry import block_list, without_blocked
 from chanlake.operators.sizing import anti_join_small, semi_join_small
 from chanlake.schemas import QUARANTINE, RAW_MESSAGES
 from chanlake.session import materialize_once
+from chanlake.sources.indexes import KeyIndex
 from chanlake.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -226,19 +227,28 @@ def allowed(elements: DataFrame, table: ParquetTable) -> DataFrame:
 
 
 def load_messages(elements: DataFrame, table: ParquetTable, at: dt.datetime | None = None,
-                  order: tuple[str, ...] = ("file_path", "pos"), key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
+                  order: tuple[str, ...] = ("file_path", "pos"), key: tuple[str, ...] = MESSAGE_KEY,
+                  index: KeyIndex | None = None) -> DataFrame:
     """Insert-if-absent merge of elements into the raw table; returns the rows inserted.
 
     Stored rows never change, even when offered again with new text. A new key
     takes the element that sorts first by ``order``. All rows of one load share
     ``loaded_at``; a rerun inserts nothing. Messages of channels taken down are left out. ``key``
     is ``("id",)`` by default; a table loaded with ``("channel", "id")`` must
-    keep that key in every load.
+    keep that key in every load. With ``index``, an index of the table's ids, only
+    the stored ids near the offered ones are read, not those of the whole table.
     """
     spark = elements.sparkSession
     at = at or now_utc()
-    stored = table.read(spark)
-    rows = _fresh(_winners(allowed(elements, table), order, key), stored, key).withColumn("loaded_at", F.lit(at).cast("timestamp"))
+    winners = _winners(allowed(elements, table), order, key)
+    if index is None:
+        stored = table.read(spark)
+    elif key == (index.column,):
+        winners = materialize_once(winners, "offered")
+        stored = index.near(winners)
+    else:
+        raise ValueError(f"the index is on {index.column}, the table's key is {key}")
+    rows = _fresh(winners, stored, key).withColumn("loaded_at", F.lit(at).cast("timestamp"))
     rows = materialize_once(rows, "inserted")
     written = table.append(rows)
     log.info("load at %s: %d new messages", at.isoformat(), written)

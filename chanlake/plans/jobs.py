@@ -21,9 +21,11 @@ from chanlake import schemas
 from chanlake.functions.text import ascii_lower
 from chanlake.operators import enrich, ingest, marts, quality, registry, scrape, staging
 from chanlake.operators.detector import Detector
+from chanlake.operators.media_queue import MediaQueue
 from chanlake.operators.sizing import anti_join_small, broadcast_if_small, semi_join_small
 from chanlake.session import ARROW_BATCH, FILE_BATCH_ROWS, conf_scope, materialize_once
 from chanlake.sources.files import read_files, write_files
+from chanlake.sources.indexes import KeyIndex
 from chanlake.sources.landing import export_versions, read_landing_files
 from chanlake.sources.tables import ParquetTable, Versions
 
@@ -33,11 +35,12 @@ MART_NAMES = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections
 
 
 def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
-                     at: dt.datetime | None = None) -> dict[str, DataFrame]:
+                     at: dt.datetime | None = None, index: KeyIndex | None = None) -> dict[str, DataFrame]:
     """Load one scrape day's landing files into the raw table, idempotently.
 
     Creates the table when missing, quarantines invalid files with their
     reason, appends only new ids and logs the totals; the report has them per file.
+    With ``index``, an index of the table's ids, the load doesn't read all of them.
     Returns ``inserted``, ``rejected``, ``report`` and ``table`` (after the load).
     """
     spark = files.sparkSession
@@ -46,7 +49,7 @@ def load_landing_day(files: DataFrame, table: ParquetTable, day: dt.date | str,
     parsed = materialize_once(ingest.parse_landing(day_files))
     at = at or ingest.now_utc()
     rejected = ingest.quarantine_files(parsed, ingest.quarantine_table(table), f"day-{day}-{at.isoformat()}", at)
-    inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at)
+    inserted = ingest.load_messages(ingest.landing_elements(parsed), table, at=at, index=index)
     report = ingest.load_report(parsed, inserted_rows=inserted)
     report = materialize_once(report, "load-report")
     for r in report.groupBy("status").agg(F.count("*").alias("files"), F.sum("offered").alias("offered"),
@@ -309,7 +312,10 @@ class Steps:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """What the daily runs share: the two growing tables, the photos, their detector and the marts' folder."""
+    """What the daily runs share: the two growing tables, the photos, their detector and the marts' folder.
+
+    ``index`` (of the raw ids) and ``queue`` (of pending media) let a run look only at what is new.
+    """
 
     raw: ParquetTable
     detections: ParquetTable
@@ -319,19 +325,22 @@ class Warehouse:
     marts: str
     detector_cache: ParquetTable | None = None
     photo_base: str | None = None
+    index: KeyIndex | None = None
+    queue: MediaQueue | None = None
 
     def enrich(self) -> tuple[int, str]:
         """Scan pending photos. What became of each message, missing photos included, is kept under ``<marts>/enrichment``."""
         raw = self.raw.ensure(self.images.sparkSession).read(self.images.sparkSession)
         out = enrich.enrich_images(raw, self.detections, self.images, self.labels, self.model_factory,
-                                   photo_base=self.photo_base, cache=self.detector_cache)
+                                   photo_base=self.photo_base, cache=self.detector_cache,
+                                   pending=self.queue.update(self.images.sparkSession) if self.queue else None)
         report = f"{self.marts.rstrip('/')}/enrichment/{uuid.uuid4().hex[:12]}"
         missing = _write(out["report"], report).where(F.col("status") == enrich.STATUS_MISSING).count()
         return out["inserted"].count(), f"{missing} messages without a photo, listed in {report}"
 
     def load(self, files: DataFrame, day: dt.date | str) -> tuple[int, str]:
         """Load one day's landing files."""
-        out = load_landing_day(files, self.raw, day)
+        out = load_landing_day(files, self.raw, day, index=self.index)
         return out["inserted"].count(), f"{out['rejected'].count()} files rejected"
 
     def build_and_check(self, steps: Steps) -> None:
