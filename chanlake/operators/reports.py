@@ -20,12 +20,12 @@ from chanlake.operators.staging import drop_empty_messages
 MAX_LIMIT = 100
 
 
-def _check_limit(limit: int) -> None:
+def check_limit(limit: int) -> None:
     if not isinstance(limit, int) or isinstance(limit, bool) or not 1 <= limit <= MAX_LIMIT:
         raise ValueError(f"limit must be an integer from 1 to {MAX_LIMIT}, got {limit!r}")
 
 
-def _check_query(query: str) -> None:
+def check_query(query: str) -> None:
     if not isinstance(query, str) or not 2 <= len(query) <= 100:
         raise ValueError("query must be 2 to 100 characters")
 
@@ -38,7 +38,7 @@ def product_counts(detections: DataFrame) -> DataFrame:
 
 def top_products(detections: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` object classes detected most often; ties by product in binary order."""
-    _check_limit(limit)
+    check_limit(limit)
     return product_counts(detections).orderBy(F.col("mentions").desc(), F.col("product").asc()).limit(limit)
 
 
@@ -119,8 +119,8 @@ def search_messages(raw: DataFrame, query: str, limit: int = 20, literal: bool =
     the next character; with ``literal`` every character stands for itself.
     Ordered by date descending with NULL dates first, then id descending.
     """
-    _check_query(query)
-    _check_limit(limit)
+    check_query(query)
+    check_limit(limit)
     hits = raw.where(keyword_match("message", query, literal=literal))
     top = hits.orderBy(F.col("date").desc_nulls_first(), F.col("id").desc()).limit(limit)
     return top.select(F.col("id").alias("message_id"), "channel", F.col("message").alias("text"), "date")

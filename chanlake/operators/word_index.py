@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlake.functions.text import composed
+from chanlake.operators.reports import check_limit, check_query
+from chanlake.operators.sizing import semi_join_small
 from chanlake.session import materialize_once
 from chanlake.sources.tables import ParquetTable
 
@@ -64,3 +66,25 @@ def find_word(spark: SparkSession, path: str, word: str) -> DataFrame:
     """(message_id, occurrences) of the messages with one word, given in lower case and normal form C."""
     rows = ParquetTable(path, SCHEMA).appended(spark)
     return rows.where((F.col("part") == _part(F.lit(word))) & (F.col("word") == word)).select("message_id", "occurrences")
+
+
+def search_by_words(messages: DataFrame, path: str, query: str, limit: int = 20) -> DataFrame:
+    """The newest messages that contain all words of ``query``, found through the index at ``path``.
+
+    Messages that the index lacks are added first. Case, order, repeats and the normal form of letters don't
+    matter; parts of words don't match, and a query without words matches nothing. Ordered by date descending
+    with NULL dates first, then id descending. The texts read are those of the rows returned.
+    """
+    check_query(query)
+    check_limit(limit)
+    spark = messages.sparkSession
+    update_index(messages, path)
+    asked = message_words(spark.createDataFrame([(0, query)], "id long, message string"))
+    words = {r["word"]: r["part"] for r in asked.select("word", _part(F.col("word")).alias("part")).collect()}
+    rows = ParquetTable(path, SCHEMA).appended(spark).where(F.col("part").isin([*words.values()]) & F.col("word").isin([*words]))
+    hits = rows.groupBy("message_id").agg(F.count_distinct("word").alias("n")).where(F.col("n") == len(words))
+    newest = (F.col("date").desc_nulls_first(), F.col("id").desc())
+    dated = semi_join_small(messages.select("id", "date"), hits.select(F.col("message_id").alias("id")), ["id"])
+    ids = [r["id"] for r in dated.orderBy(*newest).limit(limit).collect()]
+    found = messages.where(F.col("id").isin(ids)).orderBy(*newest).limit(limit)
+    return found.select(F.col("id").alias("message_id"), "channel", F.col("message").alias("text"), "date")

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from chanlake import schemas, session
 from chanlake.functions import calendar as cal
 from chanlake.functions import text as txt
-from chanlake.operators import adverts, enrich, history, ingest, marts, quality, registry, reports, scrape, staging, word_index
+from chanlake.operators import adverts, enrich, history, ingest, letter_index, marts, quality, registry, reports, scrape, staging, word_index
 from chanlake.operators.detector import ByteSignatureDetector
+from chanlake.operators.media_queue import MediaQueue
 from chanlake.plans import jobs
+from chanlake.plans.star import refresh_star_schema as refresh_star
 from chanlake.session import materialize_once
 from chanlake.sources.images import is_image_path
 from chanlake.sources.images import scan_images as _scan_images
@@ -470,6 +472,39 @@ def build_search_index(spark: SparkSession, root: str) -> DataFrame:
     return word_index.read_index(spark, path)
 
 
+def search_by_words(spark: SparkSession, root: str, query: str = "Syrup, VITAMIN", limit: int = 20) -> DataFrame:
+    """The newest messages with all words of a query, through a word index in a new run folder."""
+    return word_index.search_by_words(table(spark, root, "raw_messages"), session.run_folder(spark, "word-index"), query, limit)
+
+
+def search_messages_indexed(spark: SparkSession, root: str, query: str = "vitamin", limit: int = 20) -> DataFrame:
+    """The keyword search through an index of three-letter runs in a new run folder; equal to ``search_messages``."""
+    index = letter_index.letter_index(seeded(spark, root, "raw_messages", "letters"), session.run_folder(spark, "letter-index"))
+    index.update(spark)
+    return letter_index.search_messages(spark, index, query, limit)
+
+
+def queue_pending_media(spark: SparkSession, root: str, day: str = DEFAULT_LOAD_DAY) -> DataFrame:
+    """The kept work list of pending media, after a day's load brought new messages."""
+    raw, detections = (seeded(spark, root, name, "queue") for name in ("raw_messages", "image_detections"))
+    queue = MediaQueue(raw, detections, session.run_folder(spark, "media-queue"))
+    queue.update(spark)
+    jobs.load_landing_day(table(spark, root, "landing_files"), raw, day)
+    return queue.update(spark)
+
+
+def refresh_star_schema(spark: SparkSession, root: str, built: str = "2025-01-01") -> DataFrame:
+    """The message fact after a first build from rows stored before ``built`` and a refresh with all later ones."""
+    raw, detections = table(spark, root, "raw_messages"), table(spark, root, "image_detections")
+    warehouse = session.run_folder(spark, "refresh-star")
+    before = lambda stamp: F.coalesce(F.col(stamp) < F.lit(built).cast("timestamp"), F.lit(True))
+    refresh_star(raw.where(before("loaded_at")), detections.where(before("detected_at")), warehouse)
+    star = refresh_star(raw, detections, warehouse)["star"]
+    counts = star.read("fct_image_detections").groupBy("message_id").agg(F.count("*").alias("detections"))
+    return star.read("fct_messages").select("message_id", "channel_id", "date_id").join(counts, "message_id", "left").withColumn(
+        "detections", F.coalesce("detections", F.lit(0)).cast("long"))
+
+
 def message_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of every message's text, written once."""
     elements = ingest.landing_elements(_parsed(spark, root))
