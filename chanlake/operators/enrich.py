@@ -14,6 +14,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
+from pyspark.resource import ExecutorResourceRequests, ResourceProfile, ResourceProfileBuilder, TaskResourceRequests
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,9 +115,24 @@ def photos_from_storage(resolved: DataFrame, base: str) -> DataFrame:
     return read_files(wanted.repartition(slots, "path"), base)
 
 
-def detect_objects(photos: DataFrame, model_factory: Callable[[], Detector]) -> DataFrame:
-    """Detector output per photo: path, class_ids, scores, error (NULL unless the image failed)."""
-    return photos.select("path", "content").mapInPandas(run_detector(model_factory), DETECTOR_OUTPUT)
+def inference_profile(cores: int, memory: str, task_cores: int = 1, gpus: int = 0, gpu_script: str = "") -> ResourceProfile:
+    """Executor cores, Python memory and GPUs for the detector's stage alone; pass it to ``enrich_images``.
+
+    ``gpu_script`` finds an executor's GPUs; each task gets one. The cluster must support stage-level scheduling.
+    """
+    executor = ExecutorResourceRequests().cores(cores).pysparkMemory(memory)
+    task = TaskResourceRequests().cpus(task_cores)
+    if gpus:
+        executor, task = executor.resource("gpu", gpus, gpu_script), task.resource("gpu", 1)
+    return ResourceProfileBuilder().require(executor).require(task).build
+
+
+def detect_objects(photos: DataFrame, model_factory: Callable[[], Detector], profile: ResourceProfile | None = None) -> DataFrame:
+    """Detector output per photo: path, class_ids, scores, error (NULL unless the image failed).
+
+    ``profile``: resources for this stage (see ``inference_profile``); by default those of the whole job.
+    """
+    return photos.select("path", "content").mapInPandas(run_detector(model_factory), DETECTOR_OUTPUT, profile=profile)
 
 
 def detected_objects(outputs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -178,7 +194,7 @@ def missing_images(resolved: DataFrame) -> DataFrame:
 
 
 def rescan_images(raw: DataFrame, detections: DataFrame, images: DataFrame, labels: DataFrame,
-                  model_factory: Callable[[], Detector], at: dt.datetime | None = None) -> DataFrame:
+                  model_factory: Callable[[], Detector], at: dt.datetime | None = None, photo_base: str | None = None) -> DataFrame:
     """The detection table after scanning the photos of all media messages again.
 
     A message with a readable photo gets the objects found now, perhaps none, in place of its
@@ -188,7 +204,8 @@ def rescan_images(raw: DataFrame, detections: DataFrame, images: DataFrame, labe
     at = at or dt.datetime.now(dt.timezone.utc)
     resolved = materialize_once(resolve_images(media_messages(raw), images.where(is_image_path("path"))), "resolved")
     with conf_scope(raw.sparkSession, ARROW_BATCH, FILE_BATCH_ROWS):
-        outputs = materialize_once(detect_objects(photos_to_scan(resolved, images), model_factory), "detected")
+        photos = photos_to_scan(resolved, images) if photo_base is None else photos_from_storage(resolved, photo_base)
+        outputs = materialize_once(detect_objects(photos, model_factory), "detected")
     report = materialize_once(enrich_report(resolved, outputs), "rescan-report")
     for status, messages in report.groupBy("status").count().collect():
         log.info("%d media messages scanned again: %s", messages, status)
@@ -199,7 +216,7 @@ def rescan_images(raw: DataFrame, detections: DataFrame, images: DataFrame, labe
 
 
 def cached_detection(resolved: DataFrame, images: DataFrame, model_factory: Callable[[], Detector],
-                     cache: ParquetTable, photo_base: str | None = None) -> DataFrame:
+                     cache: ParquetTable, photo_base: str | None = None, profile: ResourceProfile | None = None) -> DataFrame:
     """Detector output for every resolved photo, running the model only on photos not seen before.
 
     ``cache`` holds earlier outputs by path. A photo with no objects keeps its
@@ -214,14 +231,14 @@ def cached_detection(resolved: DataFrame, images: DataFrame, model_factory: Call
     todo = resolved.join(new_paths.withColumnRenamed("path", "image_path"), "image_path", "left_semi")
     photos = photos_to_scan(todo, images) if photo_base is None else photos_from_storage(todo, photo_base)
     with conf_scope(spark, ARROW_BATCH, FILE_BATCH_ROWS):
-        cache.append(materialize_once(detect_objects(photos, model_factory), "detected"))
+        cache.append(materialize_once(detect_objects(photos, model_factory, profile), "detected"))
     return semi_join_small(cache.read(spark), wanted, ["path"])
 
 
 def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels: DataFrame,
                   model_factory: Callable[[], Detector], at: dt.datetime | None = None,
                   photo_base: str | None = None, cache: ParquetTable | None = None,
-                  pending: DataFrame | None = None) -> dict[str, DataFrame]:
+                  pending: DataFrame | None = None, profile: ResourceProfile | None = None) -> dict[str, DataFrame]:
     """The enrichment job: pending media, photos, detector once per photo, new detections appended.
 
     ``images`` supplies the photo paths (its bytes are only read when
@@ -229,6 +246,7 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
     under that folder inside the tasks. With ``cache`` (a table of detector
     outputs) photos inferred by an earlier run are not inferred again. ``pending``
     is the work list where one is kept (``MediaQueue``); else it is found anew.
+    ``profile`` sets the resources of the detector's stage.
 
     Returns ``report`` (per pending message), ``inserted`` (rows added) and
     ``detections`` (the table after the run). Missing and unreadable photos
@@ -249,11 +267,11 @@ def enrich_images(raw: DataFrame, table: ParquetTable, images: DataFrame, labels
                 "detections": table.read(spark)}
     # The detector output is written once, so later steps never run the model again.
     if cache is not None:
-        outputs = materialize_once(cached_detection(resolved, images, model_factory, cache, photo_base))
+        outputs = materialize_once(cached_detection(resolved, images, model_factory, cache, photo_base, profile))
     else:
         photos = photos_to_scan(resolved, images) if photo_base is None else photos_from_storage(resolved, photo_base)
         with conf_scope(spark, ARROW_BATCH, FILE_BATCH_ROWS):
-            outputs = materialize_once(detect_objects(photos, model_factory))
+            outputs = materialize_once(detect_objects(photos, model_factory, profile))
     log.info("%d photos could not be read", outputs.where(F.col("error").isNotNull()).count())
     report = enrich_report(resolved, outputs)
     inserted = load_detections(label_detections(resolved, outputs, labels), table, at=at)

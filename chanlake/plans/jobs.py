@@ -174,9 +174,12 @@ def rekey_messages(raw: DataFrame, files: DataFrame, detections: DataFrame, ware
 
 
 def rescan_images(raw: DataFrame, detections: DataFrame, images: DataFrame, labels: DataFrame,
-                  model_factory: Callable[[], Detector], warehouse: str) -> DataFrame:
-    """Scan all photos again and publish the new detection table, once it is complete; returns it."""
-    table = enrich.rescan_images(raw, detections, images, labels, model_factory)
+                  model_factory: Callable[[], Detector], warehouse: str, photo_base: str | None = None) -> DataFrame:
+    """Scan all photos again and publish the new detection table, once it is complete; returns it.
+
+    With ``photo_base`` the photos are opened by path under that folder, else ``images`` holds their bytes.
+    """
+    table = enrich.rescan_images(raw, detections, images, labels, model_factory, photo_base=photo_base)
     target = f"{warehouse.rstrip('/')}/detections-{uuid.uuid4().hex[:12]}"
     written = _write(table, target)
     Versions(f"{warehouse.rstrip('/')}/current_tables").publish(raw.sparkSession, "image_detections", target)
@@ -369,7 +372,11 @@ def run_daily(files: DataFrame, raw_table: ParquetTable, detection_table: Parque
     comes first so that the detection fact of this run sees this run's
     detections. Returns one row per step attempted: step, status, rows, detail.
     """
-    store = Warehouse(raw_table, detection_table, images, labels, model_factory, warehouse, detector_cache, photo_base)
+    return run_steps(Warehouse(raw_table, detection_table, images, labels, model_factory, warehouse, detector_cache, photo_base), files, day)
+
+
+def run_steps(store: Warehouse, files: DataFrame, day: dt.date | str) -> DataFrame:
+    """The steps of ``run_daily`` in a warehouse, which may keep an index and a queue."""
     steps = Steps()
     steps.run("enrich_images", store.enrich)
     steps.run("load_landing_day", lambda: store.load(files, day))

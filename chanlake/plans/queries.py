@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chanlake import schemas, session
 from chanlake.functions import calendar as cal
 from chanlake.functions import text as txt
-from chanlake.operators import adverts, enrich, history, ingest, letter_index, marts, quality, registry, reports, scrape, staging, word_index
+from chanlake.operators import adverts, enrich, history, ingest, letter_index, marts, quality, registry, reports, scrape, staging, totals, word_index
 from chanlake.operators.detector import ByteSignatureDetector
 from chanlake.operators.media_queue import MediaQueue
 from chanlake.plans import jobs
@@ -484,6 +484,18 @@ def search_messages_indexed(spark: SparkSession, root: str, query: str = "vitami
     return letter_index.search_messages(spark, index, query, limit)
 
 
+def activity_from_totals(spark: SparkSession, root: str, channel: str = DEFAULT_CHANNEL) -> DataFrame:
+    """Messages per day of one channel, from totals in a new run folder; equal to ``channel_activity``."""
+    kept = totals.activity_totals(seeded(spark, root, "raw_messages", "totals"), session.run_folder(spark, "activity-totals"))
+    return totals.channel_activity(spark, kept, channel)
+
+
+def products_from_totals(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """The most detected object classes, from totals in a new run folder; equal to ``top_products``."""
+    kept = totals.product_totals(seeded(spark, root, "image_detections", "totals"), session.run_folder(spark, "product-totals"))
+    return totals.top_products(spark, kept, limit)
+
+
 def queue_pending_media(spark: SparkSession, root: str, day: str = DEFAULT_LOAD_DAY) -> DataFrame:
     """The kept work list of pending media, after a day's load brought new messages."""
     raw, detections = (seeded(spark, root, name, "queue") for name in ("raw_messages", "image_detections"))

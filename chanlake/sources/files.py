@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 import sys
+from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.session import ARROW_BATCH, FILE_BATCH_ROWS, conf_scope
+from chanlake.session import ARROW_BATCH, FILE_BATCH_ROWS, conf_scope, materialize_once
 
 # Task code in this module is shipped by value, so executors need not have
 # the package installed.
@@ -77,3 +78,37 @@ def read_files(paths: DataFrame, base: str) -> DataFrame:
 
     # Callers materialize this inside conf_scope(ARROW_BATCH, FILE_BATCH_ROWS), as the detector job does.
     return paths.select("path").mapInPandas(read, "path string, content binary")
+
+
+LISTED = "path string, folder boolean, length long, modification_time timestamp"
+
+
+def list_files(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """(path, length, modification_time) of all files under ``<base>/<root>``, at any depth; paths start with ``root``.
+
+    Folders are listed by the tasks, one level after the other, so Spark's driver holds no paths. Names that begin
+    with an underscore or a full stop are skipped, as Spark's own readers do.
+    """
+
+    def list_folders(batches):
+        import pandas as pd
+        from pyarrow import fs
+
+        filesystem, top = _filesystem(base)
+        for pdf in batches:
+            for folder in pdf["path"]:
+                found = [x for x in filesystem.get_file_info(fs.FileSelector(f"{top.rstrip('/')}/{folder}")) if x.base_name[:1] not in "_."]
+                yield pd.DataFrame({
+                    "path": pd.Series([f"{folder}/{x.base_name}" for x in found], dtype="object"),
+                    "folder": pd.Series([x.type == fs.FileType.Directory for x in found], dtype="bool"),
+                    "length": pd.Series([x.size or 0 for x in found], dtype="int64"),
+                    "modification_time": pd.to_datetime(pd.Series([x.mtime for x in found], dtype="object"), utc=True)})
+
+    levels = []
+    folders = spark.createDataFrame([(root.strip("/"),)], "path string")
+    while not levels or not folders.isEmpty():
+        slots = max(1, spark.sparkContext.defaultParallelism)
+        level = materialize_once(folders.repartition(slots, "path").mapInPandas(list_folders, LISTED), "file-list")
+        levels.append(level.where("not folder").drop("folder"))
+        folders = level.where("folder").select("path")
+    return reduce(DataFrame.unionByName, levels)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chanlake import schemas
-from chanlake.operators import enrich, ingest
+from chanlake.operators import enrich, ingest, reports, totals
 from chanlake.operators.media_queue import MediaQueue
 from chanlake.plans import jobs, queries as q
 from chanlake.session import run_folder
+from chanlake.sources.files import list_files
 from chanlake.sources.indexes import key_index
 from chanlake.sources.tables import ParquetTable
 from tests.conftest import data_dir, sort_key, spark_rows
@@ -70,3 +71,25 @@ def test_media_queue_follows_loads_and_scans(spark, name):
         if scans is not None:
             detections.append(part(given["image_detections"], "message_id", scans))
         same(queue.update(spark), enrich.pending_media(raw.read(spark), detections.read(spark)))
+
+
+def test_totals_give_the_reports(spark):
+    base, raw, detections, given = tables(spark, "odd", "test-totals")
+    activity, products = totals.activity_totals(raw, f"{base}/activity"), totals.product_totals(detections, f"{base}/products")
+    for half in ("id % 2 = 0", "coalesce(id % 2, 1) <> 0"):
+        raw.append(given["raw_messages"].where(half))
+        detections.append(given["image_detections"].where(half.replace("id", "message_id")))
+        assert spark_rows(totals.top_products(spark, products, 7)) == spark_rows(reports.top_products(detections.read(spark), 7))
+        for channel in (q.DEFAULT_CHANNEL, "nobody"):
+            assert spark_rows(totals.channel_activity(spark, activity, channel)) == spark_rows(reports.channel_activity(raw.read(spark), channel))
+
+
+def test_files_are_listed_by_tasks(spark, tmp_path):
+    want = []
+    for i, path in enumerate(["a.jpg", "d/b c.jpg", "d/e/f/é+%41.png", "d/_hidden/x.jpg", "d/.x.jpg"]):
+        os.makedirs(os.path.dirname(tmp_path / "media" / path), exist_ok=True)
+        (tmp_path / "media" / path).write_bytes(b"x" * i)
+        want.append((f"media/{path}", i))
+    (tmp_path / "media/empty").mkdir()
+    found = list_files(spark, str(tmp_path), "media")
+    assert sorted(tuple(r)[:2] for r in found.collect()) == sorted(want[:3]) and not found.where("modification_time is null").count()
