@@ -55,3 +55,33 @@ def copied_adverts(messages: DataFrame) -> DataFrame:
     return adverts.where("channels >= 2").select(
         F.col("first")["id"].alias("first_message_id"), F.col("first")["channel"].alias("first_channel"),
         F.col("first")["date"].alias("first_date"), "channels", "messages")
+
+
+BLANK = r"[ \t\x{A0}]"
+LETTERS = r"[\p{L}\p{M}\p{Nd}]"
+AMOUNT = rf"([0-9]+(?:\.[0-9]+)?){BLANK}*(mg|mcg|g|ml|iu|tabs)"
+# The words in front belong to the match, so those of one strength are never taken for the next one's product.
+NAMED = rf"(?:(?<!{LETTERS})\p{{L}}{LETTERS}*+{BLANK}++)*+(?<={BLANK}){AMOUNT}(?!{LETTERS})"
+
+
+def product_catalogue(messages: DataFrame) -> DataFrame:
+    """Products that messages name with a strength or pack size, with their messages, channels, first and last date.
+
+    A strength is a number after a blank and one of six units ('250 mg', '10tabs'); the product is the unbroken
+    sequence of words before it, each beginning with a letter. Case, normal form, zero-width characters and the
+    kind and number of blanks don't matter. Each row of ``messages`` counts once for a product and strength.
+    """
+    text = F.lower(composed(F.regexp_replace("message", ZERO_WIDTH, "")))
+    named = messages.select("channel", "date", F.explode(F.array_distinct(F.transform(
+        F.regexp_extract_all(text, F.lit(NAMED), F.lit(0)), _name_and_strength))).alias("offer")).where("offer.product <> ''")
+    # A channel's offers are counted first, so no product's messages have to meet.
+    by_channel = named.groupBy("offer.product", "offer.strength", "channel").agg(
+        F.count("*").alias("messages"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return by_channel.groupBy("product", "strength").agg(
+        F.sum("messages").alias("messages"), F.count("channel").alias("channels"),
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+
+
+def _name_and_strength(found: Column) -> Column:
+    part = lambda i: F.regexp_extract(found, rf"^(?:(.*){BLANK})?{AMOUNT}$", i)
+    return F.struct(F.trim(F.regexp_replace(part(1), f"{BLANK}+", " ")).alias("product"), F.concat(part(2), part(3)).alias("strength"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chanlake import schemas, session
 from chanlake.functions import calendar as cal
 from chanlake.functions import text as txt
-from chanlake.operators import adverts, enrich, history, ingest, letter_index, marts, quality, registry, reports, scrape, staging, totals, word_index
+from chanlake.operators import adverts, enrich, history, ingest, letter_index, marts, posts, quality, registry, reports, scrape, staging, totals, word_index
 from chanlake.operators.detector import ByteSignatureDetector
 from chanlake.operators.media_queue import MediaQueue
 from chanlake.plans import jobs
@@ -461,6 +461,10 @@ def compare_prices(spark: SparkSession, root: str) -> DataFrame:
     return adverts.compare_prices(table(spark, root, "raw_messages"))
 
 
+def build_product_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return adverts.product_catalogue(table(spark, root, "raw_messages"))
+
+
 def copied_adverts(spark: SparkSession, root: str) -> DataFrame:
     return adverts.copied_adverts(table(spark, root, "raw_messages"))
 
@@ -472,6 +476,14 @@ def build_search_index(spark: SparkSession, root: str) -> DataFrame:
     return word_index.read_index(spark, path)
 
 
+def build_posts(spark: SparkSession, root: str) -> DataFrame:
+    return posts.build_posts(table(spark, root, "raw_messages"), table(spark, root, "image_detections"))
+
+
+def reconcile_with_source(spark: SparkSession, root: str) -> DataFrame:
+    return posts.reconcile_with_source(table(spark, root, "raw_messages"), table(spark, root, "message_exports"))
+
+
 def search_by_words(spark: SparkSession, root: str, query: str = "Syrup, VITAMIN", limit: int = 20) -> DataFrame:
     """The newest messages with all words of a query, through a word index in a new run folder."""
     return word_index.search_by_words(table(spark, root, "raw_messages"), session.run_folder(spark, "word-index"), query, limit)
@@ -769,3 +781,32 @@ SELECT channel, CAST(date_trunc('month', CAST({_UTC} AS DATE)) AS DATE) AS month
        coalesce(media.kind, 'none') AS kind, count(*) AS messages
 FROM (SELECT DISTINCT * FROM message_exports) GROUP BY 1, 2, 3
 """
+
+BUILD_POSTS_SQL = """
+WITH o AS (SELECT message_id, list(DISTINCT object_class) AS objects FROM image_detections GROUP BY message_id)
+SELECT min(id) AS post_id, channel, date, list(id ORDER BY id) AS message_ids,
+       string_agg(message, chr(10) ORDER BY id) FILTER (WHERE message <> '') AS caption,
+       coalesce(list_sort(list_distinct(flatten(list(objects) FILTER (WHERE objects IS NOT NULL)))), []) AS objects
+FROM raw_messages LEFT JOIN o ON message_id = id
+GROUP BY channel, date, CASE WHEN date IS NULL THEN id END
+"""
+
+RECONCILE_WITH_SOURCE_SQL = """
+WITH e AS (SELECT DISTINCT channel, id, date, message, from_id.user_id AS from_id, chat.id AS chat_id, media IS NOT NULL AS media
+           FROM message_exports),
+pairs AS (
+  SELECT coalesce(r.channel, e.channel) AS channel, coalesce(r.id, e.id) AS id,
+         bool_or(r.id IS NOT NULL) AS stored, bool_or(e.id IS NOT NULL) AS exported,
+         bool_or(r.date IS NOT DISTINCT FROM e.date) AS date, bool_or(r.message IS NOT DISTINCT FROM e.message) AS message,
+         bool_or(r.from_id IS NOT DISTINCT FROM e.from_id) AS from_id, bool_or(r.chat_id IS NOT DISTINCT FROM e.chat_id) AS chat_id,
+         bool_or(r.media IS NOT DISTINCT FROM e.media) AS media
+  FROM (SELECT * FROM raw_messages WHERE channel IN (SELECT channel FROM e)) r
+  FULL JOIN e ON r.channel = e.channel AND r.id = e.id GROUP BY 1, 2),
+d AS (SELECT *, list_filter([CASE WHEN NOT date THEN 'date' END, CASE WHEN NOT message THEN 'message' END,
+                             CASE WHEN NOT from_id THEN 'from_id' END, CASE WHEN NOT chat_id THEN 'chat_id' END,
+                             CASE WHEN NOT media THEN 'media' END], lambda x: x IS NOT NULL) AS changes FROM pairs)
+SELECT d.channel, d.id, CASE WHEN NOT stored THEN 'lost' WHEN NOT exported THEN 'deleted' ELSE 'changed' END AS status,
+       CASE WHEN stored AND exported THEN changes ELSE [] END AS differences,
+       CASE WHEN NOT stored THEN (SELECT min(channel) FROM raw_messages m WHERE m.id = d.id) END AS held_by
+FROM d WHERE NOT stored OR NOT exported OR len(changes) > 0
+"""

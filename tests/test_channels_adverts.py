@@ -189,6 +189,46 @@ def test_rescan_images(spark, name):
     same(spark_rows(q.rescan_images(spark, folder(name)).drop("detected_at")), [*want, *kept])
 
 
+def offers(text):
+    """(product, strength) pairs of a text, found by walking back from each strength word by word."""
+    text = unicodedata.normalize("NFC", regex.sub("[\u200b\u200c\u200d\ufeff]", "", text or "")).lower()
+    word, found, free = r"[\p{L}\p{M}\p{Nd}]", set(), 0
+    for m in regex.finditer(rf"(?<=[ \t\xa0])([0-9]+(?:\.[0-9]+)?)[ \t\xa0]*(mg|mcg|g|ml|iu|tabs)(?!{word})", text):
+        names, end = [], m.start()
+        while w := regex.search(rf"(?<!{word})(\p{{L}}{word}*)[ \t\xa0]+\Z", text[free:end]):
+            names.insert(0, w[1])
+            end = free + w.start()
+        free = m.end()
+        if names:
+            found.add((" ".join(names), m[1] + m[2]))
+    return found
+
+
+# Texts made up for the test.
+@pytest.mark.parametrize(("text", "want"), [
+    ("New! Vitamin\u00a0 C 500 MG, 20tabs", {("vitamin c", "500mg")}),
+    ("b12 5mg 5ml syrup x 1.5g", {("b12", "5mg"), ("syrup x", "1.5g")}),
+    (" 5 mg zinc 10mg\nzinc\n10mg zinc10mg 3d zinc 7mgs", {("zinc", "10mg")}),
+    ("cre\u200bme e\u0301 2 g", {("creme é", "2g")}), (None, set()), ("a 1.2.3mg", set()),
+])
+def test_offers_of_a_text(spark, text, want):
+    assert offers(text) == want
+    rows = spark.createDataFrame([(text, "c", None)], "message string, channel string, date timestamp")
+    assert {(r.product, r.strength) for r in adverts.product_catalogue(rows).collect()} == want
+
+
+@FOLDERS
+def test_build_product_catalogue(spark, name):
+    seen = collections.defaultdict(list)
+    for m in brute.rows(folder(name), "raw_messages"):
+        for offer in offers(m["message"]):
+            seen[offer].append((m["channel"], brute.utc_naive(m["date"])))
+    want = [(*offer, len(rows), len({c for c, _ in rows}), min((d for _, d in rows if d), default=None), max((d for _, d in rows if d), default=None))
+            for offer, rows in seen.items()]
+    assert len(want) > 5
+    same(spark_rows(q.build_product_catalogue(spark, folder(name))), want)
+
+
 @FOLDERS
 def test_unify_channels(spark, name):
     channels, raw = (brute.rows(folder(name), t) for t in ("channels", "raw_messages"))
