@@ -7,7 +7,7 @@ the votes of all texts, and a text stays if its probability of being good is one
 half or more.
 
 Statistics and votes are column expressions; only the number of texts per vote
-pattern, 729 at most, is brought together for the estimate.
+pattern, 2,187 at most, is brought together for the estimate.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     n_words; word_chars: letters in words; n_symbols: characters of ``#*$%&|<>``; n_dup_lines: lines with a
     word that equal an earlier one; n_repeat_words: words in eight-word runs that the text has more than once;
-    n_capitals and n_shouts: capitals A-Z and exclamation marks.
+    n_capitals and n_shouts: capitals A-Z and exclamation marks; n_marks: characters in words other than letters and
+    digits. Repeated rows are counted each.
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.filter(F.split(text, f"{BLANKS}+"), lambda w: w != "").alias("words"))
@@ -37,6 +38,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     docs = docs.select(
         "doc_id", F.size("words").alias("n_words"), F.length(F.array_join("words", "")).alias("word_chars"),
         without(r"[#*$%&|<>]+").alias("n_symbols"), without("[A-Z]+").alias("n_capitals"), without("!+").alias("n_shouts"),
+        F.length(F.regexp_replace("text", r"[\p{L}\p{M}\p{Nd} \t\n\x0B\f\r]+", "")).alias("n_marks"),
         lines.alias("lines"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     run = F.when(F.col("n_words") >= WINDOW, F.transform(
         F.sequence(F.lit(1), F.col("n_words") - WINDOW + 1), lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))))
@@ -66,12 +68,17 @@ def rules() -> dict[str, Column]:
         "word length": F.when((length < 2) | (length > 15), 0).when((length >= 3) & (length <= 10), 2).otherwise(1),
         "repeated words": between(share("n_repeat_words", "n_words"), 0.1, 0.3),
         "repeated lines": between(share("n_dup_lines", "n_words"), 0.01, 0.05),
+        "marks": between(share("n_marks", "word_chars"), 0.06, 0.1),
     }
 
 
 def estimate(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> dict[tuple[int, ...], float]:
-    """Probability of a good text for each vote pattern, from (pattern, texts), by expectation-maximisation."""
-    good = {p: 1 / (1 + math.exp(-2 * sum(v - 1 for v in p) - 1)) for p, _ in patterns}
+    """Probability of a good text for each vote pattern, from (pattern, texts), by expectation-maximisation.
+
+    It starts from the rules' agreement: a text that two rules find bad is taken to be bad, one that a single rule
+    finds bad is left open. So a rule gains weight by agreeing with others, and loses it by voting alone.
+    """
+    good = {p: (0.95, 0.5, 0.05)[min(p.count(0), 2)] for p, _ in patterns}
     for _ in range(rounds):
         total = sum(n for _, n in patterns)
         part = (sum(n * good[p] for p, n in patterns) + 1) / (total + 2)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from chanlake import session
 from chanlake.llm import (decontamination, language_model, line_dedup, near_duplicates, personal_data, piece_encoding,
-                          quality_classifier, quality_rules, token_counts, url_filter)
+                          quality_classifier, quality_rules, queries, token_counts, url_filter)
 from chanlake.operators.components import connected_components
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -216,6 +216,15 @@ def test_unsupervised_rules_learn_whom_to_trust():
     assert min(good[2, 2, v] for v in (0, 1, 2)) > 0.9 and max(good[0, 0, v] for v in (0, 1, 2)) < 0.1 and good[2, 1, 0] > 0.5
 
 
+def test_rules_reject_texts_that_fail_no_limit(spark, tmp_path):
+    # Texts made up for the test: plain ones, and long ones without repeats whose words carry symbols.
+    plain = [" ".join(f"{WORDS[(i * k + k * k) % len(WORDS)]}{'abcdefghij'[k % 10]}" for k in range(40)) + "." for i in range(90)]
+    junk = [" ".join(w + "$%&#"[k % 4] * 2 for k, w in enumerate(t.split())) for t in plain[:10]]
+    spark.createDataFrame(list(enumerate(plain + junk)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.quality_rule_verdicts(spark, str(tmp_path)).collect()
+    assert not any(r.base_failed for r in rows) and {r.doc_id for r in rows if not r.kept} == set(range(90, 100))
+
+
 def test_address_rules_and_classifier(spark):
     urls = ["HTTP://WWW.Example.COM/en/1?x", "http://example.com/en/", "https://a.example.com/fr/2#t", "x://shop.net/es/9", "http://notcom/en/",
             "http://com", None, "no scheme", "http://www.livecasino.example.org/en/6", "http://river-stories.example.org/en/6?u=://b/c"]
