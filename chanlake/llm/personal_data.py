@@ -104,7 +104,9 @@ def votes(kind: int, text: str, start: int, end: int, strict: bool) -> list[int]
 def proposals(text: str) -> list[tuple[int, int, int, bool, int]]:
     """(kind, start, end, strict, vote pattern) of all spans; loose ones touch no strict or earlier one."""
     found = [(*s, True) for s in strict_spans(text)]
-    taken = [(a, b) for _, a, b, _ in found]
+    taken = bytearray(len(text))  # 1 for each character of a span
+    for _, a, b, _ in found:
+        taken[a:b] = b"\1" * (b - a)
     numbers = bool(DIGITS.search(text))
     for kind, name in enumerate(KINDS):
         if OBFUSCATED.search(text) if name == "email" else numbers:
@@ -112,8 +114,8 @@ def proposals(text: str) -> list[tuple[int, int, int, bool, int]]:
                 a, b = m.span()
                 if name == "card" and not passes_luhn("".join(DIGITS.findall(m[0]))):
                     continue
-                if all(b <= x or a >= y for x, y in taken):
-                    taken.append((a, b))
+                if taken.find(1, a, b) < 0:
+                    taken[a:b] = b"\1" * (b - a)
                     found.append((kind, a, b, False))
     return [(kind, a, b, strict, sum((v + 1) * 3 ** i for i, v in enumerate(votes(kind, text, a, b, strict))))
             for kind, a, b, strict in sorted(found)]
