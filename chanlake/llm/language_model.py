@@ -1,26 +1,29 @@
 """Perplexity of texts under a hierarchical Pitman-Yor language model.
 
 Every word is a dish, ordered in a restaurant that belongs to the word before
-it. There are 65,536 restaurants at most: a previous word is known by its last
-two letters and six bits of its hash. Restaurants whose words end in the same
+it. A previous word is known by its last two letters and some bits of its hash:
+their number grows with the corpus as its vocabulary does, with the square root
+of its size (see ``context_bits``). Restaurants whose words end in the same
 two letters share a parent, those share one per last letter, and all end in a
 single root, where a word never seen before has one share among all words.
 Customers are the words of the training texts; each table that opens sends one
-customer to the parent. Gibbs sweeps seat them anew, dish by dish, and a
-text's score uses the predictive probabilities averaged over sweeps.
+customer to the parent. Gibbs sweeps seat them anew, dish by dish. A text's
+score uses the predictive probabilities averaged over sweeps, level by level;
+those of all words after a given one, a new word among them, add up to 1.
 
-A dish needs nothing of other dishes but the restaurants' totals, a table of
-fixed size. So words are dealt out by hash range, with the documents that hold
-them, and each range is seated and scored by a task of its own: no vocabulary
-is gathered anywhere, and a frequent word costs one entry per document and
-context. The first pass seats each range by itself; its totals, added up, are
-what the second pass, which scores, holds fixed.
+Words are dealt out by hash range, with the documents that hold them, and each
+range is seated by a task of its own: no vocabulary is gathered anywhere. While
+it is seated, a range is a small restaurant chain with its share of the strength.
+The first pass gives the tables of every restaurant, added up over the ranges.
+The second seats each range once more, in just the same way, and scores it with
+those totals. A document's number travels with its words, its id only once.
 
 Beside it stands a baseline: words drawn independently, with add-one smoothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,56 +36,71 @@ from chanlake import session
 from chanlake.llm.words import LOWER, slices, split_words, text_bytes
 
 SWEEPS, BURN_IN = 6, 2
+RANGE_BYTES = 24 << 20  # of text whose words make up one hash range
 PIECES = 4  # in which a task takes its hash range, to need less memory
 DISCOUNT, STRENGTH = 0.75, 1.0
-#: Restaurants on each level, from those of single previous words to the root, and bits between the levels.
-LEVELS, SHIFTS = (1 << 16, 1 << 10, 1 << 5, 1), (6, 5, 5)
+CLASS_BITS = (5, 5)  # for a word's last letter and the one before it
 
-PACKED = {"part": pa.int32(), "batch": pa.int64(), "ids": pa.binary(), "trained": pa.binary(), "words": pa.binary(), "entries": pa.binary(),
+PACKED = {"part": pa.int32(), "batch": pa.int64(), "ids": pa.binary(), "words": pa.binary(), "entries": pa.binary(),
           "doc": pa.binary(), "context": pa.binary(), "times": pa.binary()}
 PACKED_TYPE = "part int, batch long, " + ", ".join(f"{c} binary" for c in list(PACKED)[2:])
 
 
-def contexts(data: np.ndarray, found) -> np.ndarray:
+def context_bits(size: int) -> int:
+    """Hash bits that tell apart previous words with the same last letters, for ``size`` bytes of text.
+
+    There are about 8 * sqrt(size) restaurants, 65,536 at least: 2 million for 50 GB. Their totals are
+    what every task is sent, eight bytes each.
+    """
+    return max(16, math.ceil(math.log2(8 * math.sqrt(size + 1)))) - sum(CLASS_BITS)
+
+
+def contexts(data: np.ndarray, found, bits: int) -> np.ndarray:
     """For each word and each text's end, in text order: the restaurant of the word before it."""
-    letter = np.full(256, 27, dtype=np.uint16)
+    letter = np.full(256, 27, dtype=np.uint32)
     letter[97:123] = np.arange(1, 27)
     letter[128:] = 28 + (np.arange(128) & 3)
     last = letter[LOWER[data[found.ends - 1]]]
-    before = np.where(found.ends - found.starts > 1, letter[LOWER[data[np.maximum(found.ends - 2, 0)]]], 0)
-    own = last << 11 | before.astype(np.uint16) << 6 | (found.hashes >> np.uint64(20) & np.uint64(63)).astype(np.uint16)
-    return np.insert(own, found.offsets[:-1], np.uint16(0))  # a text's first word follows no word
+    before = np.where(found.ends - found.starts > 1, letter[LOWER[data[np.maximum(found.ends - 2, 0)]]], 0).astype(np.uint32)
+    own = (last << 5 | before) << bits | (found.hashes & np.uint64((1 << bits) - 1)).astype(np.uint32)
+    return np.insert(own, found.offsets[:-1], np.uint32(0))  # a text's first word follows no word
+
 
+def pack_words(docs: DataFrame, parts: int, bits: int) -> DataFrame:
+    """The words of documents (doc_id, text, learn), packed by hash range: one row per range and few MB of text.
 
-def pack_words(docs: DataFrame, parts: int) -> DataFrame:
-    """The words of documents (doc_id, text, learn), packed by hash range: one row per range and few MB of text."""
+    An entry is a word, a context and a document, by its place in the batch; ``times`` is negative in texts
+    that are not learned from. Only one row of each batch has the ids of its documents.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(slices(batches), first):
-            n = batch.num_rows
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(slices(batches)):
             data, offsets = text_bytes(batch.column("text"))
             found = split_words(data, offsets)
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
-            learned = np.asarray(batch.column("learn").fill_null(False)).tobytes()
             hashes = np.insert(found.hashes, found.offsets[1:], np.uint64(0))  # 0: the end of a text
-            doc = np.repeat(np.arange(n, dtype=np.uint64), np.diff(found.offsets) + 1)
+            doc = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(found.offsets) + 1)
             order = np.argsort(hashes, kind="stable")
             hashes = hashes[order]
             new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-            word = np.cumsum(new) - 1
-            keys, times = np.unique(word.astype(np.uint64) << np.uint64(32) | contexts(data, found)[order].astype(np.uint64)
-                                    << np.uint64(16) | doc[order], return_counts=True)
+            # Few documents in a batch have many words, so the three numbers fit 64 bits.
+            doc_bits = np.uint64(batch.num_rows.bit_length())
+            context_end = np.uint64(bits + sum(CLASS_BITS)) + doc_bits
+            keys, times = np.unique((np.cumsum(new) - 1).astype(np.uint64) << context_end
+                                    | contexts(data, found, bits)[order].astype(np.uint64) << doc_bits | doc[order], return_counts=True)
             distinct = hashes[new]
-            word = (keys >> np.uint64(32)).astype(np.int64)
-            entries = np.bincount(word, minlength=len(distinct)).astype(np.uint32)
-            part = (distinct >> np.uint64(32)).astype(np.int64) * parts >> 32
-            cut = np.searchsorted(part, np.arange(parts + 1))
+            entries = np.bincount((keys >> context_end).astype(np.int64), minlength=len(distinct)).astype(np.uint32)
+            doc = (keys & ((np.uint64(1) << doc_bits) - np.uint64(1))).astype(np.uint16)
+            context = (keys >> doc_bits & np.uint64((1 << bits + sum(CLASS_BITS)) - 1)).astype(np.uint32)
+            learned = np.asarray(batch.column("learn").fill_null(False))
+            times = np.where(learned[doc], times, -times).astype(np.int32)
+            cut = np.searchsorted((distinct >> np.uint64(32)).astype(np.int64) * parts >> 32, np.arange(parts + 1))
             ends = np.concatenate([[0], np.cumsum(entries, dtype=np.int64)])
-            rows = [(p, number, ids, learned, distinct[a:b].tobytes(), entries[a:b].tobytes(),
-                     *(x[ends[a]:ends[b]].tobytes() for x in (keys.astype(np.uint16), (keys >> np.uint64(16)).astype(np.uint16),
-                                                              times.astype(np.uint32))))
-                    for p, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a]
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
+            with_ids = (task + number) % parts
+            rows = [(p, task << 32 | number, ids if p == with_ids else None, distinct[a:b].tobytes(), entries[a:b].tobytes(),
+                     *(x[ends[a]:ends[b]].tobytes() for x in (doc, context, times)))
+                    for p, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a or p == with_ids]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), PACKED.values(), strict=True)], list(PACKED))
 
@@ -92,7 +110,7 @@ def pack_words(docs: DataFrame, parts: int) -> DataFrame:
 class Range:
     """Part of a hash range: its dishes by restaurant, and the entries of the documents that hold them."""
 
-    def __init__(self, group: pa.Table, piece: int, parts: int):
+    def __init__(self, group: pa.Table, piece: int, parts: int, bits: int):
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in group.column(name)]
         # Words are sorted by hash, so a piece of the range is one stretch of each row.
         first = group.column("part")[0].as_py() * PIECES + piece
@@ -101,57 +119,56 @@ class Range:
         ends = [np.concatenate([[0], np.cumsum(e, dtype=np.int64)])[cut] for e, cut in zip(entries, cuts, strict=True)]
         words, entries = (np.concatenate([x[a:b] for x, (a, b) in zip(y, cuts, strict=True)]) for y in (words, entries))
         self.doc, context, self.times = ([x[a:b] for x, (a, b) in zip(read(name, kind), ends, strict=True)] for name, kind in
-                                         (("doc", np.uint16), ("context", np.uint16), ("times", np.uint32)))
+                                         (("doc", np.uint16), ("context", np.uint32), ("times", np.int32)))
         distinct, word = np.unique(words, return_inverse=True)
-        keys, self.pair = np.unique(np.repeat(word, entries) << 16 | np.concatenate(context), return_inverse=True)
-        learned = np.concatenate([np.frombuffer(t.as_buffer(), bool)[d] for t, d in
-                                  zip(group.column("trained"), self.doc, strict=True)])
-        self.customers = np.bincount(self.pair, np.concatenate(self.times) * learned, minlength=len(keys))
-        self.word = keys >> 16
+        width = bits + sum(CLASS_BITS)
+        keys, self.pair = np.unique(np.repeat(word, entries) << width | np.concatenate(context), return_inverse=True)
+        self.customers = np.bincount(self.pair, np.maximum(np.concatenate(self.times), 0), minlength=len(keys))
+        self.word = keys >> width
         self.count = np.bincount(self.word, self.customers, minlength=len(distinct))  # of each word, in training texts
+        self.share = STRENGTH / (parts * PIECES)
         # The same dish in the parent restaurants: for each level, the restaurant and the place one level up.
-        self.at, self.up = [keys & 0xFFFF], []
-        for shift in SHIFTS:
-            keys, place = np.unique(keys >> 16 << 16 | (keys & 0xFFFF) >> shift, return_inverse=True)
-            self.at.append(keys & 0xFFFF)
+        self.at, self.up = [keys & ((1 << width) - 1)], []
+        for shift in (bits, *CLASS_BITS):
+            keys, place = np.unique(keys >> width << width | (keys & ((1 << width) - 1)) >> shift, return_inverse=True)
+            self.at.append(keys & ((1 << width) - 1))
             self.up.append(place)
 
-    def totals(self, tables: list[np.ndarray]) -> list[np.ndarray]:
-        """Tables of each restaurant, on every level."""
-        return [np.bincount(at, t, minlength=n) for at, t, n in zip(self.at, tables, LEVELS, strict=True)]
-
-    def sample(self, open_: list[np.ndarray] | None, guests: np.ndarray, new_word: float, seed: int, sweeps: int,
-               burn_in: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Gibbs sweeps. Returns each dish's mean probability after burn-in, and the last tables.
+    def predict(self, tables: list[np.ndarray], present: list[np.ndarray], total: list[np.ndarray], strength: float,
+                new_word: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each dish's probability in its lowest restaurant, and on every level the weight of a new table.
 
-        ``open_``: tables of each whole restaurant, or None to count those of this range alone;
-        ``guests``: customers of the lowest restaurants; ``new_word``: the root's base probability.
+        ``present`` and ``total``: tables and customers of the restaurant of each dish, on every level;
+        ``new_word``: the root's base probability.
         """
-        rng, mean = np.random.default_rng(seed), np.zeros(len(self.customers))
-        tables = [np.minimum(self.customers, 1)]
+        customers = [self.customers] + [np.bincount(up, t) for up, t in zip(self.up, tables, strict=False)]
+        above, weight = np.full(len(self.at[-1]), new_word), [None] * len(self.at)
+        for k in reversed(range(len(self.at))):
+            weight[k] = (strength + DISCOUNT * present[k]) * above
+            above = (np.maximum(customers[k] - DISCOUNT * tables[k], 0) + weight[k]) / (strength + total[k])
+            if k:
+                above = above[self.up[k - 1]]
+        return above, weight
+
+    def sample(self, seed: int, sweeps: int, burn_in: int) -> list[np.ndarray]:
+        """Gibbs sweeps over this range alone. Returns each dish's mean number of tables after burn-in, on every level."""
+        rng, places = np.random.default_rng(seed), [np.unique(at, return_inverse=True)[1] for at in self.at]
+        tables, new_word = [np.minimum(self.customers, 1)], 1 / ((self.count > 0).sum() + 1)
         for up in self.up:
             tables.append(np.minimum(np.bincount(up, tables[-1]), 1))
+        mean = [np.zeros(len(t)) for t in tables]
         for sweep in range(sweeps):
-            present = open_ or self.totals(tables)
-            total = [guests]
-            for shift, now in zip(SHIFTS, present, strict=False):
-                total.append(now.reshape(-1, 1 << shift).sum(axis=1))
-            customers = [self.customers] + [np.bincount(up, t) for up, t in zip(self.up, tables, strict=False)]
-            above, weight = np.full(len(self.at[-1]), new_word), [None] * len(LEVELS)
-            for k in reversed(range(len(LEVELS))):
-                at, room = self.at[k], STRENGTH + total[k]
-                weight[k] = (STRENGTH + DISCOUNT * present[k][at]) * above
-                above = (np.maximum(customers[k] - DISCOUNT * tables[k], 0) + weight[k]) / room[at]
-                if k:
-                    above = above[self.up[k - 1]]
-            if sweep >= burn_in:
-                mean += above
-            come = self.customers
-            for k in range(len(LEVELS)):
-                tables[k] = seat(come, weight[k], DISCOUNT, rng)
+            come = [self.customers] + [np.bincount(up, t) for up, t in zip(self.up, tables, strict=False)]
+            present, total = ([np.bincount(place, x)[place] for place, x in zip(places, y, strict=True)] for y in (tables, come))
+            _, weight = self.predict(tables, present, total, self.share, new_word)
+            guests = self.customers
+            for k in range(len(tables)):
+                tables[k] = seat(guests, weight[k], DISCOUNT, rng)
                 if k < len(self.up):
-                    come = np.bincount(self.up[k], tables[k])
-        return mean / max(1, sweeps - burn_in), tables
+                    guests = np.bincount(self.up[k], tables[k])
+            if sweep >= burn_in:
+                mean = [m + t / (sweeps - burn_in) for m, t in zip(mean, tables, strict=True)]
+        return mean
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -173,64 +190,72 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rando
 
 
 def score_documents(docs: DataFrame, learn: Column, sweeps: int = SWEEPS, burn_in: int = BURN_IN,
-                    parts: int | None = None) -> DataFrame:
+                    range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text), learning from the rows that ``learn`` marks.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities of the
     text under the baseline and the model). A null or empty text has one token, its end. Rows without
     doc_id are left out; rows that share a doc_id get the sums of their texts. Without training rows
-    every word has the same probability. ``parts``: hash ranges, by default one per partition of the input.
+    every word has the same probability. There are sweeps - burn_in samples, one at least.
     """
     session.prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text", learn.alias("learn")).where("doc_id is not null")
-    parts = parts or max(4, docs.rdd.getNumPartitions())
-    packed = pack_words(docs, parts)  # packed anew for each pass: keeping it would take as much disk as its shuffle
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts, bits = max(4, math.ceil(size / range_bytes)), context_bits(size)
+    levels = [1 << bits + sum(CLASS_BITS), 1 << sum(CLASS_BITS), 1 << CLASS_BITS[1], 1]
+    packed = pack_words(docs, parts, bits)  # packed anew for each pass: keeping it would take as much disk as its shuffle
 
     def seat_range(group: pa.Table) -> pa.Table:
-        values = [np.zeros(n) for n in (LEVELS[0], *LEVELS, 1)]
+        found = []
         for piece in range(PIECES):
-            own = Range(group, piece, parts)
-            guests, known = np.bincount(own.at[0], own.customers, minlength=LEVELS[0]), (own.count > 0).sum()
-            _, tables = own.sample(None, guests, 1 / (known + 1), piece, sweeps, sweeps)
-            for value, new in zip(values, (guests, *own.totals(tables), known), strict=True):
-                value += new
-        value = np.concatenate(values)
-        return pa.table({"kind": np.repeat(np.arange(len(values), dtype=np.int32), [len(x) for x in values]),
-                         "at": np.concatenate([np.arange(len(x), dtype=np.int32) for x in values]),
-                         "value": value}).filter(pa.array(value > 0))
-
-    totals = [np.zeros(n) for n in (LEVELS[0], *LEVELS, 1)]
+            own = Range(group, piece, parts, bits)
+            for kind, (at, value) in enumerate([*zip(own.at, own.sample(piece, sweeps, burn_in), strict=True), (own.at[0], own.customers),
+                                                (np.zeros(len(own.count), int), own.count > 0)]):
+                houses, place = np.unique(at, return_inverse=True)
+                found.append((np.full(len(houses), kind, np.int32), houses.astype(np.int32), np.bincount(place, value)))
+        kind, at, value = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pa.table({"kind": kind, "at": at, "value": value}).filter(pa.array(value > 0))
+
+    totals = [np.zeros(n) for n in (*levels, levels[0], 1)]
     seated = packed.groupBy("part").applyInArrow(seat_range, "kind int, at int, value double")
-    for row in seated.groupBy("kind", "at").agg(F.sum("value").alias("value")).toLocalIterator():  # 66,627 rows at most
-        totals[row.kind][row.at] = row.value
-    guests, *open_, known = totals
+    seated = seated.groupBy("kind", "at").agg(F.sum("value").alias("value")).toArrow()  # two rows at most for each restaurant
+    kind, at, value = (seated.column(c).to_numpy() for c in ("kind", "at", "value"))
+    for k, total in enumerate(totals):
+        total[at[kind == k]] = value[kind == k]
+    *present, guests, known = totals
     n, distinct = int(guests.sum()), int(known[0])
-    held = docs.sparkSession.sparkContext.broadcast((open_, guests))
+    customers = [guests] + [t.reshape(len(up), -1).sum(axis=1) for t, up in zip(present, present[1:], strict=False)]
+    held = docs.sparkSession.sparkContext.broadcast([[x.astype(np.float32) for x in y] for y in (present, customers)])
 
     def score_range(group: pa.Table) -> pa.Table:
-        ids = [np.frombuffer(x.as_buffer(), np.int64) for x in group.column("ids")]
-        sums = [np.zeros((4, len(x))) for x in ids]
+        docs_in = [int(np.frombuffer(x.as_buffer(), np.uint16).max(initial=0)) + 1 for x in group.column("doc")]
+        sums = [np.zeros((4, m)) for m in docs_in]
         for piece in range(PIECES):
-            own = Range(group, piece, parts)
-            mean, _ = own.sample(*held.value, 1 / (distinct + 1), piece, sweeps, burn_in)
+            own = Range(group, piece, parts, bits)
+            whole = ([x[at].astype(float) for x, at in zip(y, own.at, strict=True)] for y in held.value)
+            mean, _ = own.predict(own.sample(piece, sweeps, burn_in), *whole, STRENGTH, 1 / (distinct + 1))
             count, at = own.count[own.word], 0
             values = np.ones(len(count)), count > 0, np.log10((count + 1) / (n + distinct + 1)), np.log10(mean)
             for total, doc, times in zip(sums, own.doc, own.times, strict=True):
-                pair = own.pair[at:at + len(doc)]
+                pair, times = own.pair[at:at + len(doc)], np.abs(times)
                 at += len(doc)
                 for row, value in zip(total, values, strict=True):
                     row += np.bincount(doc, times * value[pair], minlength=len(row))
+        present = [np.flatnonzero(x[0]) for x in sums]
         return pa.table({"batch": group.column("batch"), "ids": group.column("ids"),
-                         "sums": pa.array([x.tobytes() for x in sums], pa.binary())})
+                         "doc": pa.array([x.astype(np.uint16).tobytes() for x in present], pa.binary()),
+                         "sums": pa.array([x[:, at].tobytes() for x, at in zip(sums, present, strict=True)], pa.binary())})
 
     def add_up(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.float64) for x in group.column("sums")).reshape(4, -1)
-        columns = [np.frombuffer(group.column("ids")[0].as_buffer(), np.int64), *total]
+        ids = np.frombuffer(group.column("ids").drop_null()[0].as_buffer(), np.int64)
+        total = np.zeros((4, len(ids)))
+        for doc, sums in zip(group.column("doc"), group.column("sums"), strict=True):
+            total[:, np.frombuffer(doc.as_buffer(), np.uint16)] += np.frombuffer(sums.as_buffer(), np.float64).reshape(4, -1)
         return pa.table({c: x.astype(t) for c, x, t in zip(
-            ("doc_id", "n_tokens", "n_known", "base_score", "score"), columns, "qqqdd", strict=True)})
+            ("doc_id", "n_tokens", "n_known", "base_score", "score"), (ids, *total), "qqqdd", strict=True)})
 
-    # Each range has a share of every document's sums: one row for all documents of a batch.
-    return (packed.groupBy("part").applyInArrow(score_range, "batch long, ids binary, sums binary")
+    # Each range has a share of its documents' sums: one row for those of a batch.
+    return (packed.groupBy("part").applyInArrow(score_range, "batch long, ids binary, doc binary, sums binary")
             .groupBy("batch").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
                                    F.lit(n).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"),

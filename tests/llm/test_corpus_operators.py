@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,7 +66,6 @@ def test_near_duplicates_match_all_pairs(docs):
 
 
 def test_regions_find_every_link():
-    import numpy as np
 
     rng = np.random.default_rng(3)
     base = rng.permutation(10_000)[:80]
@@ -117,7 +117,6 @@ def test_repeated_lines_match_all_pairs(spark):
 
 
 def test_piece_ids_equal_the_library(docs, model_file):
-    import numpy as np
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -274,6 +273,44 @@ def test_language_model_beats_its_baseline(spark, docs):
     assert language_model.score_documents(docs, F.lit(False)).count() == len(documents()) - 1
 
 
+def test_word_probabilities_add_up(spark):
+    """After any word, the probabilities of all known words, a text's end and a new word add up to 1, in any number of ranges."""
+    texts = [" ".join(WORDS[(i * k + k) % len(WORDS)] for k in range(12)) for i in range(80)]
+    known = sorted({w for t in texts for w in words_of(t)})
+    firsts = known[:3]
+    probes = [f"{first} {word}" for first in firsts for word in [*known, "neverseen"]] + firsts
+    rows = spark.createDataFrame(list(enumerate(texts + probes)), "doc_id long, text string")
+    ends = {}
+    for size in (1 << 20, 500):
+        score = {r.doc_id: r.score for r in language_model.score_documents(rows, F.col("doc_id") < 80, range_bytes=size).collect()}
+        score = {text: score[80 + i] for i, text in enumerate(probes)}
+        # Two-word texts after a first word, and the text that ends there, share out what the first word has.
+        assert sum(10 ** s for s in score.values()) < 1
+        ends[size] = sum(score.values()) / len(score)
+    assert math.isclose(*ends.values(), rel_tol=0.03)
+
+
+def test_each_restaurant_shares_out_one(spark):
+    """Every word of the corpus, a text's end and a new word follow one word in a text of their own: what it has adds up to 1."""
+    texts = [" ".join(WORDS[(i * k + k) % len(WORDS)] for k in range(12)) for i in range(40)]
+    known = sorted({w for t in texts for w in words_of(t)})
+    first = known[0]
+    probe = " ".join(f"{first} {word}" for word in [*known, "neverseen", ""]).strip()
+    rows = spark.createDataFrame([(i, t, i < 40) for i, t in enumerate([*texts, probe])], "doc_id long, text string, learn boolean")
+    whole = language_model.pack_words(rows.coalesce(1), 1, 6).toArrow()
+    pieces = [language_model.Range(whole, piece, 1, 6) for piece in range(language_model.PIECES)]
+    tables = [p.sample(1, 6, 2) for p in pieces]
+    houses = [1 << 16, 1 << 10, 1 << 5, 1]
+    present = [sum(np.bincount(p.at[k], t[k], minlength=n) for p, t in zip(pieces, tables)) for k, n in enumerate(houses)]
+    total = [sum(np.bincount(p.at[0], p.customers, minlength=houses[0]) for p in pieces)]
+    total += [t.reshape(n, -1).sum(axis=1) for t, n in zip(present, houses[1:])]
+    new_word = 1 / (sum((p.count > 0).sum() for p in pieces) + 1)
+    shared = sum(np.bincount(p.at[0], p.predict(t, *([x[a] for x, a in zip(y, p.at)] for y in (present, total)),
+                                                language_model.STRENGTH, new_word)[0], minlength=houses[0]) for p, t in zip(pieces, tables))
+    dishes = sum(np.bincount(p.at[0], minlength=houses[0]) for p in pieces)
+    assert math.isclose(shared[dishes.argmax()], 1, rel_tol=1e-9) and shared.max() < 1 + 1e-9
+
+
 def test_empty_tables_give_empty_results(spark, docs, model_file):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
