@@ -23,6 +23,7 @@ group, not all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ from chanlake.llm.words import distinct_per_text, mix, shingles, slices, split_w
 from chanlake.operators.components import connected_components
 
 SHINGLE, PERCENT = 5, 75
+RANGE_BYTES = 24 << 20  # of text whose shingles make up one hash range
 BLOCK_SHINGLES = 2_000_000  # of the sets that one task joins
 PIVOTS, SMALL = 8, 64
 
@@ -88,8 +90,12 @@ def shared_sets(docs: DataFrame, parts: int) -> DataFrame:
             order = np.argsort(values)
             values, owner = values[order], owner[order]
             cut = np.searchsorted((values >> np.uint64(32)).astype(np.int64) * parts >> 32, np.arange(parts + 1))
-            rows = [(p, squeeze(keys), squeeze(sizes.astype(np.int32)), squeeze(np.diff(values[a:b], prepend=np.uint64(0))),
-                     squeeze(owner[a:b])) for p, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a]
+            rows = []
+            for p, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)):
+                if b > a:  # only the sets that own a shingle of the range go along
+                    sets, own = np.unique(owner[a:b], return_inverse=True)
+                    rows.append((p, squeeze(keys[sets]), squeeze(sizes[sets].astype(np.int32)),
+                                 squeeze(np.diff(values[a:b], prepend=np.uint64(0))), squeeze(own.astype(np.uint16))))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*rows, strict=True))],
@@ -212,16 +218,17 @@ def set_links(sets: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFram
             .groupBy("block", "i", "j").applyInArrow(join_region, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, parts: int | None = None, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_duplicates(docs: DataFrame, range_bytes: int = RANGE_BYTES, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id that links reach, itself included. A text with fewer than five
     words is one shingle; a null text or one without words has none and links with nothing. Rows without
-    doc_id are left out. ``parts``: hash ranges of shingles, by default one per partition of the input.
+    doc_id are left out.
     """
     session.prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    parts = parts or max(4, docs.rdd.getNumPartitions())
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(4, math.ceil(size / range_bytes))
     known = session.materialize_once(document_sets(docs), "document-sets")
     sets = session.materialize_once(shared_sets(docs, parts), "shared-sets")
     groups = connected_components(set_links(sets, block_shingles)).withColumnRenamed("node", "set_key")
