@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanlake import session
+from chanlake.llm.near_duplicates import squeeze, unsqueeze
 from chanlake.llm.words import LOWER, slices, split_words, text_bytes
 
 SWEEPS, BURN_IN = 6, 2
@@ -66,11 +67,20 @@ def contexts(data: np.ndarray, found, bits: int) -> np.ndarray:
     return np.insert(own, found.offsets[:-1], np.uint32(0))  # a text's first word follows no word
 
 
-def pack_words(docs: DataFrame, parts: int, bits: int) -> DataFrame:
+def packed_array(values: np.ndarray) -> bytes | None:
+    return squeeze(values) if len(values) else None
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [unsqueeze(x.as_py(), kind) if x.is_valid else np.zeros(0, kind) for x in column]
+
+
+def pack_words(docs: DataFrame, parts: int, bits: int, by_document: bool = True) -> DataFrame:
     """The words of documents (doc_id, text, learn), packed by hash range: one row per range and few MB of text.
 
     An entry is a word, a context and a document, by its place in the batch; ``times`` is negative in texts
-    that are not learned from. Only one row of each batch has the ids of its documents.
+    that are not learned from. Only one row of each batch has the ids of its documents. Unless ``by_document``,
+    the documents of a batch count as one; they must all be learned from, or none.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +89,7 @@ def pack_words(docs: DataFrame, parts: int, bits: int) -> DataFrame:
             data, offsets = text_bytes(batch.column("text"))
             found = split_words(data, offsets)
             hashes = np.insert(found.hashes, found.offsets[1:], np.uint64(0))  # 0: the end of a text
-            doc = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(found.offsets) + 1)
+            doc = np.repeat(np.arange(batch.num_rows, dtype=np.uint64) * np.uint64(by_document), np.diff(found.offsets) + 1)
             order = np.argsort(hashes, kind="stable")
             hashes = hashes[order]
             new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
@@ -98,8 +108,8 @@ def pack_words(docs: DataFrame, parts: int, bits: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(entries, dtype=np.int64)])
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
             with_ids = (task + number) % parts
-            rows = [(p, task << 32 | number, ids if p == with_ids else None, distinct[a:b].tobytes(), entries[a:b].tobytes(),
-                     *(x[ends[a]:ends[b]].tobytes() for x in (doc, context, times)))
+            rows = [(p, task << 32 | number, ids if p == with_ids else None, packed_array(distinct[a:b]), packed_array(entries[a:b]),
+                     *(packed_array(x[ends[a]:ends[b]]) for x in (doc, context, times)))
                     for p, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if b > a or p == with_ids]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), PACKED.values(), strict=True)], list(PACKED))
@@ -107,19 +117,26 @@ def pack_words(docs: DataFrame, parts: int, bits: int) -> DataFrame:
     return docs.select("doc_id", "text", "learn").mapInArrow(pack, PACKED_TYPE)
 
 
+KINDS = {"words": np.uint64, "entries": np.uint32, "doc": np.uint16, "context": np.uint32, "times": np.int32}
+
+
+def unpack_range(group: pa.Table) -> tuple[int, dict[str, list[np.ndarray]]]:
+    """The number of a hash range, and its arrays, one of each kind for every batch."""
+    return group.column("part")[0].as_py(), {name: unpacked(group.column(name), kind) for name, kind in KINDS.items()}
+
+
 class Range:
     """Part of a hash range: its dishes by restaurant, and the entries of the documents that hold them."""
 
-    def __init__(self, group: pa.Table, piece: int, parts: int, bits: int):
-        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in group.column(name)]
+    def __init__(self, part: int, arrays: dict[str, list[np.ndarray]], piece: int, parts: int, bits: int):
         # Words are sorted by hash, so a piece of the range is one stretch of each row.
-        first = group.column("part")[0].as_py() * PIECES + piece
-        words, entries = read("words", np.uint64), read("entries", np.uint32)
+        first = part * PIECES + piece
+        words, entries = arrays["words"], arrays["entries"]
         cuts = [np.searchsorted((w >> np.uint64(32)).astype(np.int64) * parts * PIECES >> 32, [first, first + 1]) for w in words]
         ends = [np.concatenate([[0], np.cumsum(e, dtype=np.int64)])[cut] for e, cut in zip(entries, cuts, strict=True)]
         words, entries = (np.concatenate([x[a:b] for x, (a, b) in zip(y, cuts, strict=True)]) for y in (words, entries))
-        self.doc, context, self.times = ([x[a:b] for x, (a, b) in zip(read(name, kind), ends, strict=True)] for name, kind in
-                                         (("doc", np.uint16), ("context", np.uint32), ("times", np.int32)))
+        self.doc, context, self.times = ([x[a:b] for x, (a, b) in zip(arrays[name], ends, strict=True)]
+                                         for name in ("doc", "context", "times"))
         distinct, word = np.unique(words, return_inverse=True)
         width = bits + sum(CLASS_BITS)
         keys, self.pair = np.unique(np.repeat(word, entries) << width | np.concatenate(context), return_inverse=True)
@@ -203,12 +220,11 @@ def score_documents(docs: DataFrame, learn: Column, sweeps: int = SWEEPS, burn_i
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, bits = max(4, math.ceil(size / range_bytes)), context_bits(size)
     levels = [1 << bits + sum(CLASS_BITS), 1 << sum(CLASS_BITS), 1 << CLASS_BITS[1], 1]
-    packed = pack_words(docs, parts, bits)  # packed anew for each pass: keeping it would take as much disk as its shuffle
 
     def seat_range(group: pa.Table) -> pa.Table:
-        found = []
+        found, arrays = [], unpack_range(group)
         for piece in range(PIECES):
-            own = Range(group, piece, parts, bits)
+            own = Range(*arrays, piece, parts, bits)
             for kind, (at, value) in enumerate([*zip(own.at, own.sample(piece, sweeps, burn_in), strict=True), (own.at[0], own.customers),
                                                 (np.zeros(len(own.count), int), own.count > 0)]):
                 houses, place = np.unique(at, return_inverse=True)
@@ -217,7 +233,8 @@ def score_documents(docs: DataFrame, learn: Column, sweeps: int = SWEEPS, burn_i
         return pa.table({"kind": kind, "at": at, "value": value}).filter(pa.array(value > 0))
 
     totals = [np.zeros(n) for n in (*levels, levels[0], 1)]
-    seated = packed.groupBy("part").applyInArrow(seat_range, "kind int, at int, value double")
+    # A dish without customers takes no part in the seating, so the second pass, which has more, repeats this one.
+    seated = pack_words(docs.where("learn"), parts, bits, by_document=False).groupBy("part").applyInArrow(seat_range, "kind int, at int, value double")
     seated = seated.groupBy("kind", "at").agg(F.sum("value").alias("value")).toArrow()  # two rows at most for each restaurant
     kind, at, value = (seated.column(c).to_numpy() for c in ("kind", "at", "value"))
     for k, total in enumerate(totals):
@@ -228,10 +245,10 @@ def score_documents(docs: DataFrame, learn: Column, sweeps: int = SWEEPS, burn_i
     held = docs.sparkSession.sparkContext.broadcast([[x.astype(np.float32) for x in y] for y in (present, customers)])
 
     def score_range(group: pa.Table) -> pa.Table:
-        docs_in = [int(np.frombuffer(x.as_buffer(), np.uint16).max(initial=0)) + 1 for x in group.column("doc")]
-        sums = [np.zeros((4, m)) for m in docs_in]
+        arrays = unpack_range(group)
+        sums = [np.zeros((4, int(x.max(initial=0)) + 1)) for x in arrays[1]["doc"]]
         for piece in range(PIECES):
-            own = Range(group, piece, parts, bits)
+            own = Range(*arrays, piece, parts, bits)
             whole = ([x[at].astype(float) for x, at in zip(y, own.at, strict=True)] for y in held.value)
             mean, _ = own.predict(own.sample(piece, sweeps, burn_in), *whole, STRENGTH, 1 / (distinct + 1))
             count, at = own.count[own.word], 0
@@ -243,19 +260,19 @@ def score_documents(docs: DataFrame, learn: Column, sweeps: int = SWEEPS, burn_i
                     row += np.bincount(doc, times * value[pair], minlength=len(row))
         present = [np.flatnonzero(x[0]) for x in sums]
         return pa.table({"batch": group.column("batch"), "ids": group.column("ids"),
-                         "doc": pa.array([x.astype(np.uint16).tobytes() for x in present], pa.binary()),
-                         "sums": pa.array([x[:, at].tobytes() for x, at in zip(sums, present, strict=True)], pa.binary())})
+                         "doc": pa.array([packed_array(x.astype(np.uint16)) for x in present], pa.binary()),
+                         "sums": pa.array([packed_array(x[:, at].ravel()) for x, at in zip(sums, present, strict=True)], pa.binary())})
 
     def add_up(group: pa.Table) -> pa.Table:
         ids = np.frombuffer(group.column("ids").drop_null()[0].as_buffer(), np.int64)
         total = np.zeros((4, len(ids)))
-        for doc, sums in zip(group.column("doc"), group.column("sums"), strict=True):
-            total[:, np.frombuffer(doc.as_buffer(), np.uint16)] += np.frombuffer(sums.as_buffer(), np.float64).reshape(4, -1)
+        for doc, sums in zip(unpacked(group.column("doc"), np.uint16), unpacked(group.column("sums"), np.float64), strict=True):
+            total[:, doc] += sums.reshape(4, len(doc))
         return pa.table({c: x.astype(t) for c, x, t in zip(
             ("doc_id", "n_tokens", "n_known", "base_score", "score"), (ids, *total), "qqqdd", strict=True)})
 
     # Each range has a share of its documents' sums: one row for those of a batch.
-    return (packed.groupBy("part").applyInArrow(score_range, "batch long, ids binary, doc binary, sums binary")
+    return (pack_words(docs, parts, bits).groupBy("part").applyInArrow(score_range, "batch long, ids binary, doc binary, sums binary")
             .groupBy("batch").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
                                    F.lit(n).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"),

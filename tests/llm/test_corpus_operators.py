@@ -297,8 +297,8 @@ def test_each_restaurant_shares_out_one(spark):
     first = known[0]
     probe = " ".join(f"{first} {word}" for word in [*known, "neverseen", ""]).strip()
     rows = spark.createDataFrame([(i, t, i < 40) for i, t in enumerate([*texts, probe])], "doc_id long, text string, learn boolean")
-    whole = language_model.pack_words(rows.coalesce(1), 1, 6).toArrow()
-    pieces = [language_model.Range(whole, piece, 1, 6) for piece in range(language_model.PIECES)]
+    whole = language_model.unpack_range(language_model.pack_words(rows.coalesce(1), 1, 6).toArrow())
+    pieces = [language_model.Range(*whole, piece, 1, 6) for piece in range(language_model.PIECES)]
     tables = [p.sample(1, 6, 2) for p in pieces]
     houses = [1 << 16, 1 << 10, 1 << 5, 1]
     present = [sum(np.bincount(p.at[k], t[k], minlength=n) for p, t in zip(pieces, tables)) for k, n in enumerate(houses)]
