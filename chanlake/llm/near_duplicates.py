@@ -7,8 +7,10 @@ Nearly all texts are at distance 1 from every other one, where pivots tell
 nothing apart. These go first, exactly: a text can only link if three quarters
 of its shingles occur in other sets too. Tasks send shingles, packed by hash
 range, to the task that finds the shared ones. What is left falls into blocks:
-sorted rarest first, linked sets share one of their first shingles, so texts
-that no such shingle connects never link.
+sorted rarest first, linked sets share several of their first shingles, so texts
+that no such run of evidence connects never link. One shared shingle is not
+enough: in a large corpus, phrases that meet by chance would chain most texts
+into one block, whose join takes time in proportion to its square.
 
 In each block a few sets become pivots. Every other set belongs to the Voronoi
 region of its nearest pivot and, by the triangle inequality, is also copied to
@@ -37,8 +39,11 @@ from chanlake.operators.components import connected_components
 
 SHINGLE, PERCENT = 5, 75
 RANGE_BYTES = 24 << 20  # of text whose shingles make up one hash range
+PACK_SHINGLES = 1_000_000  # that a task sends to the ranges at once
 BLOCK_SHINGLES = 2_000_000  # of the sets that one task joins
 PIVOTS, SMALL = 8, 64
+EVIDENCE = 8  # shingles among the first ones that linked sets have in common, if they have so many
+CROWD = 64  # a shingle in more sets than this puts them all in one block
 
 
 def text_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,15 +82,28 @@ PACKED = "part int, keys binary, sizes binary, gaps binary, owner binary"
 
 
 def shared_sets(docs: DataFrame, parts: int) -> DataFrame:
-    """The sets that may link: set_key, size, shared (shingles that other sets have too), first (see below).
+    """The sets that may link: set_key, size, shared (shingles that other sets have too), first, counts (see below).
 
-    ``first`` holds the set's rarest shared shingles. Two sets that link have one of them in common.
+    ``first`` holds the set's rarest shared shingles and ``counts`` in how many sets each occurs. Two sets that
+    link have ``EVIDENCE`` of them in common, or all shingles that they share if these are fewer.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+        """Sets of several slices: each costs a row for every range, and long rows compress better."""
+        held, texts, total = [], 0, 0
         for batch in slices(batches, limit=2 << 20):
+            if held and (total >= PACK_SHINGLES or texts + batch.num_rows > 65535):
+                yield held
+                held, texts, total = [], 0, 0
             values, offsets, keys = text_sets(batch)
-            sizes = np.diff(offsets)
+            held.append((values, np.diff(offsets), keys))
+            texts, total = texts + batch.num_rows, total + len(values)
+        if held:
+            yield held
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in gather(batches):
+            values, sizes, keys = (np.concatenate(x) for x in zip(*held, strict=True))
             owner = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
             order = np.argsort(values)
             values, owner = values[order], owner[order]
@@ -132,28 +150,33 @@ def shared_sets(docs: DataFrame, parts: int) -> DataFrame:
         keys, sizes, values, count = (np.concatenate([unsqueeze(x.as_py(), k) for x in group.column(c)]) for c, k in
                                       (("keys", np.int64), ("sizes", np.int32), ("gaps", np.uint64), ("owner", np.int32)))
         order = np.lexsort((values, count, keys))
-        keys, sizes, values = keys[order], sizes[order], values[order]
+        keys, sizes, values, count = keys[order], sizes[order], values[order], count[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
         ends, out = np.append(starts[1:], len(keys)), []
         need = -(-sizes[starts].astype(np.int64) * PERCENT // 100)  # shingles that a linked set shares at least
         for a, b, least in zip(starts, ends, need, strict=True):
             if b - a >= least:
                 own = values[a:b].view(np.int64)
-                out.append((keys[a], sizes[a], np.sort(own).tobytes(), own[:b - a - least + 1]))
+                head = min(b - a - least + EVIDENCE, b - a)
+                out.append((keys[a], sizes[a], np.sort(own).tobytes(), own[:head], count[a:a + head]))
         return pa.table({"set_key": pa.array([x[0] for x in out], pa.int64()), "size": pa.array([x[1] for x in out], pa.int32()),
                          "shared": pa.array([x[2] for x in out], pa.binary()),
-                         "first": pa.array([x[3] for x in out], pa.list_(pa.int64()))})
+                         "first": pa.array([x[3] for x in out], pa.list_(pa.int64())),
+                         "counts": pa.array([x[4] for x in out], pa.list_(pa.int32()))})
 
     return (docs.select("text").mapInArrow(pack, PACKED).groupBy("part").applyInArrow(find_shared, PACKED)
-            .groupBy("part").applyInArrow(assemble, "set_key long, size int, shared binary, first array<long>"))
+            .groupBy("part").applyInArrow(assemble, "set_key long, size int, shared binary, first array<long>, counts array<int>"))
 
 
 class Region:
     """Sets of one block; finds which of them links connect."""
 
     def __init__(self, sizes: np.ndarray, shared: list[np.ndarray]):
-        self.sizes, self.length = sizes.astype(np.int64), np.array([len(x) for x in shared])
-        names, self.flat = np.unique(np.concatenate(shared), return_inverse=True)
+        self.sizes, length = sizes.astype(np.int64), np.array([len(x) for x in shared])
+        names, flat, count = np.unique(np.concatenate(shared), return_inverse=True, return_counts=True)
+        kept = count[flat] > 1  # what only one set of the block has is in no overlap
+        self.flat = flat[kept]
+        self.length = np.bincount(np.repeat(np.arange(len(sizes)), length)[kept], minlength=len(sizes))
         self.start = np.concatenate([[0], np.cumsum(self.length)])
         self.mark, self.group = np.zeros(len(names), np.int64), np.arange(len(sizes))
 
@@ -164,10 +187,17 @@ class Region:
         length = self.length[members]
         ends = np.cumsum(length)
         at = np.arange(ends[-1]) + np.repeat(self.start[members] - ends + length, length)
-        out = np.add.reduceat(self.mark[self.flat[at]], ends - length)
+        total = np.concatenate([[0], np.cumsum(self.mark[self.flat[at]])])
+        out = total[ends] - total[ends - length]
         self.mark[own] = 0
         return out
 
+    def in_reach(self, one: int, members: np.ndarray) -> np.ndarray:
+        """The members in other groups that ``one`` could link with, by the number of their shingles alone."""
+        most = np.minimum(self.length[one], self.length[members])
+        far = (100 + PERCENT) * most < PERCENT * (self.sizes[one] + self.sizes[members])
+        return members[~far & (self.group[members] != self.group[one])]
+
     def link(self, one: int, members: np.ndarray) -> np.ndarray:
         """Connect ``one`` with the members near enough; returns all distances."""
         both = self.overlap(one, members)
@@ -185,13 +215,12 @@ class Region:
         if len(members) > SMALL:
             distance = np.array([self.link(p, members) for p in members[:: max(1, len(members) // PIVOTS)][:PIVOTS]])
             window = distance <= distance.min(axis=0) + 2 * (1 - PERCENT / 100) + 1e-9
-            if window.sum(axis=1).max() <= 0.8 * len(members):
+            if (window.sum(axis=1) ** 2).sum() <= 0.8 * len(members) ** 2:  # else the regions overlap too much to save work
                 for inside in window:
                     self.join(members[inside])
                 return
         for i, one in enumerate(members[:-1]):
-            others = members[i + 1:]
-            others = others[self.group[others] != self.group[one]]
+            others = self.in_reach(one, members[i + 1:])
             if len(others):
                 self.link(one, others)
 
@@ -205,12 +234,32 @@ def join_region(group: pa.Table) -> pa.Table:
     return pa.table({"a": keys[linked], "b": keys[region.group[linked]]})
 
 
+def block_edges(sets: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Edges (a, b) that connect all sets with enough of their first shingles in common, and few others."""
+    need = F.least(F.lit(EVIDENCE), F.ceil(F.col("size") * PERCENT / 100)).cast("int").alias("need")
+    first = F.explode(F.arrays_zip("first", "counts")).alias("e")
+    entries = lambda sets, *more: sets.select("set_key", need, *more, first).select(
+        "set_key", "need", *more, F.col("e.first").alias("shingle"), (F.col("e.counts") > crowd).alias("crowded"))
+    # Most copies of a text share enough with the smallest set at hand. Only sets that this leaves apart are compared in pairs.
+    every = entries(sets)
+    least = every.groupBy("shingle").agg(F.min("set_key").alias("b"))
+    near = session.materialize_once(
+        every.join(least, "shingle").where("set_key <> b").groupBy(F.col("set_key").alias("a"), "b")
+        .agg(F.count("*").alias("n"), F.max("need").alias("need"), F.max("crowded").alias("crowded"))
+        .where("crowded or n >= need").select("a", "b"), "block-edges")
+    hubs = near.groupBy(F.col("a").alias("set_key")).agg(F.min("b").alias("hub"))
+    hubs = sets.join(hubs, "set_key", "left").withColumn("hub", F.coalesce("hub", "set_key"))
+    one = entries(hubs, "hub").where("not crowded").drop("crowded")
+    other = one.select("shingle", F.col("set_key").alias("b"), F.col("need").alias("b_need"), F.col("hub").alias("b_hub"))
+    pairs = one.join(other, "shingle").where("set_key < b and hub <> b_hub").groupBy(F.col("set_key").alias("a"), "b").agg(
+        F.count("*").alias("n"), F.max(F.least("need", "b_need")).alias("need")).where("n >= need")
+    return near.unionByName(pairs.select("a", "b"))
+
+
 def set_links(sets: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Links (a, b) that connect all near sets of ``shared_sets``."""
-    entries = sets.select("set_key", F.explode("first").alias("shingle"))
-    least = entries.groupBy("shingle").agg(F.min("set_key").alias("b"))
-    blocks = connected_components(entries.join(least, "shingle").select(F.col("set_key").alias("a"), "b").distinct())
-    inside = sets.drop("first").join(blocks.select(F.col("node").alias("set_key"), F.col("component").alias("block")), "set_key")
+    blocks = connected_components(block_edges(sets))
+    inside = sets.drop("first", "counts").join(blocks.select(F.col("node").alias("set_key"), F.col("component").alias("block")), "set_key")
     cuts = inside.groupBy("block").agg(F.ceil(F.sum("size") / block_shingles).cast("int").alias("cuts"))
     own = F.pmod(F.xxhash64("set_key"), F.col("cuts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda x: F.struct(F.least(x, own).alias("i"), F.greatest(x, own).alias("j")))

@@ -82,6 +82,33 @@ def test_regions_find_every_link():
     assert region.group.tolist() == group
 
 
+def test_phrases_met_by_chance_do_not_chain_blocks(spark):
+    """Forty pairs of near copies; each pair has one phrase in common with the next. The texts are made up for the test."""
+    text = lambda i, word: " ".join([f"p{i} a b c d", *(f"t{i}w{k}" for k in range(60)), word, f"p{i + 1} a b c d"])
+    docs = spark.createDataFrame([(2 * i + j, text(i, f"end{j}")) for i in range(40) for j in range(2)], "doc_id long, text string")
+    blocks = connected_components(near_duplicates.block_edges(near_duplicates.shared_sets(docs, 4)))
+    assert {r["count"] for r in blocks.groupBy("component").count().collect()} == {2}
+    assert {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()} == {(i, i // 2 * 2) for i in range(80)}
+
+
+def test_blocks_hold_every_link(spark):
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(150):  # made up for the test: families of texts from 1 to 60 words, near the limit of a link
+        n = [2, 6, 9, 15, 30, 60][i % 6]
+        texts.append(" ".join(f"f{i % 12}w{k}" if rng.random() > 0.4 / n else f"x{rng.integers(3)}" for k in range(n)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    split = [t.split() for t in texts]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} or {tuple(w)} for w in split]
+    links = [(a, b) for a in range(150) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    key = {r.doc_id: r.set_key for r in near_duplicates.document_sets(docs).collect()}
+    shared = near_duplicates.shared_sets(docs, 4)
+    for crowd in (near_duplicates.CROWD, 3):
+        block = {r.node: r.component for r in connected_components(near_duplicates.block_edges(shared, crowd)).collect()}
+        assert all(block[key[a]] == block[key[b]] for a, b in links if key[a] != key[b])
+    assert sum(key[a] != key[b] for a, b in links) > 50
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (300, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
