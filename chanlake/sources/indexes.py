@@ -15,10 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chanlake.session import materialize_once
 from chanlake.sources.tables import ParquetTable
 
 MARKS = -1
+SPREAD = 16  # tasks that share one part of an index, so that a frequent value is not left to one of them
+
+
+def append_parts(rows: DataFrame, path: str, value: str, key: str) -> None:
+    """Append index rows to the folder of their ``part``, each file sorted by ``value``.
+
+    Rows are dealt out by hash, so they are computed once; ranges would first compute all of them to find their bounds.
+    """
+    share = F.pmod(F.xxhash64(key), F.lit(SPREAD))
+    rows.repartition("part", share).sortWithinPartitions("part", value).write.partitionBy("part").mode("append").parquet(path)
 
 
 def read_files(spark: SparkSession, table: ParquetTable, files: Iterable[str]) -> DataFrame:
@@ -59,10 +68,8 @@ class TableIndex:
         columns = self._stored().schema.fieldNames()
         rows = self.entries(read_files(spark, self.table, files))
         marks = spark.createDataFrame([(f, MARKS) for f in files], "file string, part int")
-        rows = materialize_once(rows.unionByName(marks, allowMissingColumns=True).select(*columns), "index-rows")
-        # Ranges, not hashes: a value in a third of all rows is spread over several tasks.
-        order = ["part", *(c for c in columns if c != "part")]
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("part").mode("append").parquet(self.path)
+        rows = rows.unionByName(marks, allowMissingColumns=True).select(*columns)
+        append_parts(rows, self.path, columns[0], columns[-3])
         return len(files)
 
     def parts(self, spark: SparkSession, parts: Iterable[int]) -> DataFrame:

@@ -10,12 +10,14 @@ import unicodedata
 import pytest
 import regex
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanlake import schemas
 from chanlake.operators import letter_index, reports
 from chanlake.plans import queries as q
 from chanlake.plans.star import refresh_star_schema
 from chanlake.session import run_folder
+from chanlake.sources.indexes import key_index
 from chanlake.sources.tables import ParquetTable
 from tests import brute
 from tests.conftest import data_dir, sort_key, spark_rows
@@ -79,6 +81,15 @@ def test_search_by_words(spark, name, query):
         q.search_by_words(spark, folder(name), query, limit=101)
 
 
+def test_an_update_writes_its_index_rows_once(spark):
+    base = run_folder(spark, "test-once")
+    table = ParquetTable(f"{base}/raw", T.StructType([T.StructField("id", T.LongType())]))
+    table.append(spark.range(1000).repartition(4))
+    index, folders = key_index(table, f"{base}/ids", span=100), set(os.listdir(os.path.dirname(base)))
+    assert index.update(spark) > 0 and index.parts(spark, range(10)).count() == 1000
+    assert set(os.listdir(os.path.dirname(base))) == folders  # no second copy beside the index
+
+
 def test_letter_index_finds_what_a_full_search_does(spark):
     rows = q.table(spark, folder("sf0.001"), "raw_messages")
     base = run_folder(spark, "test-letters")
