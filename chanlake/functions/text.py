@@ -18,12 +18,17 @@ ZERO_WIDTH = r"[\x{200B}\x{200C}\x{200D}\x{FEFF}]"
 
 
 def composed(text) -> Column:
-    """The text in Unicode normal form C; NULL stays NULL. Spark has no such function, so texts pass pandas in batches."""
+    """The text in Unicode normal form C; NULL stays NULL.
+
+    Spark has no such function, so texts pass pandas in batches, but only those with a character from U+0300 on:
+    no earlier one ever changes.
+    """
 
     def compose(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFC")
 
-    return F.pandas_udf(compose, "string")(_col(text))
+    may_change = F.when(_col(text).rlike(r"[^\x{0}-\x{2FF}]"), _col(text))
+    return F.coalesce(F.pandas_udf(compose, "string")(may_change), _col(text))
 
 
 def ascii_lower(text) -> Column:

@@ -15,6 +15,7 @@ from chanlake.functions.text import composed
 from chanlake.operators.reports import check_limit, check_query
 from chanlake.operators.sizing import semi_join_small
 from chanlake.session import materialize_once
+from chanlake.sources.indexes import append_parts
 from chanlake.sources.tables import ParquetTable
 
 # Letters, combining marks and decimal digits; everything else separates words.
@@ -51,9 +52,7 @@ def update_index(messages: DataFrame, path: str) -> None:
     marks = fresh.select(F.lit(None).cast("string").alias("word"), F.col("id").alias("message_id"),
                          F.lit(None).cast("long").alias("occurrences"), F.lit(INDEXED).alias("part")).distinct()
     rows = message_words(fresh).withColumn("part", _part(F.col("word"))).unionByName(marks)
-    # Ranges, not hashes: a word in a third of all messages is spread over several tasks.
-    order = ("part", "word", "message_id")
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("part").mode("append").parquet(path)
+    append_parts(rows, path, "word", "message_id")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlake import schemas
+from chanlake.functions.text import composed
 from chanlake.operators import letter_index, reports
 from chanlake.plans import queries as q
 from chanlake.plans.star import refresh_star_schema
@@ -90,6 +91,12 @@ def test_an_update_writes_its_index_rows_once(spark):
     assert set(os.listdir(os.path.dirname(base))) == folders  # no second copy beside the index
 
 
+def test_only_texts_that_can_change_are_composed(spark):
+    texts = ["plain", "caf\u00e9 \u02ff", "cafe\u0301", "\u1112\u1161\u11ab", "\u212b", "\U0001f600 a\u030a", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(composed("t"))
+    assert [r[0] for r in rows.collect()] == [t and unicodedata.normalize("NFC", t) for t in texts]
+
+
 def test_letter_index_finds_what_a_full_search_does(spark):
     rows = q.table(spark, folder("sf0.001"), "raw_messages")
     base = run_folder(spark, "test-letters")
